@@ -19,7 +19,7 @@ def utc_date(ts: Column | str) -> Column:
 
 def yyyymmdd(col: Column | str) -> Column:
     """``yyyyMMdd`` text as a date; empty or invalid text gives NULL."""
-    return F.try_to_date(F.nullif(F.trim(col), F.lit("")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(F.trim(col), F.lit("")), "yyyyMMdd")
 
 
 def parse_time(col: Column | str, formats: Sequence[str]) -> Column:
