@@ -34,7 +34,7 @@ def _flag(col: str, label: str) -> Column:
 
 
 def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
-                    train_positions: DataFrame) -> DataFrame:
+                    train_positions: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Conform the three raw feeds into the integrated transit schema.
 
     * mbta stop predictions that carry a prediction id;
@@ -43,14 +43,25 @@ def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
     * cta stop predictions, status built from the approaching/scheduled flags;
     * cta vehicle positions, with text coordinates read leniently as doubles.
 
-    Repeated input rows stay repeated.
+    Repeated input rows stay repeated.  ``passthrough`` names extra feed
+    columns to carry along (NULL for a feed that lacks one), which is how
+    optional columns added to later feed files reach the table.
     """
+    feeds = (stop_predictions, platform_minutes, train_positions)
+    extra_types = {}
+    for name in passthrough:
+        found = [df.schema[name].dataType for df in feeds if name in df.columns]
+        extra_types[name] = found[0].simpleString() if found else "string"
+
+    def extras(df: DataFrame) -> list[Column]:
+        return [(F.col(n) if n in df.columns else _null(t)).alias(n) for n, t in extra_types.items()]
+
     mbta = stop_predictions.where((F.col("source") == "mbta") & F.col("prediction_id").isNotNull()).select(
         F.lit("mbta").alias("transit_system"), "route_id", F.col("stop_id").alias("station_id"),
         _null("string").alias("station_name"), "vehicle_id", "direction_id", "arrival_time",
         "departure_time", "status", "prediction_id", _null("double").alias("latitude"),
         _null("double").alias("longitude"), _null("string").alias("heading"),
-        F.lit("prediction").alias("data_type"), "recorded_at")
+        F.lit("prediction").alias("data_type"), "recorded_at", *extras(stop_predictions))
 
     minutes = F.col("minutes_to_arrival")
     board_arrival = (F.when(minutes.isin("ARR", "BRD"), F.col("recorded_at"))
@@ -63,7 +74,7 @@ def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
         board_arrival.alias("arrival_time"), _null("timestamp").alias("departure_time"),
         _null("string").alias("status"), "prediction_id", _null("double").alias("latitude"),
         _null("double").alias("longitude"), _null("string").alias("heading"),
-        F.lit("prediction").alias("data_type"), "recorded_at")
+        F.lit("prediction").alias("data_type"), "recorded_at", *extras(platform_minutes))
 
     cta_predictions = stop_predictions.where(F.col("source") == "cta").select(
         F.lit("cta").alias("transit_system"), "route_id", F.col("stop_id").alias("station_id"),
@@ -73,7 +84,7 @@ def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
         .alias("status"),
         _null("string").alias("prediction_id"), _null("double").alias("latitude"),
         _null("double").alias("longitude"), _null("string").alias("heading"),
-        F.lit("prediction").alias("data_type"), "recorded_at")
+        F.lit("prediction").alias("data_type"), "recorded_at", *extras(stop_predictions))
 
     cta_positions = train_positions.where(F.col("source") == "cta").select(
         F.lit("cta").alias("transit_system"), "route_id",
@@ -87,7 +98,7 @@ def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
         _null("string").alias("prediction_id"),
         F.col("latitude").try_cast("double").alias("latitude"),
         F.col("longitude").try_cast("double").alias("longitude"), "heading",
-        F.lit("position").alias("data_type"), "recorded_at")
+        F.lit("position").alias("data_type"), "recorded_at", *extras(train_positions))
 
     return mbta.unionByName(wmata).unionByName(cta_predictions).unionByName(cta_positions)
 
