@@ -15,7 +15,8 @@ from sluice.plans.books import BookTables
 
 
 def _volume_per_isbn(volumes: DataFrame) -> DataFrame:
-    """Newest-ingested volume row per ISBN (ties by ratings count, then rating)."""
+    """Newest-ingested volume row per ISBN (ties by ratings count, then rating; a
+    missing ingest date counts as oldest)."""
     pick = F.max_by(F.struct("average_rating", "ratings_count", "page_count", "categories", "title",
                              "published_date"),
                     F.struct("ingest_date", F.coalesce("ratings_count", F.lit(-1)),
@@ -28,8 +29,9 @@ def _volume_per_isbn(volumes: DataFrame) -> DataFrame:
 
 
 def _edition_per_isbn(editions: DataFrame) -> DataFrame:
-    """Newest-ingested edition row per ISBN."""
-    pick = F.max_by(F.struct("number_of_pages", "cover_url", "title", "publish_date"), F.col("ingest_date"))
+    """Newest-ingested edition row per ISBN (a missing ingest date counts as oldest)."""
+    pick = F.max_by(F.struct("number_of_pages", "cover_url", "title", "publish_date"),
+                    F.struct("ingest_date"))
     return editions.groupBy("isbn13").agg(pick.alias("e")).select(
         "isbn13", F.col("e.number_of_pages").alias("edition_pages"),
         F.col("e.cover_url").alias("cover_url"))
