@@ -48,11 +48,13 @@ def clean_isbn(col: Column) -> Column:
 
 def _items(messages: DataFrame, subscription: str, schema: str) -> DataFrame:
     """One row per list element of the usable deliveries of one subscription."""
-    ok = decode_envelopes(messages.where(F.col("subscription") == subscription)).where(
-        (F.col("status") == "ok") & F.regexp_extract("payload", r"^\s*(\S)", 1).eqNullSafe("["))
-    return ok.select("message_id", "publish_time",
-                     F.to_date(F.col("attributes.ingest_date")).alias("ingest_date"),
-                     F.explode(F.from_json("payload", schema)).alias("it"))
+    decoded = decode_envelopes(messages.where(F.col("subscription") == subscription))
+    # Exploding NULL yields no rows, so rejected and non-list payloads drop out
+    # without a filter over the decoded columns (which would decode twice).
+    is_list = (F.col("status") == "ok") & (F.regexp_extract("payload", r"^\s*(\S)", 1) == "[")
+    return decoded.select("message_id", "publish_time",
+                          F.to_date(F.col("attributes.ingest_date")).alias("ingest_date"),
+                          F.explode(F.when(is_list, F.from_json("payload", schema))).alias("it"))
 
 
 def bestseller_candidates(messages: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the book-catalogue jobs return."""
 
 DECODED_MESSAGES_SQL = """
-WITH m AS (SELECT *, regexp_full_match(coalesce(data, ''),
-                  '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?') AS b64 FROM book_messages),
+WITH m AS (SELECT *, regexp_full_match(coalesce(data, ''), '[A-Za-z0-9+/]*={0,2}')
+                     AND length(coalesce(data, '')) % 4 = 0 AS b64 FROM book_messages),
 t AS (SELECT *, CASE WHEN b64 AND data <> '' THEN try(decode(from_base64(data))) END AS payload FROM m)
 SELECT message_id, publish_time, subscription, attributes, data,
        CASE WHEN data IS NULL OR data = '' THEN 'no_data' WHEN NOT b64 THEN 'bad_base64'

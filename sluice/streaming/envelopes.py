@@ -9,40 +9,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Standard (RFC 4648) base64 with padding: whole quads, optionally ending in one
-# padded quad.
-STANDARD_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Standard (RFC 4648) base64 alphabet with at most two trailing pad characters;
+# together with a length that is a multiple of four this is exactly the padded
+# standard form.  A single character class keeps the regex linear on long payloads.
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+
+
+def is_standard_base64(data: Column) -> Column:
+    """Whether text is padded standard base64."""
+    return data.rlike(BASE64_CHARS) & (F.length(data) % 4 == 0)
 
 
 def payload_text(data: Column) -> Column:
     """The UTF-8 text inside a base64 payload, or NULL when it is not base64 or not UTF-8."""
-    ok64 = data.rlike(STANDARD_BASE64)
+    ok64 = is_standard_base64(data)
     raw = F.when(ok64, F.unbase64(data))
     return F.when(F.is_valid_utf8(raw.cast("string")), raw.cast("string"))
 
 
-def envelope_status(data: Column) -> tuple[Column, Column, Column]:
-    """(status, text, items) of a delivery's ``data`` field.
+def decode_envelopes(messages: DataFrame) -> DataFrame:
+    """Deliveries with ``status``, decoded ``payload`` text (ok rows only) and ``items``.
 
     status is ``no_data``, ``bad_base64``, ``bad_json`` or ``ok``; items is the
-    length of a top-level JSON list, 1 for an object, else NULL.
+    length of a top-level JSON list, 1 for an object, else NULL.  Each step is
+    its own projection over the previous one's columns, so the payload is
+    decoded and parsed once per row.
     """
-    text = payload_text(data)
-    parsed = F.try_parse_json(text)
+    data = F.col("data")
+    staged = (messages
+              .withColumn("__b64", is_standard_base64(data))
+              .withColumn("__text", payload_text(data))
+              .withColumn("__json", F.col("__text").isNotNull()
+                          & F.try_parse_json(F.col("__text")).isNotNull()))
     status = (F.when(data.isNull() | (data == ""), F.lit("no_data"))
-              .when(~data.rlike(STANDARD_BASE64), F.lit("bad_base64"))
-              .when(text.isNull() | parsed.isNull(), F.lit("bad_json"))
+              .when(~F.col("__b64"), F.lit("bad_base64"))
+              .when(~F.col("__json"), F.lit("bad_json"))
               .otherwise(F.lit("ok")))
-    first = F.regexp_extract(text, r"^\s*(\S)", 1)
-    items = (F.when(status != "ok", F.lit(None).cast("int"))
-             .when(first == "[", F.json_array_length(text))
+    with_status = staged.withColumn("status", status)
+    ok = F.col("status") == "ok"
+    first = F.regexp_extract(F.col("__text"), r"^\s*(\S)", 1)
+    items = (F.when(~ok, F.lit(None).cast("int"))
+             .when(first == "[", F.json_array_length(F.col("__text")))
              .when(first == "{", F.lit(1)))
-    return status, text, items
-
-
-def decode_envelopes(messages: DataFrame) -> DataFrame:
-    """Deliveries with ``status``, decoded ``payload`` text (ok rows only) and ``items``."""
-    status, text, items = envelope_status(F.col("data"))
-    return (messages.withColumn("status", status)
-            .withColumn("payload", F.when(F.col("status") == "ok", text))
-            .withColumn("items", items.cast("int")))
+    return (with_status.withColumn("payload", F.when(ok, F.col("__text")))
+            .withColumn("items", items.cast("int"))
+            .drop("__b64", "__text", "__json"))
