@@ -12,6 +12,7 @@ maintains the same tables incrementally.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,13 +164,22 @@ def upsert_editions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class BookTables:
-    """The three merged catalogue tables of one run."""
+    """The three merged catalogue tables of one run, each built on first use."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        messages = _messages(spark, base_dir)
-        self.bestsellers = bestsellers_table(messages)
-        self.volumes = volumes_table(messages)
-        self.editions = editions_table(messages)
+        self.messages = _messages(spark, base_dir)
+
+    @cached_property
+    def bestsellers(self) -> DataFrame:
+        return bestsellers_table(self.messages)
+
+    @cached_property
+    def volumes(self) -> DataFrame:
+        return volumes_table(self.messages)
+
+    @cached_property
+    def editions(self) -> DataFrame:
+        return editions_table(self.messages)
 
 
 def catalogue_isbn_spine(spark: SparkSession, base_dir: str) -> DataFrame:

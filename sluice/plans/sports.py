@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -301,23 +302,67 @@ def integrated_events(events: DataFrame, videos: DataFrame, metrics: DataFrame,
 
 
 class SportsTables:
-    """The normalised sports tables of one run, built lazily from the feeds."""
+    """The normalised sports tables of one run, each built on first use.
+
+    Building the videos table measures the team-name dictionary (one small
+    action), so reports that do not need videos do not pay for it.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         use_utc(spark)
         self.spark = spark
-        self.raw_events = read_table(spark, base_dir, "sport_events")
-        self.raw_teams = read_table(spark, base_dir, "sport_teams")
-        self.raw_videos = read_table(spark, base_dir, "videos")
-        self.raw_stats = read_table(spark, base_dir, "video_stats")
-        self.raw_comments = read_table(spark, base_dir, "video_comments")
-        self.raw_trends = read_table(spark, base_dir, "search_interest")
-        self.events = sport_events_table(self.raw_events)
-        self.teams = teams_table(self.raw_teams)
-        self.videos = videos_table(self.raw_videos, self.events, self.teams)
-        self.metrics = metrics_table(self.raw_stats)
-        self.comments = comments_table(self.raw_comments)
-        self.trends = trends_table(self.raw_trends)
+        self.base_dir = base_dir
+
+    def _raw(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.base_dir, name)
+
+    @cached_property
+    def raw_events(self) -> DataFrame:
+        return self._raw("sport_events")
+
+    @cached_property
+    def raw_teams(self) -> DataFrame:
+        return self._raw("sport_teams")
+
+    @cached_property
+    def raw_videos(self) -> DataFrame:
+        return self._raw("videos")
+
+    @cached_property
+    def raw_stats(self) -> DataFrame:
+        return self._raw("video_stats")
+
+    @cached_property
+    def raw_comments(self) -> DataFrame:
+        return self._raw("video_comments")
+
+    @cached_property
+    def raw_trends(self) -> DataFrame:
+        return self._raw("search_interest")
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return sport_events_table(self.raw_events)
+
+    @cached_property
+    def teams(self) -> DataFrame:
+        return teams_table(self.raw_teams)
+
+    @cached_property
+    def videos(self) -> DataFrame:
+        return videos_table(self.raw_videos, self.events, self.teams)
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return metrics_table(self.raw_stats)
+
+    @cached_property
+    def comments(self) -> DataFrame:
+        return comments_table(self.raw_comments)
+
+    @cached_property
+    def trends(self) -> DataFrame:
+        return trends_table(self.raw_trends)
 
 
 def integrated_events_analysis(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -114,27 +114,28 @@ def _decay(series: DataFrame, prefix: str) -> DataFrame:
     The half-life is the number of days after the start until the value is at
     most half of the start value (NULL when the start value is not positive or
     never halves); retention is the value 7 days after the start over the
-    start value.
+    start value.  The daily series holds at most one entry per day of the
+    horizon, so everything is read from that short array after one grouping.
     """
-    v = F.col("value")
-    base = series.groupBy("event_id").agg(
-        *[F.max(F.when(F.col("day_offset") == d, v)).alias(f"{prefix}_day{d}")
-          for d in (0, *DECAY_DAYS)],
-        F.min(F.struct("day_offset", v.alias("value"))).alias("__start"),
-        F.array_sort(F.collect_list(F.struct("day_offset", v.alias("value")))).alias(f"{prefix}_daily"))
-    start_day, start_value = F.col("__start.day_offset"), F.col("__start.value")
-    rel = F.col("day_offset") - start_day
-    after = (series.join(base.select("event_id", "__start"), "event_id")
-             .groupBy("event_id").agg(
-                 F.min(F.when((rel > 0) & (start_value > 0) & (v <= start_value / 2), rel))
-                 .alias(f"{prefix}_half_life_days"),
-                 F.max(F.when(rel == 7, v)).alias("__week")))
-    return (base.join(after, "event_id", "left")
-            .withColumn(f"{prefix}_start_day", start_day)
-            .withColumn(f"{prefix}_retention_7d",
-                        F.try_divide(F.col("__week").cast("double"),
-                                     F.nullif(start_value.cast("double"), F.lit(0.0))))
-            .drop("__start", "__week"))
+    daily = F.col(f"{prefix}_daily")
+
+    def on_day(day: Column) -> Column:
+        return F.get(F.filter(daily, lambda x: x["day_offset"] == day), 0)["value"]
+
+    start = F.get(daily, 0)
+    start_day, start_value = start["day_offset"], start["value"]
+    halved = F.get(F.filter(daily, lambda x: (x["day_offset"] > start_day) & (start_value > 0)
+                            & (x["value"] <= start_value / 2)), 0)["day_offset"]
+    grouped = series.groupBy("event_id").agg(
+        F.array_sort(F.collect_list(F.struct("day_offset", "value"))).alias(f"{prefix}_daily"))
+    return grouped.select(
+        "event_id",
+        *[on_day(F.lit(d)).alias(f"{prefix}_day{d}") for d in (0, *DECAY_DAYS)],
+        f"{prefix}_daily",
+        start_day.alias(f"{prefix}_start_day"),
+        (halved - start_day).alias(f"{prefix}_half_life_days"),
+        F.try_divide(on_day(start_day + 7).cast("double"),
+                     F.nullif(start_value.cast("double"), F.lit(0.0))).alias(f"{prefix}_retention_7d"))
 
 
 def impact_decay(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataFrame:
