@@ -60,25 +60,27 @@ def explode_window(df: DataFrame, day_col: str, lo: int, hi: int,
             .withColumn(out_day, F.date_add(F.col(day_col), F.col(out_offset))))
 
 
-def grid_cell(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
-    """Integer cell coordinates of a point on a ``size``-degree grid."""
-    return F.floor(lat / size).cast("bigint"), F.floor(lon / size).cast("bigint")
-
-
 def proximity_join(points: DataFrame, observations: DataFrame, tol: float = 0.1,
                    lat: str = "latitude", lon: str = "longitude",
-                   obs_lat: str = "obs_latitude", obs_lon: str = "obs_longitude") -> DataFrame:
-    """Left join of points to observations whose latitude and longitude each
-    differ by less than ``tol`` (a box, not a radius).
-
-    Observations are bucketed on a ``tol`` grid; each point looks in its own
-    cell and the eight around it (an equi-join on cell ids), and the exact
-    box test runs on those candidates.  Points without a match keep NULL
-    observation columns.
+                   obs_lat: str = "obs_latitude", obs_lon: str = "obs_longitude",
+                   lon_tol: float | None = None) -> DataFrame:
+    """Left join of points to observations whose latitude differs by less than
+    ``tol`` and longitude by less than ``lon_tol`` (default ``tol``): a box, not
+    a radius.
+
+    Observations are bucketed on a grid of ``tol`` by ``lon_tol`` cells; each
+    point looks in its own cell and the eight around it (an equi-join on cell
+    ids), and the exact box test runs on those candidates.  Points without a
+    match keep NULL observation columns.
     """
-    cy, cx = grid_cell(F.col(obs_lat), F.col(obs_lon), tol)
+    lon_tol = tol if lon_tol is None else lon_tol
+
+    def cells(la: Column, lo: Column) -> tuple[Column, Column]:
+        return F.floor(la / tol).cast("bigint"), F.floor(lo / lon_tol).cast("bigint")
+
+    cy, cx = cells(F.col(obs_lat), F.col(obs_lon))
     obs = observations.withColumn("__cy", cy).withColumn("__cx", cx)
-    py, px = grid_cell(F.col(lat), F.col(lon), tol)
+    py, px = cells(F.col(lat), F.col(lon))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     pts = points.withColumn("__pid", F.monotonically_increasing_id())
@@ -88,11 +90,10 @@ def proximity_join(points: DataFrame, observations: DataFrame, tol: float = 0.1,
             .drop("__o"))
     matched = (cand.join(obs, ["__cy", "__cx"])
                .where((F.abs(F.col(lat) - F.col(obs_lat)) < tol)
-                      & (F.abs(F.col(lon) - F.col(obs_lon)) < tol))
+                      & (F.abs(F.col(lon) - F.col(obs_lon)) < lon_tol))
                .drop("__cy", "__cx"))
-    obs_cols = [c for c in observations.columns]
     unmatched = pts.join(matched.select("__pid").distinct(), "__pid", "left_anti")
-    for c in obs_cols:
+    for c in observations.columns:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(observations.schema[c].dataType))
     return matched.unionByName(unmatched.select(*matched.columns)).drop("__pid")
 
@@ -112,19 +113,25 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 def nearest_place(points: DataFrame, places: DataFrame, radius_km: float,
                   lat: str = "latitude", lon: str = "longitude",
                   place_lat: str = "place_latitude", place_lon: str = "place_longitude",
-                  place_cols: Sequence[str] = ("address",), point_key: str = "point_id") -> DataFrame:
+                  place_cols: Sequence[str] = ("address",), point_key: str = "point_id",
+                  max_abs_latitude: float = 85.0) -> DataFrame:
     """For each point, the nearest place within ``radius_km`` (NULL if none).
 
-    Places are bucketed on a grid whose cells are at least ``radius_km`` wide,
-    so every place within the radius sits in the point's cell or one of its
-    eight neighbours; candidates come from that equi-join and the nearest is
-    kept with a grouped ``min`` over (distance, place columns).
+    Places are bucketed on a grid whose cells are at least ``radius_km`` wide
+    at every latitude up to ``max_abs_latitude``, so every place within the
+    radius sits in the point's cell or one of its eight neighbours; candidates
+    come from that equi-join and the nearest is kept with a grouped ``min``
+    over (distance, place columns).  Pass the data's largest absolute latitude
+    to keep cells (and candidate lists) small; radii are meant to be small
+    against the Earth (up to some hundred kilometres).
     """
-    # One degree of latitude is about 111 km; longitude cells shrink toward the
-    # poles, so size them for the highest latitude up to 85 degrees.
-    size = max(radius_km / 111.0 / math.cos(math.radians(85)), 1e-6)
-    near = proximity_join(points, places, tol=size, lat=lat, lon=lon,
-                          obs_lat=place_lat, obs_lon=place_lon)
+    # One degree of latitude is about 111.2 km; a degree of longitude shrinks
+    # with the cosine of the latitude.  A 2% margin covers the difference
+    # between great-circle and along-the-grid distances.
+    lat_size = radius_km / 111.19 * 1.02
+    lon_size = radius_km / (111.19 * math.cos(math.radians(max_abs_latitude))) * 1.02
+    near = proximity_join(points, places, tol=lat_size, lat=lat, lon=lon,
+                          obs_lat=place_lat, obs_lon=place_lon, lon_tol=lon_size)
     dist = haversine_km(F.col(lat), F.col(lon), F.col(place_lat), F.col(place_lon))
     within = near.withColumn("distance_km", F.when(dist <= radius_km, dist))
     best = F.min(F.when(F.col("distance_km").isNotNull(),
