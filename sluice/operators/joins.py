@@ -141,3 +141,56 @@ def nearest_place(points: DataFrame, places: DataFrame, radius_km: float,
                                          *[F.first(c).alias(c) for c in point_cols]))
     return out.select(point_key, *point_cols, "__best.distance_km",
                       *[F.col("__best").getField(c).alias(c) for c in place_cols])
+
+
+def nearest_time_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: str,
+                      right_ts: str, right_cols: Sequence[str]) -> DataFrame:
+    """For each left row, the right row with equal ``by`` keys nearest in time,
+    in either direction, among right rows on the left row's UTC date or the
+    next day; the earlier right row wins a tie.  Left rows without a candidate
+    keep NULL right columns.
+
+    The candidate pairs are limited to one key and two days, and the choice is
+    a grouped ``min`` over (gap, time, columns), which combines map-side.
+    """
+    lrow = left.withColumn("__lid", F.monotonically_increasing_id())
+    days = lrow.withColumn("__day", F.explode(F.array(F.to_date(left_ts),
+                                                      F.date_add(F.to_date(left_ts), 1))))
+    r = right.select(*by, F.col(right_ts).alias("__rt"), *right_cols).withColumn("__day", F.to_date("__rt"))
+    pairs = days.select("__lid", *by, "__day", F.col(left_ts).alias("__lt")).join(r, [*by, "__day"])
+    gap = F.abs(F.unix_micros("__rt") - F.unix_micros("__lt"))
+    best = pairs.groupBy("__lid").agg(
+        F.min(F.struct(gap.alias("gap"), F.col("__rt").alias(right_ts + "_match"),
+                       *[F.col(c) for c in right_cols])).alias("__b"))
+    out = lrow.join(best, "__lid", "left")
+    return out.select(*left.columns, F.col("__b").getField(right_ts + "_match").alias(right_ts + "_match"),
+                      *[F.col("__b").getField(c).alias(c) for c in right_cols])
+
+
+def membership_join(left: DataFrame, key: str, right: DataFrame, arr: str,
+                    normalise: bool = False, how: str = "inner") -> DataFrame:
+    """Rows where ``left[key]`` is an element of ``right[arr]``; a repeated
+    element matches once.  With ``normalise`` both sides are trimmed and
+    lower-cased.  Exploding the distinct elements turns it into an equi-join."""
+    def norm(c: Column) -> Column:
+        return F.lower(F.trim(c)) if normalise else c
+
+    exploded = right.withColumn("__k", F.explode(F.array_distinct(F.transform(arr, norm))))
+    keyed = left.withColumn("__k", norm(F.col(key)))
+    return keyed.join(exploded, "__k", how).drop("__k")
+
+
+def semi(left: DataFrame, right: DataFrame, keys: Sequence[str], anti: bool = False) -> DataFrame:
+    """``IN (subquery)`` as a left semi join (or ``NOT IN``-style anti join)."""
+    return left.join(right.select(*keys), list(keys), "left_anti" if anti else "left_semi")
+
+
+def correlated_agg(left: DataFrame, right: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
+                   zero_fill: Sequence[str] = ()) -> DataFrame:
+    """A per-row scalar subquery as pre-aggregation plus a left join; ``zero_fill``
+    names count columns that read 0 (not NULL) when nothing matches."""
+    pre = right.groupBy(*keys).agg(*aggs)
+    out = left.join(pre, list(keys), "left")
+    for c in zero_fill:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
+    return out
