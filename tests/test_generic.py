@@ -150,3 +150,16 @@ def test_csv_round_trip_and_route(spark, scratch_dir):
               "odd": (F.col("id") % 2 == 1, lambda b, i: written.__setitem__("odd", b.count()))}
     route_batch(spark.range(5).withColumnRenamed("id", "id"), 0, routes)
     assert written == {"even": 3, "odd": 2}
+
+
+def test_number_functions(spark):
+    from sluice.functions.numbers import first_number, money, range_midpoint, range_text, safe_ratio
+
+    df = spark.createDataFrame([("$1,234.50", "$50,000 - $70,000", 3, 0), ("n/a", "up to 45k", 1, 4),
+                                (None, None, None, None)], "m string, s string, a int, b int")
+    got = df.select(money(F.col("m")).alias("m"), range_midpoint(F.col("s")).alias("mid"),
+                    first_number(F.col("s")).alias("first"), safe_ratio(F.col("a"), F.col("b"), 2).alias("r"),
+                    range_text(F.lit(50000.0), F.lit(None).cast("double")).alias("t")).collect()
+    assert [(r.m, r.mid, r.first, r.r) for r in got] == [(1234.5, 60000.0, 50000.0, None),
+                                                        (None, 45.0, 45.0, 0.25), (None, None, None, None)]
+    assert got[0].t == "$50,000"
