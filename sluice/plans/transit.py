@@ -56,10 +56,19 @@ def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
     def extras(df: DataFrame) -> list[Column]:
         return [(F.col(n) if n in df.columns else _null(t)).alias(n) for n, t in extra_types.items()]
 
-    mbta = stop_predictions.where((F.col("source") == "mbta") & F.col("prediction_id").isNotNull()).select(
-        F.lit("mbta").alias("transit_system"), "route_id", F.col("stop_id").alias("station_id"),
-        _null("string").alias("station_name"), "vehicle_id", "direction_id", "arrival_time",
-        "departure_time", "status", "prediction_id", _null("double").alias("latitude"),
+    # Both prediction systems share the stop-predictions feed: one scan, with
+    # the per-system differences as conditional columns.
+    src = F.col("source")
+    is_mbta = src == "mbta"
+    stops = stop_predictions.where((is_mbta & F.col("prediction_id").isNotNull()) | (src == "cta")).select(
+        F.when(is_mbta, F.lit("mbta")).otherwise(F.lit("cta")).alias("transit_system"), "route_id",
+        F.col("stop_id").alias("station_id"),
+        F.when(~is_mbta, F.col("station_name")).alias("station_name"), "vehicle_id", "direction_id",
+        "arrival_time", F.when(is_mbta, F.col("departure_time")).alias("departure_time"),
+        F.when(is_mbta, F.col("status"))
+        .otherwise(F.concat(_flag("is_approaching", "Approaching;"), _flag("is_scheduled", "Scheduled;")))
+        .alias("status"),
+        F.when(is_mbta, F.col("prediction_id")).alias("prediction_id"), _null("double").alias("latitude"),
         _null("double").alias("longitude"), _null("string").alias("heading"),
         F.lit("prediction").alias("data_type"), "recorded_at", *extras(stop_predictions))
 
@@ -76,16 +85,6 @@ def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
         _null("double").alias("longitude"), _null("string").alias("heading"),
         F.lit("prediction").alias("data_type"), "recorded_at", *extras(platform_minutes))
 
-    cta_predictions = stop_predictions.where(F.col("source") == "cta").select(
-        F.lit("cta").alias("transit_system"), "route_id", F.col("stop_id").alias("station_id"),
-        "station_name", "vehicle_id", "direction_id", "arrival_time",
-        _null("timestamp").alias("departure_time"),
-        F.concat(_flag("is_approaching", "Approaching;"), _flag("is_scheduled", "Scheduled;"))
-        .alias("status"),
-        _null("string").alias("prediction_id"), _null("double").alias("latitude"),
-        _null("double").alias("longitude"), _null("string").alias("heading"),
-        F.lit("prediction").alias("data_type"), "recorded_at", *extras(stop_predictions))
-
     cta_positions = train_positions.where(F.col("source") == "cta").select(
         F.lit("cta").alias("transit_system"), "route_id",
         F.col("next_station_id").alias("station_id"),
@@ -100,7 +99,7 @@ def conform_transit(stop_predictions: DataFrame, platform_minutes: DataFrame,
         F.col("longitude").try_cast("double").alias("longitude"), "heading",
         F.lit("position").alias("data_type"), "recorded_at", *extras(train_positions))
 
-    return mbta.unionByName(wmata).unionByName(cta_predictions).unionByName(cta_positions)
+    return stops.unionByName(wmata).unionByName(cta_positions)
 
 
 def integrate_transit_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
