@@ -81,3 +81,42 @@ def test_environment_series_and_reports(spark):
     wet = environment.wet_polluted_hours(weather, air, water).collect()
     assert sorted(r.pm2_5 for r in wet) == [26.0, 30.0, 40.0]
     assert environment.worst_air_days(air, weather).count() == 1
+
+
+def test_markets_normalisers_and_reports(spark):
+    from sluice.plans import markets
+
+    at = dt.datetime(2025, 5, 2, 12, tzinfo=dt.timezone.utc)
+    # Made-up market payloads for the test.
+    day_ms = int(dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    stocks_raw = spark.createDataFrame(
+        [(json.dumps({"ticker": t, "results": [{"t": day_ms, "o": o, "h": o + 5, "l": o - 5, "c": c, "v": 1000}]}),)
+         for t, o, c in [("AAPL", 100, 110), ("JPM", 50, 45), ("ZZZ", 10, 10)]] + [(json.dumps({"ticker": "X"}),)],
+        "j string").select(F.from_json("j", markets.STOCK_PAYLOAD).alias("payload"))
+    stocks = markets.stocks_daily(stocks_raw, at)
+    assert sorted((r.ticker, r.category, r.daily_range) for r in stocks.collect()) == [
+        ("AAPL", "Technology", 10.0), ("JPM", "Finance", 10.0), ("ZZZ", "Other", 10.0)]
+    news_raw = spark.createDataFrame([(json.dumps([
+        {"company": "Apple", "ticker": "AAPL", "title": "a", "source": "s1", "publishedAt": "2025-05-01T09:00:00Z", "url": "u"},
+        {"company": "Apple", "ticker": "AAPL", "title": "b", "source": "s1", "publishedAt": "2025-05-01T10:00:00Z", "url": "u"},
+        {"company": "JPMorgan", "ticker": "JPM", "title": "c", "source": "s2", "publishedAt": "2025-05-01T11:00:00Z", "url": "u"},
+        {"company": None, "ticker": "JPM", "title": "d", "source": "s2", "publishedAt": "bad", "url": "u"}]),)],
+        "j string").select(F.from_json("j", markets.NEWS_PAYLOAD).alias("payload"))
+    news = markets.company_news(news_raw, at)
+    assert news.count() == 3
+    cov = markets.coverage_vs_volatility(news, stocks, dt.date(2025, 5, 2)).collect()
+    assert [(r.company, r.article_count, r.percent_change) for r in cov] == [("Apple", 2, 10.0), ("JPMorgan", 1, -10.0)]
+    mism = {r.category: r.rank_mismatch for r in markets.rank_mismatch(news, stocks, dt.date(2025, 5, 2)).collect()}
+    # Ranks are taken on each side before the join: "Other" ranks second by performance.
+    assert mism == {"Technology": 0, "Finance": 1}
+    trends_raw = spark.createDataFrame([(json.dumps({"trends": [
+        {"position": "1", "query": "iphone", "categories": [" Technology "], "start_date": "2025-05-02T08:00:00Z",
+         "time_active_minutes": "30"},
+        {"position": "2", "query": "banks", "categories": None, "start_date": "2025-05-02T09:00:00Z",
+         "time_active_minutes": "10"}]}),)], "j string").select(F.from_json("j", markets.TRENDS_PAYLOAD).alias("payload"))
+    trends = markets.google_trends(trends_raw, at)
+    assert markets.shortest_trend(trends, dt.date(2025, 5, 2)).collect()[0].query == "banks"
+    links = markets.trends_to_stocks(trends, stocks, dt.date(2025, 5, 2)).collect()
+    assert [(r.query, r.ticker) for r in links] == [("iphone", "AAPL")]
+    assert {r.category: r.source for r in markets.top_source_by_category(news).collect()} == \
+        {"Technology": "s1", "Finance": "s2"}
