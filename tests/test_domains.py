@@ -120,3 +120,31 @@ def test_markets_normalisers_and_reports(spark):
     assert [(r.query, r.ticker) for r in links] == [("iphone", "AAPL")]
     assert {r.category: r.source for r in markets.top_source_by_category(news).collect()} == \
         {"Technology": "s1", "Finance": "s2"}
+
+
+def test_climate_growth_example_and_view(spark):
+    from sluice.plans import climate
+
+    gdp = spark.createDataFrame([("US", 2021, 541988586206.897, "NY.GDP"), ("US", 2022, None, "NY.GDP"),
+                                 ("US", 2023, 561940310344.828, "NY.GDP"), ("US", 2024, 603639413793.103, "NY.GDP"),
+                                 ("FR", 2024, 100.0, "NY.GDP")],
+                                "country string, year bigint, value double, indicator string")
+    growth = {r.year: r.gdp_growth_rate for r in climate.gdp_table(gdp).where("country = 'US'").collect()}
+    assert growth == {2021: None, 2022: None, 2023: 3.68, 2024: 7.42}
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    weather = climate.weather_table(spark.createDataFrame(
+        [("Paris", t, 10.0, 80), ("Austin", t, 25.0, 81), ("Nowhere", t, None, None)],
+        "city string, timestamp timestamp, temperature double, humidity bigint"))
+    assert [(r.temperature_category, r.high_humidity_flag) for r in weather.orderBy("city").collect()] == \
+        [("Hot", 1), (None, 0), ("Moderate", 0)]
+    air = climate.air_quality_table(spark.createDataFrame(
+        [("Paris", t, 50), ("Paris", t - dt.timedelta(hours=1), 300), ("Austin", t, 51)],
+        "city string, timestamp timestamp, aqi bigint"))
+    mapping = spark.createDataFrame([("Paris", "FR"), ("Austin", "US")], "city string, country_code string")
+    view = climate.climate_view(weather, mapping, air, climate.gdp_table(gdp))
+    rows = {r.city: r for r in view.collect()}
+    assert rows["Paris"].aqi == 50 and rows["Paris"].aqi_category == "Good"
+    assert rows["Austin"].gdp_growth_rate == 7.42 and rows["Austin"].aqi_category == "Moderate"
+    assert view.count() == 3
+    classes = {r.country: r.classification for r in climate.growth_class(view).collect()}
+    assert classes == {"US": "Unsustainable Growth"}
