@@ -148,3 +148,27 @@ def test_climate_growth_example_and_view(spark):
     assert view.count() == 3
     classes = {r.country: r.classification for r in climate.growth_class(view).collect()}
     assert classes == {"US": "Unsustainable Growth"}
+
+
+def test_news_normaliser_and_reports(spark):
+    from sluice.plans import news
+
+    # Made-up provider envelopes for the test.
+    docs = {
+        "newsdata": {"results": [{"title": "Great WIN! http://x.y/z", "description": "good", "pubDate": "2025-05-01 10:00:00"}]},
+        "gnews": {"articles": [{"title": "Awful loss", "description": None, "publishedAt": "2025-05-02T08:00:00Z"},
+                               {"title": "Bad, bad day", "description": "poor", "publishedAt": "2025-05-02T09:00:00Z"}]},
+        "mediastack": {"data": []},
+    }
+    env = {p: spark.createDataFrame([(json.dumps(d),)], "j string")
+           .select(F.from_json("j", news.envelope_schema(p)).alias("payload")) for p, d in docs.items()}
+    arts = news.news_articles(env)
+    rows = {r.title: r for r in arts.collect()}
+    assert set(rows) == {"great win", "awful loss", "bad bad day"}
+    assert rows["great win"].source == "newsdata" and rows["great win"].title_sentiment == 0.8
+    assert rows["bad bad day"].title_sentiment == -0.7 and rows["awful loss"].description == ""
+    top = news.positive_sources(arts).collect()
+    assert [r.source for r in top] == ["newsdata", "gnews"]
+    neg = news.negative_headlines(arts, dt.datetime(2025, 5, 3, tzinfo=dt.timezone.utc)).collect()
+    assert [r.title for r in neg] == ["awful loss", "bad bad day"]
+    assert news.daily_articles(arts).count() == 2
