@@ -172,3 +172,32 @@ def test_news_normaliser_and_reports(spark):
     neg = news.negative_headlines(arts, dt.datetime(2025, 5, 3, tzinfo=dt.timezone.utc)).collect()
     assert [r.title for r in neg] == ["awful loss", "bad bad day"]
     assert news.daily_articles(arts).count() == 2
+
+
+def test_incidents(spark):
+    from sluice.plans import incidents
+
+    def payload(obj, schema):
+        return spark.createDataFrame([(json.dumps(obj),)], "j string").select(F.from_json("j", schema).alias("payload"))
+
+    # Made-up incident feeds for the test.
+    dc = payload({"features": [{"properties": {"DATETIME": "2021-03-06 22:10:00", "TYPE": "Multiple Gunshots",
+                                               "SOURCE": "WashingtonDC", "LATITUDE": "38.9", "LONGITUDE": ""}},
+                               {"properties": {"DATETIME": None, "TYPE": None, "SOURCE": None}}]}, incidents.DC_PAYLOAD)
+    nyc = payload([{"cmplnt_num": "7", "cmplnt_fr_dt": "2021-03-08T00:00:00.000", "cmplnt_fr_tm": "13:05:00",
+                    "pd_desc": "ASSAULT", "boro_nm": "BRONX", "latitude": "40.8", "longitude": "-73.9"}],
+                  incidents.NYC_PAYLOAD)
+    cdc = payload([{"period": "2021", "intent": "Homicide", "name": "Texas"},
+                   {"period": "2021", "intent": "Suicide", "name": "Ohio"}], incidents.CDC_PAYLOAD)
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = incidents.incidents(dc, nyc, cdc, at)
+    again = incidents.incidents(dc, nyc, cdc, at)
+    assert sorted(r.incident_id for r in rows.collect()) == sorted(r.incident_id for r in again.collect())
+    got = {r.incident_id[:3]: r for r in rows.collect() if r.description}
+    assert got["nyc"].incident_id == "nyc_7" and got["nyc"].incident_time == "13:05:00"
+    assert got["dc_"].longitude is None and got["dc_"].incident_date == dt.date(2021, 3, 6)
+    assert [r.description for r in rows.collect() if r.city == "Washington DC" and r.description is None] == [None]
+    ratio = incidents.city_to_national(rows).collect()
+    assert [(r.year, r.city_total, r.national_total, r.contribution_ratio) for r in ratio] == [(2021, 2, 2, 1.0)]
+    assert {(r.city, r.day_type): r.total for r in incidents.weekend_incidents(rows).collect()
+            if r.city == "Washington DC"} == {("Washington DC", "Weekend"): 1, ("Washington DC", "Weekday"): 1}
