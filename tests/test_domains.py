@@ -201,3 +201,36 @@ def test_incidents(spark):
     assert [(r.year, r.city_total, r.national_total, r.contribution_ratio) for r in ratio] == [(2021, 2, 2, 1.0)]
     assert {(r.city, r.day_type): r.total for r in incidents.weekend_incidents(rows).collect()
             if r.city == "Washington DC"} == {("Washington DC", "Weekend"): 1, ("Washington DC", "Weekday"): 1}
+
+
+def test_emissions_match_the_pairwise_join(spark):
+    from sluice.plans import emissions
+
+    weather = spark.createDataFrame(
+        [("TX", 30.0, "Clear"), ("tx", 20.0, "Clouds"), ("TX", None, "Clear"), ("CA", 15.0, "Rain")],
+        "state string, temp_celsius double, weather_main string")
+    carbon = spark.createDataFrame(
+        [("tx", 10.0, 400.0), ("TX", 10.0, 600.0), ("ca", 0.0, 100.0), ("ny", 5.0, 50.0)],
+        "state string, electricity_value_mwh double, carbon_kg double")
+    # Brute force: the pairwise join on the lower-cased state.
+    w, c = weather.collect(), carbon.collect()
+    pairs = [(x, y) for x in w for y in c if x.state.lower() == y.state.lower()]
+    got = {r.state.lower(): r for r in emissions.clear_sky_emissions(weather, carbon).collect()}
+    for key in ("tx", "ca"):
+        ps = [(x, y) for x, y in pairs if x.state.lower() == key]
+        clear = [y.carbon_kg for x, y in ps if x.weather_main == "Clear"]
+        assert got[key].clear_days == len(clear)
+        assert abs(got[key].avg_emission_all_days - sum(y.carbon_kg for _, y in ps) / len(ps)) < 1e-9
+        assert (got[key].avg_emission_clear_days is None) == (not clear)
+    temp = {r.state.lower(): r for r in emissions.temperature_vs_intensity(weather, carbon).collect()}
+    tx = [(x, y) for x, y in pairs if x.state.lower() == "tx"]
+    temps = [x.temp_celsius for x, _ in tx if x.temp_celsius is not None]
+    assert abs(temp["tx"].avg_temp - sum(temps) / len(temps)) < 1e-9
+    assert abs(temp["tx"].kg_per_mwh - sum(y.carbon_kg / y.electricity_value_mwh for _, y in tx) / len(tx)) < 1e-9
+    assert temp["ca"].kg_per_mwh is None
+    dev = {r.state: r.deviation for r in emissions.intensity_deviation(carbon).collect()}
+    assert dev["ny"] == round(10.0 - (40 + 60 + 10) / 3, 2)
+    fuel = spark.createDataFrame([("TX", 2023, "COAL", 10.0), ("TX", 2023, "NG", 30.0), ("CA", 2023, "NG", 5.0)],
+                                 "state string, year bigint, fuel_type string, co2_thousand_mt double")
+    share = emissions.coal_share(emissions.emission_summary(fuel)).collect()
+    assert [(r.state, r.coal_percent) for r in share] == [("TX", 25.0), ("CA", 0.0)]
