@@ -8,7 +8,7 @@ sites.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.reshape import zip_series
@@ -25,7 +25,7 @@ WATER_PAYLOAD = ("value struct<timeSeries:array<struct<sourceInfo:struct<siteNam
                  "value:string, dateTime:string>>>>>>>")
 
 
-def _hour(text: str, zone: str | None = None) -> F.Column:
+def _hour(text: str, zone: str | None = None) -> Column:
     """Hourly time text as a UTC instant; ``zone`` names the zone of text without an offset."""
     ts = F.coalesce(F.try_to_timestamp(F.col(text), F.lit("yyyy-MM-dd'T'HH:mm")),
                     F.try_to_timestamp(F.col(text)))

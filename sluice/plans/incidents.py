@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.sets import union_sources
@@ -26,7 +26,7 @@ CITY_FEEDS = ("New York City", "Washington DC")
 NATIONAL = "CDC State-Level"
 
 
-def _row_hash(*cols) -> F.Column:
+def _row_hash(*cols) -> Column:
     return F.sha2(F.concat_ws("\u0001", *[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in cols]), 256)
 
 
