@@ -78,15 +78,25 @@ def first_rule(text: Column, rules: Sequence[tuple[str, Sequence[str]]], default
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
-def preview(text: Column | str, n: int = 3, none_text: str = "No preview available") -> Column:
+def preview(text: Column | str, n: int = 3, none_text: str = "No preview available",
+            stop: Sequence[str] = ()) -> Column:
     """First ``n`` meaningful lines, joined with a line break.
 
-    Lines are stripped of Unicode white space; blank lines and lines wholly in
-    square brackets are dropped.  ``none_text`` when nothing remains.
+    Lines are stripped of Unicode white space; blank lines, lines wholly in
+    square brackets and lines containing any ``stop`` phrase (case-insensitive)
+    are dropped.  ``none_text`` when nothing remains.
     """
     lines = F.split(F.coalesce(_col(text), F.lit("")), r"\r\n|\r|\n")
     stripped = F.transform(lines, lambda x: strip_unicode(x))
-    kept = F.filter(stripped, lambda x: (x != "") & ~x.rlike(r"^\[.*\]$"))
+    stops = [w.lower() for w in stop]
+
+    def keep(x: Column) -> Column:
+        cond = (x != "") & ~x.rlike(r"^\[.*\]$")
+        for w in stops:
+            cond = cond & ~F.contains(F.lower(x), F.lit(w))
+        return cond
+
+    kept = F.filter(stripped, keep)
     joined = F.array_join(F.slice(kept, 1, n), "\n")
     return F.when(F.size(kept) > 0, joined).otherwise(F.lit(none_text))
 

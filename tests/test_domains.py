@@ -234,3 +234,35 @@ def test_emissions_match_the_pairwise_join(spark):
                                  "state string, year bigint, fuel_type string, co2_thousand_mt double")
     share = emissions.coal_share(emissions.emission_summary(fuel)).collect()
     assert [(r.state, r.coal_percent) for r in share] == [("TX", 25.0), ("CA", 0.0)]
+
+
+def test_music_plays_and_moods(spark):
+    from sluice.plans import music
+
+    t = dt.datetime(2025, 5, 19, 3, 31, 5, tzinfo=dt.timezone.utc)
+    # Made-up listening records for the test.
+    rows = [
+        ("Song A", "Ann", "Miami", "Clouds", "overcast clouds", "48.5", None, 100, "N/A", "I love you\n[Chorus]\nYou might also like", t),
+        ("Song A", "Ann", "Miami", "Clouds", "overcast clouds", "48.5", None, 100, "N/A", "dup", t + dt.timedelta(seconds=20)),
+        ("Song B", "Bo", "Austin", "Clear", "clear sky", None, "80", 50, "12", None, t),
+        ("Song C", "Cy", "Austin", "Rain", "rain", "cold", None, 10, "3", "tears", t),
+        ("", "Dee", "Austin", "Rain", "rain", "60", None, 10, "3", "x", t),
+    ]
+    df = spark.createDataFrame(rows, "song_title string, artist string, city string, weather_main string, "
+                                     "weather_description string, temperature_F string, temperature string, "
+                                     "lastfm_listeners bigint, lastfm_playcount string, lyrics_preview string, "
+                                     "ingested_at timestamp")
+    plays = {r.song_title: r for r in music.song_weather(df).collect()}
+    assert set(plays) == {"Song A", "Song B"}
+    assert (plays["Song A"].song_mood, plays["Song A"].weather_mood, plays["Song A"].lyrics_preview) == \
+        ("Romantic", "Calm", "I love you\n[Chorus]\nYou might also like")
+    assert (plays["Song B"].song_mood, plays["Song B"].weather_mood, plays["Song B"].temperature) == \
+        ("Unknown", "Happy", 80.0)
+    lyrics = spark.createDataFrame([("Song Lyrics\n[Verse 1]\n  one \n\ntwo\n3 Contributors\nthree\nfour",), (None,)], "l string")
+    assert [r[0] for r in lyrics.select(music.lyrics_preview(F.col("l"))).collect()] == \
+        ["one\ntwo\nthree", "Lyrics preview unavailable."]
+    p = music.song_weather(df)
+    assert [r.song_title for r in music.cold_songs(p).collect()] == ["Song A"]
+    assert [r.weather_description for r in music.played_conditions(p).collect()] == ["clear sky"]
+    assert {r.weather_main: r.unique_songs_count for r in music.unique_songs_by_weather(p).collect()} == \
+        {"Clouds": 1, "Clear": 1}
