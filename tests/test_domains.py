@@ -266,3 +266,38 @@ def test_music_plays_and_moods(spark):
     assert [r.weather_description for r in music.played_conditions(p).collect()] == ["clear sky"]
     assert {r.weather_main: r.unique_songs_count for r in music.unique_songs_by_weather(p).collect()} == \
         {"Clouds": 1, "Clear": 1}
+
+
+def test_jobs_conform_and_reports(spark):
+    from sluice.plans import jobs
+
+    def payload(board, items):
+        return spark.createDataFrame([(json.dumps(items),)], "j string").select(
+            F.from_json("j", jobs.BOARD_PAYLOADS[board]).alias("payload"))
+
+    # Made-up job board payloads for the test.
+    boards = {
+        "adzuna": payload("adzuna", [{"title": "Data Eng", "created": "2025-05-02T10:00:00Z",
+                                      "category": {"label": "IT Jobs"}, "contract_time": "full_time",
+                                      "company": {"display_name": "Acme"}, "salary_min": 50000, "salary_max": 70000},
+                                     {"title": "Analyst", "created": "2025-05-03T10:00:00Z",
+                                      "category": {"label": "IT Jobs"}, "contract_time": "full_time",
+                                      "company": {"display_name": "Acme"}, "salary_min": 40000}]),
+        "jooble": payload("jooble", [{"title": "Dev", "updated": "2025-04-20T00:00:00", "type": "Full-time",
+                                      "company": "Beta", "salary": "$60000 - $80000"}]),
+        "muse": payload("muse", [{"name": "PM", "publication_date": "2025-05-01T00:00:00Z",
+                                  "categories": [{"name": "Product"}], "company": {"name": "Gamma"},
+                                  "refs": {"landing_page": "https://jobs.example.invalid/1"}}]),
+    }
+    postings = jobs.job_postings(boards)
+    rows = {r.job_title: r for r in postings.collect()}
+    assert rows["Data Eng"].salary == "$50000.0 - $70000.0" and rows["Analyst"].salary == "$40000.0"
+    assert rows["PM"].job_category == "Product" and rows["PM"].job_url.endswith("/1") and rows["PM"].salary is None
+    monthly = {(r.company_name, r.month): r.avg_salary for r in jobs.monthly_postings(postings).collect()}
+    assert monthly[("Acme", "2025-05")] == 60000.0 and monthly[("Beta", "2025-04")] == 70000.0
+    hirers = jobs.top_hirers(postings, dt.date(2025, 5, 20)).collect()
+    assert sorted((r.job_category, r.company_name, r.total_postings) for r in hirers) == \
+        [("IT Jobs", "Acme", 2), ("Product", "Gamma", 1)]
+    dist = {(r.job_category, r.job_type): (r.min_salary, r.max_salary) for r in jobs.salary_distribution(postings).collect()}
+    assert dist == {("IT Jobs", "full_time"): (40000.0, 50000.0), ("Full-time", "Full-time"): (60000.0, 60000.0)}
+    assert [r.company_name for r in jobs.weekly_companies(postings, dt.date(2025, 5, 4)).collect()] == ["Acme", "Gamma"]
