@@ -301,3 +301,28 @@ def test_jobs_conform_and_reports(spark):
     dist = {(r.job_category, r.job_type): (r.min_salary, r.max_salary) for r in jobs.salary_distribution(postings).collect()}
     assert dist == {("IT Jobs", "full_time"): (40000.0, 50000.0), ("Full-time", "Full-time"): (60000.0, 60000.0)}
     assert [r.company_name for r in jobs.weekly_companies(postings, dt.date(2025, 5, 4)).collect()] == ["Acme", "Gamma"]
+
+
+def test_movies(spark):
+    from sluice.plans import movies
+
+    genres = {28: "Action", 18: "Drama", 35: "Comedy"}
+    # Made-up movie payloads for the test.
+    items = [{"tmdb_id": 1, "title": "A", "release_date": "2025-01-10", "genre_ids": [18, 999, 28],
+              "imdbRating": "7.5", "BoxOffice": "$1,234,567", "Awards": "N/A",
+              "Ratings": [{"Source": "Internet Movie Database", "Value": "7.5/10"},
+                          {"Source": "Rotten Tomatoes", "Value": "88%"}],
+              "watchmode_sources": [{"id": 1, "name": "S1"}, {"id": 2, "name": "S2"}], "has_streaming": True},
+             {"tmdb_id": 2, "title": "B", "release_date": "1985-05-01", "genre_ids": None, "imdbRating": "N/A",
+              "BoxOffice": "N/A", "Awards": None}]
+    raw = spark.createDataFrame([(json.dumps(items),)], "j string").select(
+        F.from_json("j", movies.MOVIE_PAYLOAD).alias("payload"))
+    now = movies.movies(raw, genres)
+    rows = {r.title: r for r in now.collect()}
+    assert rows["A"].genres == ["Drama", "Action"] and rows["A"].rotten_tomatoes_rating == "88%"
+    assert rows["A"].metacritic_rating == "" and rows["B"].imdb_rating is None and rows["B"].genres == []
+    assert [r.box_office_value for r in movies.box_office_vs_rating(now).collect()] == [1234567.0]
+    assert movies.streaming_breadth(now, dt.date(2025, 6, 1)).collect()[0].avg_platforms == 2.0
+    top = movies.movies(raw, genres, now_playing=False)
+    assert [(r.decade, r.avg_imdb_rating) for r in movies.rating_by_decade(top).collect()] == [("2020s", 7.5)]
+    assert {r.genre: r.award_winning_movie_count for r in movies.award_genres(top).collect()} == {"Drama": 1, "Action": 1}
