@@ -326,3 +326,35 @@ def test_movies(spark):
     top = movies.movies(raw, genres, now_playing=False)
     assert [(r.decade, r.avg_imdb_rating) for r in movies.rating_by_decade(top).collect()] == [("2020s", 7.5)]
     assert {r.genre: r.award_winning_movie_count for r in movies.award_genres(top).collect()} == {"Drama": 1, "Action": 1}
+
+
+def test_culture_combinations_equal_the_year_joins(spark):
+    import itertools
+
+    from sluice.plans import culture
+
+    books = spark.createDataFrame([("b1", "Ann", 1999), ("b2", "Ann", 1999), ("b3", None, 1999), ("b4", "Bo", 2000),
+                                   ("b5", "Cy", 1999)], "title string, author_name string, first_publish_year bigint")
+    art = spark.createDataFrame([("Dee", "1999", "Oil"), ("Dee", "c. 1999", "Ink"), ("Eve", "1999", "Oil"),
+                                 ("ann", "2001", "Ink"), ("Eve", "1999", "Ink")],
+                                "artist_name string, object_date string, medium string")
+    music = spark.createDataFrame([("Fay", dt.date(1999, 3, 1)), ("Bo", dt.date(2000, 1, 1))],
+                                  "artist string, release_date date")
+    got = culture.creator_combinations(books, art, music, 1999, top=3).collect()
+    # Brute force: the year-keyed left joins, then counts per name combination.
+    bs = [r.author_name or "N/A" for r in books.collect() if r.first_publish_year == 1999] or ["N/A"]
+    as_ = [r.artist_name or "N/A" for r in art.collect() if r.object_date.isdigit() and int(r.object_date) == 1999] or ["N/A"]
+    ms = [r.artist or "N/A" for r in music.collect() if r.release_date.year == 1999] or ["N/A"]
+    counts = {}
+    for combo in itertools.product(bs, as_, ms):
+        counts[combo] = counts.get(combo, 0) + 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    assert [((r.author, r.visual_artist, r.music_artist), r.works_released) for r in got] == want
+    none_music = culture.creator_combinations(books, art, music, 2001).collect()
+    assert [(r.author, r.visual_artist, r.music_artist, r.works_released) for r in none_music] == [("N/A", "ann", "N/A", 1)]
+    assert [(r.year, r.medium) for r in culture.top_medium_by_year(art).collect()] == [(1999, "Oil"), (2001, "Ink")]
+    names = {(r.name, r.cross_medium) for r in culture.cross_medium_names(books, art, music).collect()}
+    assert names == {("Ann", "Author & Visual Artist"), ("Bo", "Author & Musician")}
+    assert culture.peak_output_year(books, art, music).collect()[0].year == 1999
+    busy = {r.book_title: (r.artwork_count, r.music_count) for r in culture.books_in_busy_years(books, art, music).collect()}
+    assert busy["b1"] == (3, 1) and busy["b4"] == (0, 1)
