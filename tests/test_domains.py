@@ -358,3 +358,34 @@ def test_culture_combinations_equal_the_year_joins(spark):
     assert culture.peak_output_year(books, art, music).collect()[0].year == 1999
     busy = {r.book_title: (r.artwork_count, r.music_count) for r in culture.books_in_busy_years(books, art, music).collect()}
     assert busy["b1"] == (3, 1) and busy["b4"] == (0, 1)
+
+
+def test_business(spark):
+    from sluice.plans import business
+
+    def payload(obj, schema):
+        return spark.createDataFrame([(json.dumps(obj),)], "j string").select(F.from_json("j", schema).alias("payload"))
+
+    # Made-up local payloads for the test.
+    ev = business.ticketed_events(payload({"_embedded": {"events": [
+        {"name": "Show", "postalCode": "00000", "dates": {"start": {"dateTime": "2025-05-01T20:00:00Z"}},
+         "_embedded": {"venues": [{"postalCode": "20001"}]}},
+        {"name": "Game", "_embedded": {"venues": [{"postalCode": "20001"}]}},
+        {"name": "Talk", "postalCode": "20002"}]}}, business.EVENTS_PAYLOAD))
+    assert sorted(r.postalCode for r in ev.collect()) == ["20001", "20001", "20002"]
+    biz = business.businesses(payload({"businesses": [
+        {"name": f"B{i}", "rating": 3.0 + i % 3, "review_count": 10 * i, "categories": [{"title": "Cafe"}, {"title": "Bakery"}],
+         "location": {"display_address": ["1 Main St", "Washington"], "zip_code": "20001"},
+         "coordinates": {"latitude": 38.90 + i * 0.01, "longitude": -77.03}} for i in range(6)]},
+        business.BUSINESS_PAYLOAD))
+    assert biz.first().categories == "Cafe,Bakery" and biz.first().price == "" and biz.first().is_closed is False
+    hot = {r.zip: (r.event_count, r.true_event_count) for r in business.event_hotspots(ev, biz).collect()}
+    assert hot == {"20001": (12, 2), "20002": (1, 1)}
+    ratings = {r.category: r.num_businesses for r in business.category_ratings(biz).collect()}
+    assert ratings == {"Cafe": 6, "Bakery": 6}
+    wx = business.forecasts(payload({"city": {"name": "DC", "country": "US", "coord": {"lat": 38.95, "lon": -77.0}},
+                                     "list": [{"dt_txt": "2025-05-01 12:00:00", "main": {"temp": 20.0},
+                                               "weather": [{"main": "Clear"}]}]}, business.FORECAST_PAYLOAD))
+    rev = {(r.business_category, r.temperature): r.num_businesses
+           for r in business.category_reviews_weather(biz, wx).collect()}
+    assert rev == {("Cafe", 20.0): 6, ("Bakery", 20.0): 6}
