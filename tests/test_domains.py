@@ -389,3 +389,33 @@ def test_business(spark):
     rev = {(r.business_category, r.temperature): r.num_businesses
            for r in business.category_reviews_weather(biz, wx).collect()}
     assert rev == {("Cafe", 20.0): 6, ("Bakery", 20.0): 6}
+
+
+def test_finance(spark):
+    from sluice.plans import finance
+
+    def payload(obj, schema):
+        return spark.createDataFrame([(json.dumps(obj),)], "j string").select(F.from_json("j", schema).alias("payload"))
+
+    # Made-up price payloads for the test.
+    stocks = finance.stock_prices(payload([
+        {"Date": "2025-01-02", "Open": "100", "High": "101", "Low": "99", "Close": "100.5", "Volume": "10"},
+        {"Date": "2025-01-03", "Open": "100.5", "High": "102", "Low": "100", "Close": "101.25", "Volume": "."},
+        {"Date": "2025-02-03", "Open": "x", "High": "1", "Low": "1", "Close": "90", "Volume": "1"},
+        {"Date": "bad"}], finance.STOCK_PAYLOAD), "AAPL")
+    assert stocks.count() == 3
+    ms = lambda d: int(dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    crypto = finance.crypto_prices(payload([{"timestamp": ms(5), "price_usd": "100000"},
+                                            {"crypto_id": "bitcoin", "timestamp": ms(20), "price_usd": "90000"}],
+                                           finance.CRYPTO_PAYLOAD))
+    cpi = finance.macro_indicators(payload({"observations": [{"date": "2025-01-01", "value": "315.6"},
+                                                             {"date": "2025-02-01", "value": "."},
+                                                             {"date": "2023-01-01", "value": "300"}]},
+                                           finance.CPI_PAYLOAD), "CPIAUCSL", dt.date(2025, 5, 1))
+    assert [r.value for r in cpi.collect()] == [315.6]
+    assert [(r.date.day, r.cpi_value) for r in finance.stock_vs_cpi(stocks, cpi, "AAPL").collect()] == [(2, 315.6), (3, 315.6)]
+    assert [r.daily_change for r in finance.daily_change(stocks, "AAPL").collect()] == [0.5, 0.75, None]
+    assert finance.highest_close(stocks, "AAPL").collect()[0].close == 101.25
+    monthly = finance.monthly_stock_vs_crypto(stocks, crypto, "AAPL", "bitcoin").collect()
+    assert [(r.month, r.avg_stock_close, r.avg_crypto_price) for r in monthly] == [(1, 100.88, 95000.0)]
+    assert finance.crypto_vs_cpi(crypto, cpi, "bitcoin").count() == 2
