@@ -419,3 +419,22 @@ def test_finance(spark):
     monthly = finance.monthly_stock_vs_crypto(stocks, crypto, "AAPL", "bitcoin").collect()
     assert [(r.month, r.avg_stock_close, r.avg_crypto_price) for r in monthly] == [(1, 100.88, 95000.0)]
     assert finance.crypto_vs_cpi(crypto, cpi, "bitcoin").count() == 2
+
+
+def test_disasters_weather_and_address(spark):
+    from sluice.plans import disasters
+
+    t = dt.datetime(2025, 3, 1, 10, 20)
+    events = spark.createDataFrame([(40.01, -75.01, t, "Flood"), (10.0, 10.0, t, None)],
+                                   "lat double, lon double, timestamp timestamp, type string")
+    hours = [(40.1, -75.1, t.replace(minute=0) + dt.timedelta(hours=h), 10.0 + h, 10.0, 0.0, 5.0 + h, 9.0 + h, 50.0, 1)
+             for h in range(-2, 3)]
+    hourly = spark.createDataFrame(hours, "latitude double, longitude double, time timestamp, temperature_2m double, "
+                                          "apparent_temperature double, precipitation double, wind_speed_10m double, "
+                                          "wind_gusts_10m double, cloud_cover double, weather_code int")
+    places = spark.createDataFrame([(40.0, -75.0, "Philadelphia"), (41.0, -75.0, "Far")],
+                                   "place_latitude double, place_longitude double, address string")
+    out = {r.type: r for r in disasters.disaster_events(events, hourly, places).collect()}
+    assert out["Flood"].address == "Philadelphia" and out["Flood"].temperature_2m == 10.0
+    assert out["UNKNOWN"].address is None and out["UNKNOWN"].temperature_2m is None
+    assert disasters.disaster_weather(disasters.disaster_events(events, hourly, places)).collect()[0].event_count == 2
