@@ -438,3 +438,31 @@ def test_disasters_weather_and_address(spark):
     assert out["Flood"].address == "Philadelphia" and out["Flood"].temperature_2m == 10.0
     assert out["UNKNOWN"].address is None and out["UNKNOWN"].temperature_2m is None
     assert disasters.disaster_weather(disasters.disaster_events(events, hourly, places)).collect()[0].event_count == 2
+
+
+def test_games(spark):
+    from sluice.plans import games
+
+    def payload(obj, schema):
+        return spark.createDataFrame([(json.dumps(obj),)], "j string").select(F.from_json("j", schema).alias("payload"))
+
+    # Made-up catalogue payloads for the test.
+    deals = games.game_deals(payload([
+        {"title": "A", "normalPrice": "19.99", "salePrice": "4.99", "savings": "75.037519", "steamRatingPercent": "90",
+         "storeID": "1", "dealID": "x1"},
+        {"title": "B", "normalPrice": "9.99", "salePrice": "9.99", "savings": "0", "steamRatingPercent": "0",
+         "storeID": "1", "dealID": "x2"},
+        {"title": "C", "savings": "50", "steamRatingPercent": "n/a", "storeID": "2"}], games.DEALS_PAYLOAD))
+    best = games.best_value_deals(deals).collect()
+    assert [(r.title, r.value_score) for r in best] == [("A", 67.54), ("C", 25.0), ("B", 0.0)]
+    assert best[0].deal_url.endswith("dealID=x1")
+    cards = games.mtg_cards(payload({"cards": [{"name": "c1", "power": "2", "toughness": "3", "rarity": "Common"},
+                                               {"name": "c2", "power": "*", "toughness": "1", "rarity": "Common"},
+                                               {"name": "c3", "power": "4", "toughness": "5", "rarity": "Rare"}]},
+                                    games.CARDS_PAYLOAD))
+    s = games.card_strength(cards).collect()[0]
+    assert (s.avg_power, s.avg_toughness) == (3.0, 4.0)
+    chars = games.disney_characters(payload({"data": [{"name": "X", "tvShows": ["t"], "videoGames": ["g"]},
+                                                      {"name": "Y", "tvShows": ["t"], "videoGames": []}]},
+                                            games.CHARACTERS_PAYLOAD))
+    assert [r.name for r in games.tv_and_game_characters(chars).collect()] == ["X"]
