@@ -466,3 +466,35 @@ def test_games(spark):
                                                       {"name": "Y", "tvShows": ["t"], "videoGames": []}]},
                                             games.CHARACTERS_PAYLOAD))
     assert [r.name for r in games.tv_and_game_characters(chars).collect()] == ["X"]
+
+
+def test_nutrition(spark):
+    from sluice.plans import nutrition
+
+    def payload(obj, schema):
+        return spark.createDataFrame([(json.dumps(obj),)], "j string").select(F.from_json("j", schema).alias("payload"))
+
+    # Made-up nutrition payloads for the test.
+    foods = nutrition.usda_foods(payload({"foods": [
+        {"fdcId": 1, "description": "Chicken breast", "foodNutrients": [
+            {"nutrientName": "Protein", "value": 31.0}, {"nutrientName": "Energy", "value": 165.0},
+            {"nutrientName": "Energy", "value": 690.0}]},
+        {"fdcId": 2, "description": "Banana", "foodNutrients": [{"nutrientName": "Energy", "value": 89.0}]}]},
+        nutrition.FOODS_PAYLOAD))
+    rows = {r.description: r for r in foods.collect()}
+    assert rows["Chicken breast"].calories == 690.0 and rows["Banana"].protein is None
+    ex = nutrition.exercises(payload({"results": [
+        {"id": 1, "category": {"name": "Arms"}, "translations": [{"language": 1, "name": "Bizeps"},
+                                                               {"language": 2, "name": "Curl"}],
+         "equipment": [{"name": "Dumbbell"}]},
+        {"id": 2, "category": {"name": "Legs"}, "translations": [], "equipment": []}]}, nutrition.EXERCISES_PAYLOAD))
+    assert sorted(r.name for r in ex.collect()) == ["Curl", "Legs"]
+    logs = spark.createDataFrame([("Grilled chicken breast", 200.0, 35.0), ("banana split", 300.0, 5.0),
+                                  ("water", 0.0, 0.0)], "food_name string, calories double, protein double")
+    assert [r.food_name for r in nutrition.matched_protein_foods(logs, foods).collect()] == ["Grilled chicken breast"]
+    assert [(r.exercise_name, r.usda_food) for r in nutrition.exercise_food_pairs(ex, foods).collect()] == \
+        [("Curl", "Chicken breast")]
+    triples = nutrition.food_exercise_triples(foods, logs, ex).collect()
+    assert [(r.usda_food, r.food_name, r.exercise_name) for r in triples] == \
+        [("Banana", "banana split", "Curl"), ("Chicken breast", "Grilled chicken breast", "Curl")]
+    assert nutrition.protein_per_calorie(logs).collect()[0].protein_per_calorie == 0.18
