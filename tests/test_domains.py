@@ -498,3 +498,25 @@ def test_nutrition(spark):
     assert [(r.usda_food, r.food_name, r.exercise_name) for r in triples] == \
         [("Banana", "banana split", "Curl"), ("Chicken breast", "Grilled chicken breast", "Curl")]
     assert nutrition.protein_per_calorie(logs).collect()[0].protein_per_calorie == 0.18
+
+
+def test_labour_panel(spark):
+    from sluice.plans import labour
+
+    def payload(series):
+        obj = {"Results": {"series": [{"seriesID": sid, "data": [{"year": "2024", "period": p, "periodName": n, "value": v}
+                                                                  for p, n, v in rows]} for sid, rows in series]}}
+        return spark.createDataFrame([(json.dumps(obj),)], "j string").select(
+            F.from_json("j", labour.SERIES_PAYLOAD).alias("payload"))
+
+    # Made-up statistics payloads for the test.
+    cpi = labour.labour_series(payload([("CUUR0000SA0", [("M01", "January", "310.1"), ("M02", "February", "311.0")])]))
+    emp = labour.labour_series(payload([("CES3000000001", [("M01", "January", "2700")]),
+                                        ("CES3000000006", [("M01", "January", "100")]),
+                                        ("CES9", [("M01", "January", "5")])]), labour.EMPLOYMENT_SERIES)
+    unemp = labour.labour_series(payload([("LASST240000000000003", [("M01", "January", "3.1")]),
+                                          ("LASST240000000000004", [("M01", "January", "3300000")])]),
+                                 labour.UNEMPLOYMENT_SERIES)
+    panel = labour.macro_panel(cpi, emp, unemp).collect()
+    assert [(r.industry, r.unemployment_rate) for r in panel] == [
+        ("Manufacturing Employment", 3.1), ("Total Nonfarm Employment", 3.1), ("Unknown", 3.1)]
