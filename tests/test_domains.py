@@ -520,3 +520,38 @@ def test_labour_panel(spark):
     panel = labour.macro_panel(cpi, emp, unemp).collect()
     assert [(r.industry, r.unemployment_rate) for r in panel] == [
         ("Manufacturing Employment", 3.1), ("Total Nonfarm Employment", 3.1), ("Unknown", 3.1)]
+
+
+def test_soccer(spark):
+    from sluice.plans import soccer
+
+    def team(i, wins, gf, ga, late, lineups):
+        return {"response": {"league": {"name": "Premier League", "season": 2023}, "team": {"id": i, "name": f"T{i}"},
+                             "fixtures": {"played": {"total": 38}, "wins": {"total": wins}},
+                             "goals": {"for": {"total": {"total": gf}, "minute": {"76-90": {"total": late}, "": {"total": 1}}},
+                                       "against": {"total": {"total": ga}}},
+                             "clean_sheet": {"total": 10}, "lineups": lineups}}
+
+    # Made-up season statistics for the test.
+    docs = [team(1, 28, 90, 30, 18, [{"formation": "4-3-3", "played": 30}, {"formation": "4-4-2", "played": 8}]),
+            team(2, 20, 70, 40, 7, [{"formation": "4-4-2", "played": 9}]),
+            team(3, 12, 50, 55, 10, [{"formation": "3-5-2", "played": 20}]),
+            team(4, 5, 30, 80, 3, [])]
+    raw = spark.createDataFrame([(json.dumps(d),) for d in docs], "j string").select(
+        F.from_json("j", soccer.TEAM_STATS_PAYLOAD).alias("payload"))
+    stats = soccer.team_stats(raw)
+    segs = {s.segment for s in stats.first().goals["for"].minute_stats}
+    assert segs == {"76-90", "unknown_time"}
+    assert [r.team_name for r in soccer.top_teams(stats, 2023, "Premier League", 2).collect()] == ["T1", "T2"]
+    q = {r.win_quartile: r.avg_perc_goals_in_last_15_min for r in soccer.late_goals_by_quartile(stats, 2023, "Premier League").collect()}
+    assert q == {1: 20.0, 4: 10.0}
+    forms = {r.team_name: r.most_played_formation for r in soccer.main_formation(stats, 2023, "Premier League").collect()}
+    assert forms == {"T1": "4-3-3", "T3": "3-5-2"}
+    res = spark.createDataFrame(json.loads(json.dumps([
+        (1, "FINISHED", "Premier League", dt.date(2023, 8, 11), "T1", "T1", 2, 0),
+        (2, "FINISHED", "Premier League", dt.date(2023, 8, 11), "T1", "T2", 3, 1)], default=str)),
+        "match_id bigint, status string, competition string, season_start string, home_team string, "
+        "away_team string, home_goals bigint, away_goals bigint").withColumn("season_start", F.to_date("season_start"))
+    out = soccer.attack_vs_defence(stats, res, 2023, "Premier League", "2023-08-01", "2024-07-31").collect()[0]
+    # p75 of goals for (30, 50, 70, 90) is 75 -> T1 attacks; p25 of goals against is 37.5 -> T1 defends.
+    assert (out.num_matches_considered, out.avg_total_goals_in_match) == (1, 2.0)
