@@ -90,3 +90,17 @@ def test_whole_minutes_truncate_toward_zero(spark):
     out = transit.analysis_view(df.selectExpr(
         "recorded_at", "arrival_time", "'x' as transit_system")).collect()
     assert sorted(r.predicted_wait_minutes for r in out) == [-1, 1]
+
+
+def test_written_table_round_trips_and_reruns_replace(spark, odd, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "integrated")
+    integrated = transit.integrate_transit_feeds(spark, odd)
+    transit.write_integrated_transit(integrated, path)
+    transit.write_integrated_transit(integrated, path)
+    back = spark.read.parquet(path).select(*transit.INTEGRATED_COLUMNS)
+    from compare import spark_rows
+    assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(integrated), key=repr)
+    days = {r.recorded_date for r in spark.read.parquet(path).select("recorded_date").distinct().collect()}
+    assert len(days) > 1
