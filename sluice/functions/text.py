@@ -35,7 +35,7 @@ def clean_text(text: Column | str) -> Column:
     The result is lower-cased and stripped; NULL text gives ''.
     """
     t = F.coalesce(_col(text), F.lit(""))
-    no_links = F.regexp_replace(t, r"http\S+", "")
+    no_links = F.regexp_replace(t, r"(?U)http[^\s\p{Z}\x{85}\x{1C}-\x{1F}]+", "")
     kept = F.regexp_replace(no_links, r"(?U)[^A-Za-z0-9\s\p{Z}\x{85}\x{1C}-\x{1F}]", "")
     return strip_unicode(F.lower(kept))
 
@@ -91,7 +91,7 @@ def preview(text: Column | str, n: int = 3, none_text: str = "No preview availab
     stops = [w.lower() for w in stop]
 
     def keep(x: Column) -> Column:
-        cond = (x != "") & ~x.rlike(r"^\[.*\]$")
+        cond = (x != "") & ~x.rlike(r"(?s)^\[.*\]$")
         for w in stops:
             cond = cond & ~F.contains(F.lower(x), F.lit(w))
         return cond

@@ -263,3 +263,42 @@ r AS (
 SELECT source, record_key, 'Missing required fields: ' || array_to_string(miss, ', ') AS error
 FROM r WHERE len(miss) > 0
 """
+
+# White space as Python's str methods see it: ASCII white space, Unicode
+# separators, NEL and the information separators.
+_WS = r"[\s\x{0B}\p{Z}\x{85}\x{1C}-\x{1F}]"
+
+CLEAN_COMMENT_TEXT_SQL = f"""
+WITH c AS (SELECT * FROM video_comments
+           QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC) = 1),
+t AS (SELECT comment_id,
+             lower(regexp_replace(regexp_replace(coalesce(text, ''), 'http[^\\s\\x{{0B}}\\p{{Z}}\\x{{85}}\\x{{1C}}-\\x{{1F}}]+', '', 'g'),
+                                  '[^A-Za-z0-9\\s\\x{{0B}}\\p{{Z}}\\x{{85}}\\x{{1C}}-\\x{{1F}}]', '', 'g')) AS t
+      FROM c)
+SELECT comment_id, regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g') AS clean_text FROM t
+"""
+
+DESCRIPTION_PREVIEW_SQL = f"""
+WITH v AS (SELECT * FROM videos
+           QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC) = 1),
+l AS (SELECT video_id,
+             list_filter(list_transform(string_split_regex(coalesce(description, ''), '\\r\\n|\\r|\\n'),
+                                        lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')),
+                         lambda x: x <> '' AND NOT regexp_full_match(x, '(?s)\\[.*\\]')) AS kept
+      FROM v)
+SELECT video_id, CASE WHEN len(kept) > 0 THEN array_to_string(kept[1:3], chr(10))
+                      ELSE 'No preview available' END AS preview
+FROM l
+"""
+
+COMMENT_POLARITY_SQL = """
+WITH c AS (SELECT * FROM video_comments
+           QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC) = 1),
+lex(word, polarity) AS (VALUES ('amazing', 0.6), ('awesome', 1.0), ('best', 1.0), ('brilliant', 0.9),
+    ('excellent', 1.0), ('fantastic', 0.4), ('good', 0.7), ('great', 0.8), ('love', 0.5), ('well', 0.2),
+    ('new', 0.1), ('awful', -1.0), ('bad', -0.7), ('disappointing', -0.6), ('hate', -0.8), ('poor', -0.4),
+    ('terrible', -1.0), ('worst', -1.0)),
+t AS (SELECT comment_id, unnest(regexp_extract_all(lower(coalesce(text, '')), '\\p{L}+')) AS word FROM c),
+s AS (SELECT t.comment_id, AVG(lex.polarity) AS p FROM t JOIN lex ON lex.word = t.word GROUP BY 1)
+SELECT c.comment_id, CAST(coalesce(s.p, 0.0) AS DOUBLE) AS polarity FROM c LEFT JOIN s ON s.comment_id = c.comment_id
+"""
