@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def row_key(df: DataFrame) -> Column:
+    """A 96-bit content key of each row (two independent hashes of all columns).
+
+    Unlike a generated id, it is the same when a lost partition is recomputed
+    in another order; identical rows share it, which the joins below allow for.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (an action over ``df`` only)."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -83,7 +93,9 @@ def proximity_join(points: DataFrame, observations: DataFrame, tol: float = 0.1,
     py, px = cells(F.col(lat), F.col(lon))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    pts = points.withColumn("__pid", F.monotonically_increasing_id())
+    # Identical points share a key: each copy still produces its own matches,
+    # and each unmatched copy passes the anti join.
+    pts = points.withColumn("__pid", row_key(points))
     cand = (pts.withColumn("__o", F.explode(offsets))
             .withColumn("__cy", py + F.col("__o.dy"))
             .withColumn("__cx", px + F.col("__o.dx"))
@@ -113,34 +125,35 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 def nearest_place(points: DataFrame, places: DataFrame, radius_km: float,
                   lat: str = "latitude", lon: str = "longitude",
                   place_lat: str = "place_latitude", place_lon: str = "place_longitude",
-                  place_cols: Sequence[str] = ("address",), point_key: str = "point_id",
-                  max_abs_latitude: float = 85.0) -> DataFrame:
-    """For each point, the nearest place within ``radius_km`` (NULL if none).
+                  place_cols: Sequence[str] = ("address",), max_abs_latitude: float = 85.0) -> DataFrame:
+    """Each point with its nearest place within ``radius_km`` (NULL columns if none)
+    and the distance; ties go to the smaller place columns.
 
     Places are bucketed on a grid whose cells are at least ``radius_km`` wide
     at every latitude up to ``max_abs_latitude``, so every place within the
     radius sits in the point's cell or one of its eight neighbours; candidates
-    come from that equi-join and the nearest is kept with a grouped ``min``
-    over (distance, place columns).  Pass the data's largest absolute latitude
-    to keep cells (and candidate lists) small; radii are meant to be small
-    against the Earth (up to some hundred kilometres).
+    come from that equi-join and the nearest is a grouped ``min`` over
+    (distance, place columns) per point, joined back to the points.  Pass the
+    data's largest absolute latitude to keep cells (and candidate lists)
+    small; radii are meant to be small against the Earth (up to some hundred
+    kilometres).
     """
     # One degree of latitude is about 111.2 km; a degree of longitude shrinks
     # with the cosine of the latitude.  A 2% margin covers the difference
     # between great-circle and along-the-grid distances.
     lat_size = radius_km / 111.19 * 1.02
     lon_size = radius_km / (111.19 * math.cos(math.radians(max_abs_latitude))) * 1.02
-    near = proximity_join(points, places, tol=lat_size, lat=lat, lon=lon,
-                          obs_lat=place_lat, obs_lon=place_lon, lon_tol=lon_size)
+    keyed = points.withColumn("__key", row_key(points))
+    located = keyed.select("__key", lat, lon).distinct()
+    near = proximity_join(located, places.select(place_lat, place_lon, *place_cols), tol=lat_size,
+                          lat=lat, lon=lon, obs_lat=place_lat, obs_lon=place_lon, lon_tol=lon_size)
     dist = haversine_km(F.col(lat), F.col(lon), F.col(place_lat), F.col(place_lon))
-    within = near.withColumn("distance_km", F.when(dist <= radius_km, dist))
-    best = F.min(F.when(F.col("distance_km").isNotNull(),
-                        F.struct("distance_km", *place_cols)))
-    point_cols = [c for c in points.columns if c != point_key]
-    out = (within.groupBy(point_key).agg(best.alias("__best"),
-                                         *[F.first(c).alias(c) for c in point_cols]))
-    return out.select(point_key, *point_cols, "__best.distance_km",
-                      *[F.col("__best").getField(c).alias(c) for c in place_cols])
+    best = (near.withColumn("distance_km", F.when(dist <= radius_km, dist))
+            .groupBy("__key").agg(F.min(F.when(F.col("distance_km").isNotNull(),
+                                               F.struct("distance_km", *place_cols))).alias("__best")))
+    return (keyed.join(best, "__key", "left")
+            .select(*points.columns, F.col("__best.distance_km").alias("distance_km"),
+                    *[F.col("__best").getField(c).alias(c) for c in place_cols]))
 
 
 def nearest_time_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: str,
@@ -153,7 +166,8 @@ def nearest_time_join(left: DataFrame, right: DataFrame, by: Sequence[str], left
     The candidate pairs are limited to one key and two days, and the choice is
     a grouped ``min`` over (gap, time, columns), which combines map-side.
     """
-    lrow = left.withColumn("__lid", F.monotonically_increasing_id())
+    # Identical left rows share a key and get the same nearest match.
+    lrow = left.withColumn("__lid", row_key(left))
     days = lrow.withColumn("__day", F.explode(F.array(F.to_date(left_ts),
                                                       F.date_add(F.to_date(left_ts), 1))))
     r = right.select(*by, F.col(right_ts).alias("__rt"), *right_cols).withColumn("__day", F.to_date("__rt"))

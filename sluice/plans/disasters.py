@@ -43,7 +43,7 @@ def disaster_events(events: DataFrame, hourly: DataFrame, places: DataFrame, cel
     with_weather = nearest_time_join(ev, wx, ["cell_y", "cell_x"], "timestamp", "weather_time",
                                      list(WEATHER_COLUMNS))
     located = nearest_place(with_weather.withColumnRenamed("lat", "latitude").withColumnRenamed("lon", "longitude"),
-                            places, radius_km=radius_km, point_key="event_id", max_abs_latitude=max_abs_latitude)
+                            places, radius_km=radius_km, max_abs_latitude=max_abs_latitude)
     return located.select("event_id", "type", "title", "timestamp", F.col("latitude").alias("lat"),
                           F.col("longitude").alias("lon"), "address", *WEATHER_COLUMNS)
 

@@ -36,6 +36,8 @@ def test_proximity_join_equals_brute_force(spark):
     pts = [(i, rng.uniform(41.0, 41.6), rng.uniform(-88.0, -87.4)) for i in range(200)]
     obs = [(j, rng.uniform(41.0, 41.6), rng.uniform(-88.0, -87.4)) for j in range(60)]
     pts.append((500, 41.3, -87.7))
+    pts.append((500, 41.3, -87.7))  # an identical copy keeps its own rows
+    pts.append(pts[0])
     obs.append((900, 41.3 + 0.1, -87.7))  # exactly 0.1 away: not a match
     p = spark.createDataFrame(pts, "pid int, latitude double, longitude double")
     o = spark.createDataFrame(obs, "oid int, obs_latitude double, obs_longitude double")
@@ -51,9 +53,12 @@ def test_nearest_place_equals_brute_force(spark):
     rng = random.Random(5)
     pts = [(i, rng.uniform(41.0, 41.2), rng.uniform(-87.8, -87.6)) for i in range(150)]
     places = [(f"addr{j:02d}", rng.uniform(41.0, 41.2), rng.uniform(-87.8, -87.6)) for j in range(40)]
+    pts.append(pts[0])  # an identical copy keeps its own output row
     p = spark.createDataFrame(pts, "point_id int, latitude double, longitude double")
     pl = spark.createDataFrame(places, "address string, place_latitude double, place_longitude double")
-    got = {r.point_id: r.address for r in joins.nearest_place(p, pl, radius_km=1.5).collect()}
+    out = joins.nearest_place(p, pl, radius_km=1.5).collect()
+    assert len(out) == len(pts)
+    got = {r.point_id: r.address for r in out}
 
     def hav(a, b, c, d):
         p1, p2 = math.radians(a), math.radians(c)
