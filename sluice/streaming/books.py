@@ -2,14 +2,16 @@
 edition tables.
 
 Each micro-batch of deliveries is decoded, exploded into keyed candidates
-and merged into the next version of each table; the version written by batch
-N is derived only from the version before N, so a replayed batch produces
-the same table and a redelivered message (same content) changes nothing.
+and merged into the tables, which are partitioned by ingest date (part of
+every table's key): only the dates a batch touches are read, merged and
+replaced.  The merge keeps the latest-published candidate per key, so a
+replayed batch or a redelivered message leaves the tables as they were.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.books import (
@@ -17,7 +19,7 @@ from sluice.plans.books import (
     volume_candidates,
 )
 from sluice.session import use_utc
-from sluice.sources.sinks import read_versioned, upsert_batch
+from sluice.sources.sinks import upsert_partitions
 from sluice.sources.tables import feed_schema
 
 TABLES = {
@@ -30,10 +32,12 @@ ORDER = ("publish_time", "message_id")
 
 def merge_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Merge one batch of deliveries into all three tables under ``root``."""
+    del batch_id  # the merge is idempotent, so a replayed batch needs no id
     batch.persist()
     try:
         for name, (candidates, keys) in TABLES.items():
-            upsert_batch(spark, candidates(batch), f"{root.rstrip('/')}/{name}", keys, ORDER, batch_id)
+            upsert_partitions(spark, candidates(batch), f"{root.rstrip('/')}/{name}", keys, ORDER,
+                              "ingest_date", f"{root.rstrip('/')}/_staging")
     finally:
         batch.unpersist()
 
@@ -55,5 +59,7 @@ def start_catalogue_merge(spark: SparkSession, source: str, root: str, checkpoin
 
 def read_catalogue(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A merged catalogue table without its bookkeeping columns."""
-    table = read_versioned(spark, f"{root.rstrip('/')}/{name}")
-    return table.drop(*ORDER)
+    table = spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    keys = TABLES[name][1]
+    values = [c for c in table.columns if c not in keys and c not in ORDER]
+    return table.withColumn("ingest_date", F.col("ingest_date").cast("date")).select(*keys, *values)
