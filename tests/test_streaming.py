@@ -105,3 +105,31 @@ def test_catalogue_stream_equals_batch_and_redelivery_is_harmless(spark, odd, sc
     _same(book_stream.read_catalogue(spark, root, "bestsellers"), books.bestsellers_table(raw))
     _same(book_stream.read_catalogue(spark, root, "volumes"), books.volumes_table(raw))
     _same(book_stream.read_catalogue(spark, root, "editions"), books.editions_table(raw))
+
+
+def test_generic_incremental_ingest_processes_each_file_once(spark, odd, scratch_dir):
+    from sluice.streaming.incremental import batch_partition_sink, ingest_incremental
+
+    raw = read_table(spark, odd, "video_stats")
+    landing = os.path.join(scratch_dir, "landing")
+    _land(raw, landing, 2)
+    table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
+    schema = raw.schema
+
+    def keep_counted(df):
+        return df.where(F.col("view_count").isNotNull())
+
+    ingest_incremental(spark, landing, schema, keep_counted, batch_partition_sink(table), ck).awaitTermination()
+    _land(raw, landing, 1)
+    ingest_incremental(spark, landing, schema, keep_counted, batch_partition_sink(table), ck).awaitTermination()
+    ingest_incremental(spark, landing, schema, keep_counted, batch_partition_sink(table), ck).awaitTermination()
+    assert spark.read.parquet(table).count() == 2 * keep_counted(raw).count()
+
+
+def test_json_writer_skips_empty_input(spark, scratch_dir):
+    from sluice.sources.sinks import write_json
+
+    empty = spark.createDataFrame([], "a int")
+    assert write_json(empty, os.path.join(scratch_dir, "none")) is False
+    assert not os.path.exists(os.path.join(scratch_dir, "none"))
+    assert write_json(spark.createDataFrame([(1,)], "a int"), os.path.join(scratch_dir, "one")) is True
