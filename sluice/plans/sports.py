@@ -718,3 +718,33 @@ def comment_polarity(spark: SparkSession, base_dir: str,
     comments = read_table(spark, base_dir, "video_comments").dropDuplicates(["comment_id"])
     return comments.select("comment_id",
                            polarity(F.col("text"), lexicon or DEFAULT_POLARITY).alias("polarity"))
+
+
+# Landed shapes of the regional and related-query search responses.
+REGIONAL_PAYLOAD = "region string, scores map<string, bigint>"
+RELATED_PAYLOAD = ("map<string, struct<top:array<struct<query:string, value:string>>, "
+                   "rising:array<struct<query:string, value:string>>>>")
+
+
+def regional_interest(raw: DataFrame, day: dt.date) -> DataFrame:
+    """Regional search interest in long form: one row per region and keyword
+    with a score; rows without a region or a score are skipped."""
+    rows = raw.select(F.col("payload.region").alias("region"), F.explode("payload.scores").alias("keyword", "s"))
+    return (rows.where((F.col("region").isNotNull()) & (F.col("region") != "") & F.col("s").isNotNull())
+            .select("keyword", "region", F.lit(day).alias("date"), F.col("s").alias("interest_score")))
+
+
+def related_queries(raw: DataFrame, day: dt.date) -> DataFrame:
+    """Top and rising related queries per keyword.  Rising values such as
+    ``250%`` lose the percent sign; a value that is still not a number reads 0."""
+    per_kw = raw.select(F.explode("payload").alias("main_keyword", "q"))
+    top = per_kw.select("main_keyword", F.lit("top").alias("query_type"), F.explode("q.top").alias("r"))
+    rising = per_kw.select("main_keyword", F.lit("rising").alias("query_type"), F.explode("q.rising").alias("r"))
+    value = F.col("r.value")
+    number = F.when(F.col("query_type") == "rising",
+                    F.coalesce(F.regexp_replace(value, "%$", "").try_cast("bigint"), F.lit(0)))\
+        .otherwise(value.try_cast("bigint"))
+    both = top.unionByName(rising)
+    return (both.where(F.col("r.query").isNotNull() & (F.col("r.query") != "") & value.isNotNull())
+            .select("main_keyword", F.col("r.query").alias("related_query"), F.lit(day).alias("date"),
+                    "query_type", number.alias("interest_value")))
