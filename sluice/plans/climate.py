@@ -93,3 +93,24 @@ def clean_growth_cities(view: DataFrame, top: int = 10) -> DataFrame:
     return (view.where((F.col("aqi") <= 50) & (F.col("gdp_growth_rate") > 0))
             .select("city", "country", "gdp_growth_rate", "aqi", "temperature_category")
             .orderBy(F.col("gdp_growth_rate").desc(), "city").limit(top))
+
+
+AIR_PAYLOAD = ("data struct<aqi:bigint, time:struct<s:string>, iaqi:struct<pm25:struct<v:double>, "
+               "pm10:struct<v:double>, no2:struct<v:double>, so2:struct<v:double>, co:struct<v:double>, "
+               "o3:struct<v:double>>>")
+GDP_PAYLOAD = "array<struct<date:string, value:double>>"
+
+
+def air_readings(raw: DataFrame) -> DataFrame:
+    """City air readings (columns ``city`` and ``payload``): AQI and each
+    pollutant's value; a missing pollutant is NULL."""
+    d = F.col("payload.data")
+    return raw.select("city", F.try_to_timestamp(d["time"]["s"]).alias("timestamp"), d["aqi"].alias("aqi"),
+                      *[d["iaqi"][p]["v"].alias(p) for p in ("pm25", "pm10", "no2", "so2", "co", "o3")])
+
+
+def gdp_series(raw: DataFrame, indicator: str = "NY.GDP.MKTP.CD") -> DataFrame:
+    """Yearly values of one indicator per country (columns ``country`` and ``payload``)."""
+    return (raw.select("country", F.explode("payload").alias("e"))
+            .select("country", F.col("e.date").try_cast("bigint").alias("year"), F.col("e.value").alias("value"),
+                    F.lit(indicator).alias("indicator")))

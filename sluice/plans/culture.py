@@ -89,3 +89,34 @@ def books_in_busy_years(books: DataFrame, art: DataFrame, music: DataFrame, top:
                         "artwork_count", "music_count",
                         (F.col("artwork_count") + F.col("music_count")).alias("total_cross_medium_releases"))
             .orderBy(F.col("total_cross_medium_releases").desc(), "book_title").limit(top))
+
+
+BOOKS_PAYLOAD = ("docs array<struct<key:string, title:string, author_name:array<string>, first_publish_year:bigint, "
+                 "language:array<string>>>")
+ART_PAYLOAD = ("objectID bigint, title string, artistDisplayName string, medium string, objectDate string, "
+               "objectURL string, primaryImage string")
+TRACKS_PAYLOAD = ("tracks struct<items:array<struct<id:string, name:string, artists:array<struct<name:string>>, "
+                  "album:struct<name:string, release_date:string>, preview_url:string>>>")
+
+
+def cultural_works(books_raw: DataFrame, art_raw: DataFrame, tracks_raw: DataFrame,
+                   since: int = 1950) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Books, artworks and tracks from their search payloads, each with its first
+    author or artist; works dated before ``since`` (or undated) are left out."""
+    b = books_raw.select(F.explode("payload.docs").alias("d")).select("d.*")
+    books = b.select(F.col("key").alias("book_id"), "title", F.get("author_name", 0).alias("author_name"),
+                     "first_publish_year", F.get("language", 0).alias("language")) \
+        .where(F.col("first_publish_year") >= since)
+    a = art_raw.select("payload.*")
+    art = a.select(F.col("objectID").alias("object_id"), "title", F.col("artistDisplayName").alias("artist_name"),
+                   "medium", F.col("objectDate").alias("object_date"), F.col("objectURL").alias("object_url"),
+                   F.col("primaryImage").alias("image_url")) \
+        .where(F.col("object_date").try_cast("bigint") >= since)
+    t = tracks_raw.select(F.explode("payload.tracks.items").alias("t")).select("t.*")
+    release = F.coalesce(F.try_to_date(F.col("album.release_date"), "yyyy-MM-dd"),
+                         F.try_to_date(F.col("album.release_date"), "yyyy"))
+    tracks = t.select(F.col("id").alias("track_id"), F.col("name").alias("title"),
+                      F.get("artists", 0)["name"].alias("artist"), F.col("album.name").alias("album"),
+                      release.alias("release_date"), "preview_url") \
+        .where(F.year("release_date") >= since)
+    return books, art, tracks

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.reshape import row_total
 from sluice.plans.transit import at_or_below_percentile
 
 
@@ -71,3 +72,20 @@ def busiest_traffic_days(traffic: DataFrame, weather: DataFrame, top: int = 10)
             .select("date", F.col("vol").alias("traffic_volume"), "mean_temp", "max_temp", "min_temp",
                     "precipitation_sum", "weather_code")
             .orderBy(F.col("traffic_volume").desc(), "date").limit(top))
+
+
+def daily_traffic(raw: DataFrame, hour_columns: list[str], day_col: str = "date",
+                  area_col: str | None = None, area: str | None = None,
+                  since: str | None = None) -> DataFrame:
+    """Daily traffic volume: hourly count columns (text) added per row, rows of
+    one area from ``since`` on, summed per day (one global aggregate, so a day
+    split across shards appears once)."""
+    from sluice.operators.reshape import row_total
+
+    rows = raw
+    if area_col and area is not None:
+        rows = rows.where(F.col(area_col) == area)
+    day = F.to_date(F.col(day_col))
+    if since:
+        rows = rows.where(day >= F.lit(since))
+    return rows.groupBy(day.alias("date")).agg(F.sum(row_total(hour_columns)).alias("vol"))

@@ -555,3 +555,41 @@ def test_soccer(spark):
     out = soccer.attack_vs_defence(stats, res, 2023, "Premier League", "2023-08-01", "2024-07-31").collect()[0]
     # p75 of goals for (30, 50, 70, 90) is 75 -> T1 attacks; p25 of goals against is 37.5 -> T1 defends.
     assert (out.num_matches_considered, out.avg_total_goals_in_match) == (1, 2.0)
+
+
+def test_more_normalisers(spark):
+    from sluice.plans import climate, culture, drugs, ridership
+
+    def payload(obj, schema, **extra):
+        cols = ", ".join(f"'{v}' as {k}" for k, v in extra.items())
+        df = spark.createDataFrame([(json.dumps(obj),)], "j string")
+        if cols:
+            df = df.selectExpr("j", cols)
+        return df.withColumn("payload", F.from_json("j", schema)).drop("j")
+
+    # Made-up payloads for the test.
+    ndc = drugs.drug_directory(payload({"results": [{"product_ndc": "0002-1", "route": ["ORAL", "TOPICAL"],
+                                                     "marketing_start_date": "20240102"}]}, drugs.NDC_PAYLOAD))
+    row = ndc.collect()[0]
+    assert row.route == "ORAL,TOPICAL" and row.marketing_start_date == dt.date(2024, 1, 2)
+    air = climate.air_readings(payload({"data": {"aqi": 42, "time": {"s": "2025-05-01 10:00:00"},
+                                                 "iaqi": {"pm25": {"v": 12.5}}}}, climate.AIR_PAYLOAD, city="Paris"))
+    a = air.collect()[0]
+    assert (a.city, a.aqi, a.pm25, a.o3) == ("Paris", 42, 12.5, None)
+    gdp = climate.gdp_series(payload([{"date": "2023", "value": 1.5}, {"date": "2022", "value": None}],
+                                     climate.GDP_PAYLOAD, country="FR"))
+    assert sorted((r.year, r.value) for r in gdp.collect()) == [(2022, None), (2023, 1.5)]
+    books, art, tracks = culture.cultural_works(
+        payload({"docs": [{"key": "/w/1", "title": "Old", "author_name": ["A", "B"], "first_publish_year": 1900},
+                          {"key": "/w/2", "title": "New", "author_name": ["C"], "first_publish_year": 1999}]},
+                culture.BOOKS_PAYLOAD),
+        payload({"objectID": 5, "artistDisplayName": "D", "objectDate": "1962", "medium": "Oil"}, culture.ART_PAYLOAD),
+        payload({"tracks": {"items": [{"id": "t", "name": "Song", "artists": [{"name": "E"}],
+                                       "album": {"name": "Al", "release_date": "2001"}}]}}, culture.TRACKS_PAYLOAD))
+    assert [(r.title, r.author_name) for r in books.collect()] == [("New", "C")]
+    assert art.count() == 1 and tracks.collect()[0].release_date == dt.date(2001, 1, 1)
+    traffic = spark.createDataFrame([("2020-01-02", "Queens", "1", "2", None), ("2020-01-02", "Queens", "3", "x", "4"),
+                                     ("2019-12-31", "Queens", "9", "9", "9"), ("2020-01-02", "Bronx", "5", "5", "5")],
+                                    "date string, boro string, h0 string, h1 string, h2 string")
+    vol = ridership.daily_traffic(traffic, ["h0", "h1", "h2"], area_col="boro", area="Queens", since="2020-01-01")
+    assert [(r.date, r.vol) for r in vol.collect()] == [(dt.date(2020, 1, 2), 10.0)]
