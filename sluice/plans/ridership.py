@@ -80,8 +80,6 @@ def daily_traffic(raw: DataFrame, hour_columns: list[str], day_col: str = "date"
     """Daily traffic volume: hourly count columns (text) added per row, rows of
     one area from ``since`` on, summed per day (one global aggregate, so a day
     split across shards appears once)."""
-    from sluice.operators.reshape import row_total
-
     rows = raw
     if area_col and area is not None:
         rows = rows.where(F.col(area_col) == area)

@@ -140,3 +140,43 @@ def attack_vs_defence(stats: DataFrame, results: DataFrame, season: int, league:
                  F.avg("home_goals").alias("avg_home_goals_strong_attack_vs_strong_defense"),
                  F.avg("away_goals").alias("avg_away_goals_strong_attack_vs_strong_defense"),
                  F.avg(F.col("home_goals") + F.col("away_goals")).alias("avg_total_goals_in_match"))
+
+
+_PLAYER = ("struct<playerID:string, name:string, teamID:string, alias:string, firstName:string, "
+           "lastName:string, nickname:string>")
+_BOOKMAKER = ("struct<odds:string, overUnder:string, spread:string, available:boolean, isMainLine:boolean, "
+              "lastUpdatedAt:string>")
+_MARKET = (f"struct<oddID:string, opposingOddID:string, marketName:string, statID:string, statEntityID:string, "
+           f"periodID:string, betTypeID:string, sideID:string, playerID:string, byBookmaker:map<string, {_BOOKMAKER}>>")
+ODDS_PAYLOAD = (f"data array<struct<eventID:string, sportID:string, leagueID:string, type:string, "
+                f"players:map<string, {_PLAYER}>, results:struct<game:map<string, map<string, double>>>, "
+                f"odds:map<string, {_MARKET}>>>")
+
+
+def match_odds(raw: DataFrame) -> DataFrame:
+    """Events with their players, per-player game statistics and betting markets.
+
+    Objects keyed by player or market id become arrays of records carrying the
+    key; team aggregates (``home``, ``away``) stay apart from player statistics,
+    and each market lists its bookmakers.  All of it is reshaped inside the row.
+    """
+    e = raw.select(F.explode("payload.data").alias("e")).select("e.*")
+    game = F.col("results.game")
+    players = F.transform(F.map_entries("players"), lambda p: F.struct(
+        p["key"].alias("player_key"), *[p["value"][f].alias(f) for f in
+                                        ("playerID", "name", "teamID", "alias", "firstName", "lastName", "nickname")]))
+    player_stats = F.transform(F.map_entries(F.map_filter(game, lambda k, v: ~k.isin("home", "away"))),
+                               lambda s: F.struct(s["key"].alias("player_key"), s["value"].alias("stats")))
+    markets = F.transform(F.map_entries("odds"), lambda m: F.struct(
+        m["key"].alias("market_key"),
+        *[m["value"][f].alias(f) for f in ("oddID", "opposingOddID", "marketName", "statID", "statEntityID",
+                                           "periodID", "betTypeID", "sideID", "playerID")],
+        F.transform(F.map_entries(m["value"]["byBookmaker"]), lambda b: F.struct(
+            b["key"].alias("bookmaker_name"), b["value"]["odds"].alias("odds"),
+            b["value"]["overUnder"].alias("over_under_line"), b["value"]["spread"].alias("spread"),
+            b["value"]["available"].alias("available"), b["value"]["isMainLine"].alias("is_main_line"),
+            b["value"]["lastUpdatedAt"].alias("last_updated_at"))).alias("bookmakers")))
+    return e.select("eventID", "sportID", "leagueID", "type", players.alias("event_players"),
+                    F.struct(F.try_element_at(game, F.lit("home")).alias("home"),
+                             F.try_element_at(game, F.lit("away")).alias("away")).alias("team_results"),
+                    player_stats.alias("player_game_stats"), markets.alias("markets"))

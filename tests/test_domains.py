@@ -593,3 +593,19 @@ def test_more_normalisers(spark):
                                     "date string, boro string, h0 string, h1 string, h2 string")
     vol = ridership.daily_traffic(traffic, ["h0", "h1", "h2"], area_col="boro", area="Queens", since="2020-01-01")
     assert [(r.date, r.vol) for r in vol.collect()] == [(dt.date(2020, 1, 2), 10.0)]
+
+
+def test_match_odds_reshape(spark):
+    from sluice.plans import soccer
+
+    # Made-up odds payload for the test.
+    doc = {"data": [{"eventID": "e1", "players": {"P1": {"playerID": "P1", "name": "Ann"}},
+                     "results": {"game": {"home": {"points": 2}, "away": {"points": 1}, "P1": {"goals": 1, "duels": 5}}},
+                     "odds": {"m1": {"oddID": "o1", "marketName": "Winner",
+                                     "byBookmaker": {"bk": {"odds": "+120", "available": True}}}}}]}
+    raw = spark.createDataFrame([(json.dumps(doc),)], "j string").select(
+        F.from_json("j", soccer.ODDS_PAYLOAD).alias("payload"))
+    r = soccer.match_odds(raw).collect()[0]
+    assert r.event_players[0].player_key == "P1" and r.team_results.home["points"] == 2.0
+    assert [(s.player_key, s.stats["duels"]) for s in r.player_game_stats] == [("P1", 5.0)]
+    assert r.markets[0].bookmakers[0].bookmaker_name == "bk" and r.markets[0].bookmakers[0].odds == "+120"
