@@ -180,3 +180,25 @@ def match_odds(raw: DataFrame) -> DataFrame:
                     F.struct(F.try_element_at(game, F.lit("home")).alias("home"),
                              F.try_element_at(game, F.lit("away")).alias("away")).alias("team_results"),
                     player_stats.alias("player_game_stats"), markets.alias("markets"))
+
+
+def duel_win_rate(odds: DataFrame, league_id: str, won: str = "duels_won",
+                  attempted: str = "duels_attempted") -> DataFrame:
+    """Per team over a league's events: duels won over duels attempted, in percent.
+
+    Each event's roster is matched to its player statistics on the player key
+    within the event (an equi-join on (event, player)), then summed per team."""
+    ev = odds.where(F.col("leagueID") == league_id)
+    roster = ev.select("eventID", F.inline("event_players")).select("eventID", "player_key",
+                                                                    F.col("teamID").alias("team"))
+    stats = (ev.select("eventID", F.inline("player_game_stats"))
+             .select("eventID", "player_key", F.try_element_at("stats", F.lit(won)).alias("w"),
+                     F.try_element_at("stats", F.lit(attempted)).alias("a"))
+             .where(F.col("w").isNotNull() & F.col("a").isNotNull()))
+    per_team = (roster.join(stats, ["eventID", "player_key"]).groupBy("team")
+                .agg(F.sum("w").alias("season_total_duels_won"), F.sum("a").alias("season_total_duels_attempted")))
+    return (per_team.where(F.col("season_total_duels_attempted") > 0)
+            .select(F.col("team").alias("team_name"), "season_total_duels_won", "season_total_duels_attempted",
+                    F.round(F.col("season_total_duels_won") / F.col("season_total_duels_attempted") * 100, 2)
+                    .alias("duel_win_percentage"))
+            .orderBy(F.col("duel_win_percentage").desc(), "team_name"))

@@ -609,3 +609,12 @@ def test_match_odds_reshape(spark):
     assert r.event_players[0].player_key == "P1" and r.team_results.home["points"] == 2.0
     assert [(s.player_key, s.stats["duels"]) for s in r.player_game_stats] == [("P1", 5.0)]
     assert r.markets[0].bookmakers[0].bookmaker_name == "bk" and r.markets[0].bookmakers[0].odds == "+120"
+    doc2 = {"data": [{"eventID": "e2", "leagueID": "EPL",
+                      "players": {"P1": {"teamID": "LIONS"}, "P2": {"teamID": "OWLS"}, "P3": {"teamID": "LIONS"}},
+                      "results": {"game": {"P1": {"duels_won": 3, "duels_attempted": 5},
+                                           "P2": {"duels_won": 1, "duels_attempted": 4},
+                                           "P3": {"duels_won": 1}}}}]}
+    raw2 = spark.createDataFrame([(json.dumps(doc2),)], "j string").select(
+        F.from_json("j", soccer.ODDS_PAYLOAD).alias("payload"))
+    rates = [(x.team_name, x.duel_win_percentage) for x in soccer.duel_win_rate(soccer.match_odds(raw2), "EPL").collect()]
+    assert rates == [("LIONS", 60.0), ("OWLS", 25.0)]
