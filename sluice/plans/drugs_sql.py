@@ -121,3 +121,16 @@ SELECT safetyreportid, safetyreportversion, receivedate, receiptdate, transmissi
        patient.patientweight AS patientweight, patient.reaction AS reaction, patient.drug AS drug
 FROM drug_reports
 """
+
+RECALL_EXPOSURE_SQL = f"""
+WITH e AS ({ADVERSE_EVENTS_SQL}), rc AS ({RECALLS_SQL}),
+n AS (SELECT DISTINCT safetyreportid, receivedate, x.product_ndc AS product_ndc
+      FROM (SELECT safetyreportid, receivedate, unnest(drugsinfo) AS x FROM e) WHERE x.product_ndc IS NOT NULL)
+SELECT rc.recall_number, rc.product_ndc, rc.classification, rc.recall_initiation_date,
+       COUNT(DISTINCT CASE WHEN n.receivedate < rc.recall_initiation_date THEN n.safetyreportid END) AS reports_before,
+       COUNT(DISTINCT CASE WHEN n.receivedate >= rc.recall_initiation_date THEN n.safetyreportid END) AS reports_after,
+       COUNT(DISTINCT n.safetyreportid) AS reports_total
+FROM rc LEFT JOIN n ON n.product_ndc = rc.product_ndc
+WHERE rc.product_ndc IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 import os
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import (
@@ -748,3 +748,29 @@ def related_queries(raw: DataFrame, day: dt.date) -> DataFrame:
     return (both.where(F.col("r.query").isNotNull() & (F.col("r.query") != "") & value.isNotNull())
             .select("main_keyword", F.col("r.query").alias("related_query"), F.lit(day).alias("date"),
                     "query_type", number.alias("interest_value")))
+
+
+def team_form_table(spark: SparkSession, base_dir: str, last: int = 5) -> DataFrame:
+    """Per team and fixture with both scores: points (3 win, 1 draw, 0 loss) and
+    goal difference, and their sums over the team's last ``last`` fixtures up to
+    and including this one (by timestamp, then date, then event id).
+
+    The window runs per team, whose fixtures number a few dozen per season.
+    """
+    events = normalise_sport_events(spark, base_dir).where(
+        F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    h, a = F.col("home_score"), F.col("away_score")
+    sides = F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), h.alias("gf"), a.alias("ga")),
+        F.struct(F.col("away_team_id").alias("team_id"), a.alias("gf"), h.alias("ga")))
+    per_team = events.select("event_id", "event_date", "event_timestamp", F.inline(sides))
+    points = F.when(F.col("gf") > F.col("ga"), 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0)
+    w = (Window.partitionBy("team_id").orderBy("event_date", F.col("event_timestamp").asc_nulls_first(), "event_id")
+         .rowsBetween(-(last - 1), Window.currentRow))
+    return (per_team.withColumn("points", points.cast("bigint"))
+            .withColumn("goal_difference", (F.col("gf") - F.col("ga")).cast("bigint"))
+            .withColumn("form_points", F.sum("points").over(w))
+            .withColumn("form_goal_difference", F.sum("goal_difference").over(w))
+            .withColumn("form_games", F.count(F.lit(1)).over(w))
+            .select("team_id", "event_id", "event_date", "points", "goal_difference", "form_points",
+                    "form_goal_difference", "form_games"))

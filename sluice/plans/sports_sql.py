@@ -302,3 +302,17 @@ t AS (SELECT comment_id, unnest(regexp_extract_all(lower(coalesce(text, '')), '\
 s AS (SELECT t.comment_id, AVG(lex.polarity) AS p FROM t JOIN lex ON lex.word = t.word GROUP BY 1)
 SELECT c.comment_id, CAST(coalesce(s.p, 0.0) AS DOUBLE) AS polarity FROM c LEFT JOIN s ON s.comment_id = c.comment_id
 """
+
+TEAM_FORM_TABLE_SQL = f"""
+WITH e AS (SELECT * FROM ({SPORT_EVENTS_SQL}) WHERE home_score IS NOT NULL AND away_score IS NOT NULL),
+s AS (SELECT home_team_id AS team_id, event_id, event_date, event_timestamp, home_score AS gf, away_score AS ga FROM e
+      UNION ALL
+      SELECT away_team_id, event_id, event_date, event_timestamp, away_score, home_score FROM e),
+p AS (SELECT *, CAST(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS BIGINT) AS points,
+             CAST(gf - ga AS BIGINT) AS goal_difference FROM s)
+SELECT team_id, event_id, event_date, points, goal_difference,
+       CAST(SUM(points) OVER w AS BIGINT) AS form_points, CAST(SUM(goal_difference) OVER w AS BIGINT) AS form_goal_difference,
+       COUNT(*) OVER w AS form_games
+FROM p WINDOW w AS (PARTITION BY team_id ORDER BY event_date, event_timestamp NULLS FIRST, event_id
+                    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""

@@ -413,3 +413,22 @@ def nearest_position_for_prediction(spark: SparkSession, base_dir: str) -> DataF
                    .where((F.col("source") == "cta") & F.col("vehicle_id").isNotNull()))
     positions = read_table(spark, base_dir, "train_positions")
     return nearest_position(predictions, positions)
+
+
+def station_headway(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per system, station and route: the gaps in minutes between consecutive
+    predicted arrivals, with their count, mean and sample deviation.
+
+    Consecutive means next in arrival order among the distinct predicted
+    arrival times of the same system, station, route and UTC day, so a busy
+    hub station is spread over its days instead of one window over all time.
+    """
+    view = transit_analysis_view(spark, base_dir).where(F.col("station_id").isNotNull())
+    arrivals = view.select("transit_system", "station_id", "route_id", "arrival_time",
+                           utc_date("arrival_time").alias("arrival_day")).distinct()
+    w = Window.partitionBy("transit_system", "station_id", "route_id", "arrival_day").orderBy("arrival_time")
+    gap = (F.unix_micros("arrival_time") - F.unix_micros(F.lag("arrival_time").over(w))) / 60_000_000.0
+    gaps = arrivals.withColumn("gap_minutes", gap).where(F.col("gap_minutes").isNotNull())
+    return (gaps.groupBy("transit_system", "station_id", "route_id")
+            .agg(F.count(F.lit(1)).alias("gaps"), F.avg("gap_minutes").alias("mean_headway_minutes"),
+                 F.stddev_samp("gap_minutes").alias("headway_stddev_minutes")))

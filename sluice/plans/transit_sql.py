@@ -171,3 +171,16 @@ SELECT transit_system, time_period, COUNT(*) AS n,
 FROM v WHERE arrival_time > recorded_at AND predicted_wait_minutes BETWEEN 0 AND 60
 GROUP BY 1, 2
 """
+
+STATION_HEADWAY_SQL = f"""
+WITH v AS ({TRANSIT_VIEW_SQL}),
+a AS (SELECT DISTINCT transit_system, station_id, route_id, arrival_time,
+             CAST(timezone('UTC', arrival_time) AS DATE) AS d
+      FROM v WHERE station_id IS NOT NULL),
+g AS (SELECT *, (epoch_us(arrival_time) - epoch_us(lag(arrival_time) OVER (
+                 PARTITION BY transit_system, station_id, route_id, d ORDER BY arrival_time))) / 60000000.0 AS gap
+      FROM a)
+SELECT transit_system, station_id, route_id, COUNT(*) AS gaps, AVG(gap) AS mean_headway_minutes,
+       STDDEV_SAMP(gap) AS headway_stddev_minutes
+FROM g WHERE gap IS NOT NULL GROUP BY 1, 2, 3
+"""
