@@ -117,8 +117,8 @@ def videos_table(raw: DataFrame, events: DataFrame, teams: DataFrame) -> DataFra
         contains_any(F.col("tags"), SPORT_TAG_WORDS).alias("sport_tags"))
 
     names = (teams.select(name_key("team_name").alias("name"))
-             .unionByName(events.select(name_key("home_team_name").alias("name")))
-             .unionByName(events.select(name_key("away_team_name").alias("name")))
+             .unionByName(events.select(F.explode(F.array(name_key("home_team_name"),
+                                                           name_key("away_team_name"))).alias("name")))
              .where(F.col("name").isNotNull()).distinct())
     titles = newest.select("video_id", F.lower(F.col("title")).alias("ltitle"))
     mentioned = (contains_join(titles, "ltitle", names, "name")
