@@ -30,9 +30,11 @@ TABLES = {
 ORDER = ("publish_time", "message_id")
 
 
-def merge_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch of deliveries into all three tables under ``root``."""
-    del batch_id  # the merge is idempotent, so a replayed batch needs no id
+def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    """Merge one batch of deliveries into all three tables under ``root``.
+
+    The merge is idempotent, so a replayed batch needs no batch id.
+    """
     batch.persist()
     try:
         for name, (candidates, keys) in TABLES.items():
@@ -51,7 +53,7 @@ def start_catalogue_merge(spark: SparkSession, source: str, root: str, checkpoin
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, bid: merge_deliveries(spark, df, bid, root)))
+              .foreachBatch(lambda df, _bid: merge_deliveries(spark, df, root)))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     return writer.start()
