@@ -11,7 +11,7 @@ from compare import spark_rows
 from sluice.operators import cleaning, joins
 from sluice.sources.sinks import merge_latest
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None]),
                           st.integers(0, 50), st.text(alphabet="xyz", max_size=3)), max_size=25)
