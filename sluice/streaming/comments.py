@@ -3,8 +3,8 @@
 Two chained queries: the first drops re-polled comments (state per comment id
 until the watermark on the fetch time passes it) and appends new comments,
 scored, to a Parquet table through the exactly-once file sink; the second
-reads that table as a stream and keeps per-video running totals, merged into
-a versioned table after every micro-batch.
+reads that table as a stream and keeps per-video running totals, appending
+the changed totals of each micro-batch as that batch's partition.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.operators.windows import latest
 from sluice.plans.sports import comments_table
 from sluice.session import use_utc
-from sluice.sources.sinks import read_versioned, upsert_batch
 from sluice.sources.tables import feed_schema
 
 
@@ -36,12 +36,15 @@ def start_comment_dedupe(spark: SparkSession, source: str, comments_path: str, c
     return writer.start(comments_path)
 
 
-def start_video_totals(spark: SparkSession, comments_path: str, totals_root: str,
+def start_video_totals(spark: SparkSession, comments_path: str, totals_path: str,
                        checkpoint_path: str, processing_time: str | None = None) -> StreamingQuery:
     """Running totals per video over the deduplicated comment table.
 
-    Update mode emits the new totals of the videos a batch touched; each batch
-    replaces those rows in the next version of the totals table.
+    Update mode emits the new totals of only the videos a batch touched; each
+    batch appends them as its own ``batch`` partition (a replay overwrites
+    just that partition), and readers take each video's row from its latest
+    batch.  A batch therefore writes as many rows as it touched videos, not
+    the whole table.
     """
     use_utc(spark)
     schema = spark.read.parquet(comments_path).schema
@@ -50,20 +53,21 @@ def start_video_totals(spark: SparkSession, comments_path: str, totals_root: str
         F.count(F.lit(1)).alias("comments"), F.sum("sentiment_score").alias("sentiment_sum"),
         F.max("published_at").alias("last_comment_at"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        upsert_batch(spark, stamped, totals_root, ["video_id"], ["batch"], batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(totals_path))
 
     writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path).foreachBatch(merge))
+              .option("checkpointLocation", checkpoint_path).foreachBatch(write))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     return writer.start()
 
 
-def read_video_sentiment(spark: SparkSession, totals_root: str) -> DataFrame:
-    """Per video: comments, mean sentiment and latest comment time."""
-    totals = read_versioned(spark, totals_root)
+def read_video_sentiment(spark: SparkSession, totals_path: str) -> DataFrame:
+    """Per video: comments, mean sentiment and latest comment time (from its latest batch)."""
+    totals = latest(spark.read.parquet(totals_path), ["video_id"], "batch")
     return totals.select("video_id", "comments",
                          (F.col("sentiment_sum") / F.col("comments")).alias("mean_sentiment"),
                          "last_comment_at")
