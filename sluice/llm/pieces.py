@@ -18,10 +18,14 @@ import pyarrow.compute as pc
 
 #: A printed character and the blank or line feed behind it.
 BOUNDARY = r"([^\s\x0b\p{Z}\p{C}])([ \n])"
+#: A blank or line feed that doesn't follow a printed character.
+NO_BOUNDARY = r"[\s\x0b\p{Z}\p{C}][ \n]"
 #: The private-use characters; a batch's first unused one marks its boundaries.
 MARKS = range(0xE000, 0xF8FF)
-#: Encoded pieces that a worker remembers at most, about 200 MB.
-REMEMBERED = 1_000_000
+#: Encoded pieces that a worker remembers at most, about 120 MB.
+REMEMBERED = 600_000
+#: Pieces that are encoded in one call, with a special token between them.
+AT_A_TIME = 64
 
 
 @lru_cache(maxsize=4)
@@ -51,7 +55,11 @@ def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
     the number of pieces of each text.  A null text counts as empty."""
     texts = pc.fill_null(texts, "")
     mark = next(chr(c) for c in MARKS if not pc.any(pc.match_substring(texts, chr(c))).as_py())
-    parts = pc.split_pattern(pc.replace_substring_regex(texts, BOUNDARY, rf"\1{mark}\2"), mark)
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", f"{mark} "), "\n", f"{mark}\n")
+    mixed = pc.match_substring_regex(texts, NO_BOUNDARY)
+    marked = pc.replace_with_mask(marked, mixed, pc.replace_substring_regex(
+        texts.filter(mixed), BOUNDARY, rf"\1{mark}\2"))
+    parts = pc.split_pattern(marked, mark)
     coded = parts.flatten().dictionary_encode()
     return (coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False),
             pc.list_value_length(parts).to_numpy(zero_copy_only=False))
@@ -62,15 +70,39 @@ def _memory(path: str) -> dict[str, bytes]:
     return {}
 
 
+@lru_cache(maxsize=4)
+def _separator(path: str) -> tuple[str, int] | None:
+    """A special token that the tokenizer cuts out of a text as it stands."""
+    added = load_tokenizer(path).get_added_tokens_decoder()
+    return next(((token.content, number) for number, token in sorted(added.items())
+                 if token.special and not (token.normalized or token.lstrip or token.rstrip
+                                           or token.single_word)), None)
+
+
+def _encode(pieces: list[str], path: str) -> list[bytes]:
+    """The ids of each piece.  One call with a special token between the
+    pieces costs far less than a call for each."""
+    tokenizer, between = load_tokenizer(path), _separator(path)
+    if between and not any(between[0] in piece for piece in pieces):
+        coded, = tokenizer.encode_batch_fast([between[0].join(pieces)], add_special_tokens=False)
+        ids = np.array(coded.ids, np.uint32)
+        cuts = (np.flatnonzero(ids == between[1]) * 4).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)])]
+    coded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+    return [array("I", one.ids).tobytes() for one in coded]
+
+
 def encode_pieces(pieces: list[str], path: str) -> list[bytes]:
     """The ids of each piece as unsigned 32-bit integers, without added
     special tokens.  Pieces met before in this worker come from memory."""
     known = _memory(path)
-    if len(known) > REMEMBERED:
-        known.clear()
     new = [piece for piece in pieces if piece not in known]
-    coded = load_tokenizer(path).encode_batch_fast(new, add_special_tokens=False)
-    fresh = dict(zip(new, (array("I", one.ids).tobytes() for one in coded)))
+    fresh = {}
+    for start in range(0, len(new), AT_A_TIME):
+        some = new[start:start + AT_A_TIME]
+        fresh.update(zip(some, _encode(some, path), strict=True))
     found = [fresh.get(piece) or known.get(piece, b"") for piece in pieces]
-    known.update(fresh)
+    if len(known) < REMEMBERED:
+        known.update(fresh)
     return found

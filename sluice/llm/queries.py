@@ -10,13 +10,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.llm import token_counts
+from sluice.llm import token_counts, token_files
+from sluice.llm.staging import shared_path
 
 
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every document's token ids as addressable codes, and read back
+    where each document lies with the checksum of its ids."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    path = shared_path(spark, "token-files")
+    token_files.write_token_files(docs, _tokenizer("word_bpe_49k.json"), path, end_id=1)
+    return token_files.read_token_files(spark, path)
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluice.llm.pieces import byte_slices, distinct_pieces, encode_pieces
 
 #: Bytes of text that are encoded at a time.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=2)
