@@ -9,7 +9,7 @@ pieces, and only the distinct ones need encoding.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,9 @@ BOUNDARY = r"([^\s\x0b\p{Z}\p{C}])([ \n])"
 NO_BOUNDARY = r"[\s\x0b\p{Z}\p{C}][ \n]"
 #: The private-use characters; a batch's first unused one marks its boundaries.
 MARKS = range(0xE000, 0xF8FF)
-#: Encoded pieces that a worker remembers at most, about 120 MB.
+#: Marks that are tokens of their own at the end of a word.
+ENDINGS = ".,;:!?%&$#*"
+#: Encoded pieces after which a worker remembers no more, about 120 MB.
 REMEMBERED = 600_000
 #: Pieces that are encoded in one call, with a special token between them.
 AT_A_TIME = 64
@@ -71,18 +73,18 @@ def _memory(path: str) -> dict[str, bytes]:
 
 
 @lru_cache(maxsize=4)
-def _separator(path: str) -> tuple[str, int] | None:
+def _separator(path: str, load: Callable) -> tuple[str, int] | None:
     """A special token that the tokenizer cuts out of a text as it stands."""
-    added = load_tokenizer(path).get_added_tokens_decoder()
+    added = load(path).get_added_tokens_decoder()
     return next(((token.content, number) for number, token in sorted(added.items())
                  if token.special and not (token.normalized or token.lstrip or token.rstrip
                                            or token.single_word)), None)
 
 
-def _encode(pieces: list[str], path: str) -> list[bytes]:
+def _encode(pieces: list[str], path: str, load: Callable) -> list[bytes]:
     """The ids of each piece.  One call with a special token between the
     pieces costs far less than a call for each."""
-    tokenizer, between = load_tokenizer(path), _separator(path)
+    tokenizer, between = load(path), _separator(path, load)
     if between and not any(between[0] in piece for piece in pieces):
         coded, = tokenizer.encode_batch_fast([between[0].join(pieces)], add_special_tokens=False)
         ids = np.array(coded.ids, np.uint32)
@@ -93,16 +95,26 @@ def _encode(pieces: list[str], path: str) -> list[bytes]:
     return [array("I", one.ids).tobytes() for one in coded]
 
 
-def encode_pieces(pieces: list[str], path: str) -> list[bytes]:
+def encode_pieces(pieces: list[str], path: str, load: Callable = load_tokenizer,
+                  endings: str = ENDINGS) -> list[bytes]:
     """The ids of each piece as unsigned 32-bit integers, without added
-    special tokens.  Pieces met before in this worker come from memory."""
-    known = _memory(path)
-    new = [piece for piece in pieces if piece not in known]
+    special tokens, by the tokenizer that ``load`` reads from ``path``.
+
+    Words are encoded apart from the marks that end them.  Those met before in
+    this worker come from memory.
+    """
+    known, parts = _memory(path), []
+    for piece in pieces:
+        word = piece.rstrip(endings)
+        parts.append((word, piece[len(word):]) if word and word[-1].isalnum() else (piece, ""))
+    new = [part for part in {part for pair in parts for part in pair} if part not in known]
     fresh = {}
     for start in range(0, len(new), AT_A_TIME):
         some = new[start:start + AT_A_TIME]
-        fresh.update(zip(some, _encode(some, path), strict=True))
-    found = [fresh.get(piece) or known.get(piece, b"") for piece in pieces]
+        fresh.update(zip(some, _encode(some, path, load), strict=True))
     if len(known) < REMEMBERED:
         known.update(fresh)
-    return found
+        fresh = known
+    else:
+        fresh.update((part, known[part]) for pair in parts for part in pair if part in known)
+    return [fresh[word] + fresh[marks] for word, marks in parts]

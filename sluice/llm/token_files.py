@@ -35,7 +35,7 @@ MAGIC = 0x31534C4556454C44
 #: Ids between two entries of the rank directory.
 BLOCK = 512
 #: Bytes of text that go into one segment, if a text isn't longer.
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 4 << 20
 
 
 def pack_levels(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
