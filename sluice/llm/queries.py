@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, quality, secret_scan, shingle_join, token_counts, token_files
+from sluice.llm import (
+    decontamination, language_model, piece_codec, quality, secret_scan, shingle_join, token_counts, token_files,
+)
 from sluice.llm.staging import shared_path
 
 
@@ -75,3 +77,19 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that repeat benchmark items, with the place of each passage."""
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
     return decontamination.contaminated_documents(_documents(spark, tables), benchmark)
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to it."""
+    return piece_codec.tokenized(_documents(spark, tables), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """The log10 chance of every document by word counts and by a word model;
+    one seventh of the ids is held out of both."""
+    docs = _documents(spark, tables)
+    model = language_model.fit_word_model(docs.where(_fold("doc_id", 7) != 2))
+    scored = docs.select("doc_id", (_fold("doc_id", 7) == 2).alias("held_out"),
+                         language_model.word_scores(F.col("text"), model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
