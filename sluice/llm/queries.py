@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    decontamination, language_model, piece_codec, quality, secret_scan, shingle_join, token_counts, token_files,
+    decontamination, language_model, neighbours, piece_codec, quality, secret_scan, shingle_join, token_counts,
+    token_files, url_filter,
 )
 from sluice.llm.staging import shared_path
 
 
+#: Hosts with paths whose pages are always taken or left.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -93,3 +99,14 @@ def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
                          language_model.word_scores(F.col("text"), model).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the URL of every page is accepted, by rule or by resemblance."""
+    return url_filter.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, among all."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"), count=5)
