@@ -29,13 +29,13 @@ from sluice.llm.words import SLICE_BYTES, hash_words, mixed, random_weights
 WALKS, PLACES = 24, 3
 #: Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 10_000
-PAIR_BITS = 22
+PAIR_BITS = 20
 
 MATCHES = "array<struct<item_id:long,first_word:int,edits:int>>"
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
-    """The places in a bit table of each word with the next."""
+    """The places in the pair table of each word with the next."""
     return mixed(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - PAIR_BITS)
 
 
@@ -44,18 +44,16 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, stops: np.ndarra
 
     A window holds ``size`` words from its start, fewer at its document's end.
     """
-    keys = np.empty((WALKS, len(starts)), np.uint64)
     ends = np.minimum(starts + size, stops)
     steps = random_weights(2 * size * WALKS, seed=size).reshape(WALKS, 2 * size)
-    for walk in range(WALKS):
-        places = set(np.argsort(steps[walk, :size + size // 2])[:PLACES].tolist())
-        at, key = starts.copy(), np.zeros(len(starts), np.uint64)
-        for step in range(max(places) + 1):
-            written = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-            if step in places:
-                key = mixed(key + written)
-            at += (mixed(written ^ steps[walk, step]) >> np.uint64(63)).astype(np.int64)
-        keys[walk] = key
+    places = np.argsort(steps[:, :size + size // 2], axis=1)[:, :PLACES]
+    at = np.tile(starts, (WALKS, 1))
+    keys = np.zeros(at.shape, np.uint64)
+    for step in range(places.max() + 1):
+        written = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
+        sampled = np.flatnonzero((places == step).any(axis=1))
+        keys[sampled] = mixed(keys[sampled] + written[sampled])
+        at += (mixed(written ^ steps[:, step:step + 1]) >> np.uint64(63)).astype(np.int64)
     return keys
 
 
@@ -75,10 +73,14 @@ class ItemIndex:
     """Benchmark items by size, with the keys of their walks."""
 
     tolerance: float
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(1 << PAIR_BITS, bool))
+    #: a bit for each size of item that holds the pair
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(1 << PAIR_BITS, np.uint64))
     #: size -> (item ids, words of each item, keys by walk)
     sizes: dict[int, tuple[list[int], np.ndarray, np.ndarray]] = field(default_factory=dict)
 
+    def bit(self, size: int) -> np.uint64:
+        return np.uint64(1 << size % 64)
+
     def edits(self, size: int) -> int:
         return int(size * self.tolerance)
 
@@ -93,7 +95,7 @@ def build_index(items: list[tuple[int, str | None]], tolerance: float, least_wor
         own = words[bounds[k]:bounds[k + 1]]
         if len(own) >= least_words:
             by_size.setdefault(len(own), []).append((item, own))
-            index.pairs[word_pairs(own)] = True
+            index.pairs[word_pairs(own)] |= index.bit(len(own))
     for size, some in sorted(by_size.items()):
         own = np.stack([w for _, w in some])
         starts = np.arange(len(some)) * size
@@ -106,31 +108,33 @@ def search(texts: pa.Array, index: ItemIndex) -> Iterator[list[dict]]:
     words, bounds = hash_words(texts)
     found: list[dict] = [{} for _ in range(len(texts))]
     if len(words) > 1 and index.sizes:
-        held = np.concatenate([index.pairs[word_pairs(words)], [False]])
-        held[bounds[1:-1][bounds[1:-1] > 0] - 1] = False  # no pair crosses two texts
-        total = np.concatenate([[0], np.cumsum(held)])
+        held = np.append(index.pairs[word_pairs(words)], np.uint64(0))
+        held[bounds[1:-1][bounds[1:-1] > 0] - 1] = 0  # no pair crosses two texts
+        total = np.concatenate([[0], np.cumsum(held > 0)])
         least = min(map(index.least_pairs, index.sizes))
         some = np.flatnonzero(total[bounds[1:]] - total[bounds[:-1]] >= least)
         at = np.concatenate([np.empty(0, np.int64), *(np.arange(bounds[t], bounds[t + 1]) for t in some)])
-        stop = np.repeat(bounds[some + 1], bounds[some + 1] - bounds[some])
-        text = np.repeat(some, bounds[some + 1] - bounds[some])
+        lengths = bounds[some + 1] - bounds[some]
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(at))  # words to the text's end
+        text, held = np.repeat(some, lengths), held[at]
         for size, (items, own, item_keys) in index.sizes.items():
             length = size + index.edits(size)
-            near = total[np.minimum(at + length - 1, stop)] - total[at] >= index.least_pairs(size)
-            starts, stops, texts_of = at[near], stop[near], text[near]
+            total = np.concatenate([[0], np.cumsum((held & index.bit(size)) > 0, dtype=np.int32)])
+            ends = np.arange(len(at)) + np.minimum(length - 1, left)
+            near = np.flatnonzero(total[ends] - total[:-1] >= index.least_pairs(size))
+            starts, stops, texts_of = at[near], at[near] + left[near], text[near]
             keys = walk_keys(words, starts, size, stops) if len(starts) else None
             pairs = {(window, item) for walk in range(WALKS if len(starts) else 0)
                      for window, item in _equal(keys[walk], item_keys[walk])}
-            for window, item in sorted(pairs):
+            exact = {(w, i) for w, i in pairs if np.array_equal(words[starts[w]:starts[w] + size], own[i])}
+            for window, item in [*sorted(exact), *sorted(pairs - exact)]:
                 best = found[texts_of[window]]
-                if best.get(items[item], (1,))[0] == 0:
-                    continue
-                passage = words[starts[window]:min(starts[window] + length, stops[window])]
-                same = np.array_equal(passage[:size], own[item])
-                edits = 0 if same else passage_edits(own[item], passage)
-                if edits <= index.edits(size):
-                    place = (edits, int(starts[window] - bounds[texts_of[window]]))
-                    best[items[item]] = min(best.get(items[item], place), place)
+                if best.get(items[item], (1,))[0] > 0:
+                    passage = words[starts[window]:min(starts[window] + length, stops[window])]
+                    edits = 0 if (window, item) in exact else passage_edits(own[item], passage)
+                    if edits <= index.edits(size):
+                        place = (edits, int(starts[window] - bounds[texts_of[window]]))
+                        best[items[item]] = min(best.get(items[item], place), place)
     for best in found:
         yield [{"item_id": i, "first_word": at, "edits": edits} for i, (edits, at) in sorted(best.items())]
 
