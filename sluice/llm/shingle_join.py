@@ -1,8 +1,9 @@
 """Exact near-duplicate groups by the Jaccard similarity of word shingles.
 
 1. Shingles are ordered from rare to frequent by a count table of fixed size.
-   Two similar sets share one of their rarest shingles, so each set is listed
-   under a short prefix of its own only.
+   Two similar sets share some of their rarest shingles, so each set is listed
+   under a short prefix of its own only, and a set that finds fewer of these
+   in other lists than any similar set would share is left out.
 2. Equal sets become one class.  All classes that share a listed shingle form
    a group under the smallest of them; one text mostly leads all the lists of
    its copies, so groups are few and overlap little.
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
@@ -30,6 +31,8 @@ from sluice.llm.words import SLICE_BYTES, hash_words, mixed, shingle_hashes
 #: Counters for shingle frequencies, and how many of them travel in one row.
 COUNTERS = 1 << 21
 COUNTERS_PER_ROW = 1 << 15
+#: One shingle in so many lengthens the prefix, so that chance finds show.
+SHARED_PART = 20
 #: Shingles of all sets that one task compares with each other.
 GROUP_SHINGLES = 2_000_000
 
@@ -72,6 +75,16 @@ def shingle_ranks(texts: DataFrame, width: int) -> np.ndarray:
     return ranks
 
 
+def prefix_length(size: int, percent: int) -> int:
+    """Shingles under which a set of ``size`` is listed.  Sets of the given
+    similarity have at least ``least_shared`` of them in common."""
+    return size - -(-percent * size // 100) + max(1, size // SHARED_PART) if size else 0
+
+
+def least_shared(size: Column, percent: int) -> Column:
+    return F.greatest(F.lit(1), F.floor(F.ceil(size * percent / 100) / SHARED_PART))
+
+
 def ordered_set(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Distinct shingles, the rarer first, as 64-bit integers: six bits of
     rank above 58 bits of hash."""
@@ -152,7 +165,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
             rows = []
             for shingles in _sets(batch, width):
                 own = ordered_set(shingles, ranks)
-                prefix = own[:len(own) - -(-percent * len(own) // 100) + 1] if len(own) else own
+                prefix = own[:prefix_length(len(own), percent)]
                 spread = mixed(own)
                 rows.append((len(own), np.bitwise_xor.reduce(spread), spread.sum(dtype=np.uint64), prefix))
             sizes, left, right, prefixes = zip(*rows) if rows else ((), (), (), ())
@@ -171,9 +184,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                .agg(F.min("doc_id").alias("class_id"), F.first("prefix").alias("prefix")))
 
     listed = classes.select("class_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    leaders = (listed.groupBy("shingle").agg(F.min("class_id").alias("leader"), F.count("*").alias("size"))
+    # both sides of these joins grow with the corpus, so neither is broadcast at any size
+    repeated = listed.groupBy("shingle").count().where("count > 1").select("shingle").hint("merge")
+    shared = stage(listed.join(repeated, "shingle"), "shared-shingles")
+    likely = (shared.groupBy("class_id", "n_shingles").count()
+              .where(F.col("count") >= least_shared(F.col("n_shingles"), percent)).select("class_id"))
+    shared = shared.join(likely, "class_id")
+    leaders = (shared.groupBy("shingle").agg(F.min("class_id").alias("leader"), F.count("*").alias("size"))
                .where("size > 1").select("shingle", "leader"))
-    members = stage(listed.join(leaders, "shingle").select("leader", "class_id", "n_shingles").distinct(),
+    members = stage(shared.join(leaders, "shingle").select("leader", "class_id", "n_shingles").distinct(),
                     "shingle-groups")
     links = _group_links(members, docs, ranks, width, percent)
     found = connected_components(links)
@@ -204,7 +223,7 @@ def _group_links(members: DataFrame, docs: DataFrame, ranks: np.ndarray, width:
             own = [ordered_set(shingles, ranks).tobytes() for shingles in _sets(batch, width)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(own, pa.binary())})
 
-    wanted = docs.join(members.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    wanted = docs.join(members.select(F.col("class_id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
     texts = wanted.mapInArrow(shingled, "doc_id long, shingles binary")
 
     def compare(table: pa.Table) -> pa.Table:
