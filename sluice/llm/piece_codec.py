@@ -28,7 +28,7 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 #: Bytes of text that are encoded at a time.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Texts that are decoded in one call.
 DECODED_AT_A_TIME = 256
 
@@ -127,23 +127,27 @@ def build_tokenizer(model: PieceModel):
     return tokenizer
 
 
-@lru_cache(maxsize=2)
-def load_model(path: str):
-    """The rebuilt tokenizer, kept by the worker, with a thread for each core
-    that Spark grants its task."""
+def _use_task_threads() -> None:
+    """Encode batches with a thread for each core that Spark grants a task."""
     os.environ.setdefault("RAYON_NUM_THREADS", os.environ.get("OMP_NUM_THREADS", "1"))
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+
+
+@lru_cache(maxsize=1)
+def load_model(path: str):
+    """The rebuilt tokenizer for whole texts, kept by the worker."""
+    _use_task_threads()
     return build_tokenizer(read_model(path))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_word_model(path: str):
     """The tokenizer for single words of a text whose first word has been
     given its space; None if the model needs whole texts."""
     model = read_model(path)
     if model.charsmap or model.trim_spaces or not splits_at_spaces(model):
         return None
-    load_model(path)
+    _use_task_threads()
     return build_tokenizer(replace(model, add_prefix=False))
 
 
@@ -175,13 +179,40 @@ def encode_column(texts: pa.Array, path: str) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
 
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that all ids stand for in turn, and where each id's start."""
+    own = [bytes([int(piece[3:-1], 16)]) if kind == BYTE else piece.replace(MARKER, " ").encode()
+           for piece, _, kind in read_model(path).pieces]
+    return np.frombuffer(b"".join(own), np.uint8), np.cumsum([0, *map(len, own)])
+
+
 def decode_column(lists: pa.Array, path: str) -> pa.Array:
-    texts = []
-    for start in range(0, len(lists), DECODED_AT_A_TIME):
-        rows = lists.slice(start, DECODED_AT_A_TIME).to_pylist()
-        some = load_model(path).decode_batch([row or [] for row in rows], skip_special_tokens=False)
-        texts += [None if row is None else text for row, text in zip(rows, some)]
-    return pa.array(texts, pa.string())
+    """The text of each list of ids.  Bytes that form no characters are left
+    to the tokenizer's decoder."""
+    parts = [_decode(lists.slice(start, DECODED_AT_A_TIME), path) for start in range(0, len(lists), DECODED_AT_A_TIME)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
+def _decode(lists: pa.Array, path: str) -> pa.Array:
+    data, places = piece_bytes(path)
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    lengths = places[ids + 1] - places[ids]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    out = data[np.repeat(places[ids] - ends[:-1], lengths) + np.arange(ends[-1])]
+    bounds = ends[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])]
+    if read_prefix(path):
+        first = bounds[:-1][bounds[:-1] < bounds[1:]]
+        extra = first[out[first] == ord(" ")]
+        out, bounds = np.delete(out, extra), bounds - np.searchsorted(extra, bounds)
+    texts = pa.Array.from_buffers(pa.binary(), len(lists), [
+        None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(out)])
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        rows = [row or [] for row in lists.to_pylist()]
+        texts = pa.array(load_model(path).decode_batch(rows, skip_special_tokens=False), pa.string())
+    return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.string()))
 
 
 def encode_texts(text: Column, model: str) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from sluice.llm import piece_codec
@@ -27,6 +27,15 @@ def test_same_ids(model):
     assert piece_codec.parity_errors(TEXTS + mixed, model) == []
 
 
+def test_decodes_as_the_rebuilt_tokenizer(model):
+    rng, decode = random.Random(2), piece_codec.load_model(model).decode_batch
+    lists = [[rng.randrange(32_000) for _ in range(rng.randrange(8))] for _ in range(400)]
+    lists += [[100, 200], [28705, 28705, 400], [229, 143, 154]]  # bytes that form no character, and some that do
+    for rows in (lists, *([row] for row in lists)):
+        assert piece_codec.decode_column(pa.array(rows, pa.list_(pa.int32())), model).to_pylist() == decode(
+            rows, skip_special_tokens=False)
+
+
 def test_rows(spark, model):
     texts = [*TEXTS, None, "same", "same"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
