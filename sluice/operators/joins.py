@@ -1,8 +1,7 @@
 """Joins Spark has no single operator for: substring, proximity and window joins.
 
 Each is rewritten into an equi-join on a derived key so that Spark can use a
-hash or sort-merge join; a broadcast is used only after the small side's row
-count has been measured against a limit.
+hash or sort-merge join.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def row_key(df: DataFrame) -> Column:
     """A 96-bit content key of each row (two independent hashes of all columns).
 
@@ -26,37 +22,34 @@ def row_key(df: DataFrame) -> Column:
     return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (an action over ``df`` only)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _windows(text: Column, size: int) -> Column:
+    """All substrings of ``size`` characters."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1))),
+                       lambda i: F.substring(text, i, size))
 
 
 def contains_join(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
-                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT, gram: int = 3) -> DataFrame:
+                  gram: int = 4) -> DataFrame:
     """Pairs where ``patterns[pattern_col]`` occurs as a substring of ``texts[text_col]``.
 
     Both columns are compared exactly as given (lower-case them first for a
-    case-insensitive match).  A pattern list of measured small size is
-    broadcast and tested against every text.  A larger list is blocked: each
-    pattern is keyed by its first ``gram`` characters, each text emits every
-    ``gram``-character window it contains, the two meet in an equi-join and
-    the exact substring test runs only on those candidates.  Patterns shorter
-    than ``gram`` (few by nature) are still tested by broadcast.
+    case-insensitive match).  Each pattern is keyed by the ``gram`` characters
+    of it that the fewest patterns hold, and each distinct text by all its
+    runs of that length; the two meet in an equi-join, and the exact test runs
+    on those candidates alone.  A shorter pattern is its own key.
     """
-    hit = F.contains(F.col(text_col), F.col(pattern_col))
-    if fits_broadcast(patterns, max_broadcast_rows):
-        return texts.join(F.broadcast(patterns), hit, "inner")
-
-    short = patterns.where(F.length(pattern_col) < gram)
-    long_ = patterns.where(F.length(pattern_col) >= gram).withColumn(
-        "__gram", F.substring(pattern_col, 1, gram))
-    windows = texts.withColumn(
-        "__gram", F.explode(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text_col) - gram + 1, F.lit(1))),
-            lambda i: F.substring(F.col(text_col), i, gram)))))
-    blocked = windows.join(long_, "__gram").where(hit).drop("__gram")
-    small = texts.join(F.broadcast(short), hit, "inner")
-    return blocked.unionByName(small)
+    text, pattern = F.col(text_col), F.col(pattern_col)
+    distinct = patterns.select(pattern_col).where(pattern.isNotNull()).distinct()
+    keys = distinct.select(pattern_col, F.explode(F.when(F.length(pattern) < gram, F.array(pattern)).otherwise(
+        F.array_distinct(_windows(pattern, gram)))).alias("__gram"))
+    shared = keys.groupBy("__gram").agg(F.count(F.lit(1)).alias("__shared"))
+    rarest = (keys.join(shared, "__gram").groupBy(pattern_col)
+              .agg(F.min(F.struct("__shared", "__gram"))["__gram"].alias("__gram")))
+    grams = F.array_distinct(F.concat(F.array(F.lit("")), *(_windows(text, size) for size in range(1, gram + 1))))
+    found = (texts.select(text_col).where(text.isNotNull()).distinct()
+             .select(text_col, F.explode(grams).alias("__gram")).join(rarest, "__gram")
+             .where(F.contains(text, pattern)).select(text_col, pattern_col))
+    return texts.join(found, text_col).join(patterns, pattern_col).select(*texts.columns, *patterns.columns)
 
 
 def explode_window(df: DataFrame, day_col: str, lo: int, hi: int,
@@ -78,36 +71,20 @@ def proximity_join(points: DataFrame, observations: DataFrame, tol: float = 0.1,
     ``tol`` and longitude by less than ``lon_tol`` (default ``tol``): a box, not
     a radius.
 
-    Observations are bucketed on a grid of ``tol`` by ``lon_tol`` cells; each
-    point looks in its own cell and the eight around it (an equi-join on cell
-    ids), and the exact box test runs on those candidates.  Points without a
-    match keep NULL observation columns.
+    Every observation is listed under its own cell of a ``tol`` by ``lon_tol``
+    grid and the eight around it, so a point looks in one cell only, and the
+    points are joined once, without being copied.  Points without a match keep
+    NULL observation columns.
     """
     lon_tol = tol if lon_tol is None else lon_tol
-
-    def cells(la: Column, lo: Column) -> tuple[Column, Column]:
-        return F.floor(la / tol).cast("bigint"), F.floor(lo / lon_tol).cast("bigint")
-
-    cy, cx = cells(F.col(obs_lat), F.col(obs_lon))
-    obs = observations.withColumn("__cy", cy).withColumn("__cx", cx)
-    py, px = cells(F.col(lat), F.col(lon))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    # Identical points share a key: each copy still produces its own matches,
-    # and each unmatched copy passes the anti join.
-    pts = points.withColumn("__pid", row_key(points))
-    cand = (pts.withColumn("__o", F.explode(offsets))
-            .withColumn("__cy", py + F.col("__o.dy"))
-            .withColumn("__cx", px + F.col("__o.dx"))
-            .drop("__o"))
-    matched = (cand.join(obs, ["__cy", "__cx"])
-               .where((F.abs(F.col(lat) - F.col(obs_lat)) < tol)
-                      & (F.abs(F.col(lon) - F.col(obs_lon)) < lon_tol))
-               .drop("__cy", "__cx"))
-    unmatched = pts.join(matched.select("__pid").distinct(), "__pid", "left_anti")
-    for c in observations.columns:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(observations.schema[c].dataType))
-    return matched.unionByName(unmatched.select(*matched.columns)).drop("__pid")
+    around = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                       for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    listed = (observations.withColumn("__o", F.explode(around))
+              .withColumn("__oy", F.floor(F.col(obs_lat) / tol) + F.col("__o.dy"))
+              .withColumn("__ox", F.floor(F.col(obs_lon) / lon_tol) + F.col("__o.dx")).drop("__o"))
+    near = ((F.floor(F.col(lat) / tol) == F.col("__oy")) & (F.floor(F.col(lon) / lon_tol) == F.col("__ox"))
+            & (F.abs(F.col(lat) - F.col(obs_lat)) < tol) & (F.abs(F.col(lon) - F.col(obs_lon)) < lon_tol))
+    return points.join(listed, near, "left").drop("__oy", "__ox")
 
 
 EARTH_RADIUS_KM = 6371.0088
@@ -122,35 +99,38 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def _on_sphere(lat: Column, lon: Column, cell: float) -> list[Column]:
+    """The cell of a place on the unit sphere, along three axes."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [F.floor(axis / cell) for axis in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
+
+
 def nearest_place(points: DataFrame, places: DataFrame, radius_km: float,
                   lat: str = "latitude", lon: str = "longitude",
                   place_lat: str = "place_latitude", place_lon: str = "place_longitude",
-                  place_cols: Sequence[str] = ("address",), max_abs_latitude: float = 85.0) -> DataFrame:
+                  place_cols: Sequence[str] = ("address",)) -> DataFrame:
     """Each point with its nearest place within ``radius_km`` (NULL columns if none)
     and the distance; ties go to the smaller place columns.
 
-    Places are bucketed on a grid whose cells are at least ``radius_km`` wide
-    at every latitude up to ``max_abs_latitude``, so every place within the
-    radius sits in the point's cell or one of its eight neighbours; candidates
-    come from that equi-join and the nearest is a grouped ``min`` over
-    (distance, place columns) per point, joined back to the points.  Pass the
-    data's largest absolute latitude to keep cells (and candidate lists)
-    small; radii are meant to be small against the Earth (up to some hundred
-    kilometres).
+    Points and places lie on the unit sphere in cubes as wide as the radius,
+    so neighbours share a cube or touch it at every latitude and across the
+    180th meridian.  Places, the smaller side, are listed under all 27 cubes
+    around them; the nearest of a point's candidates is a grouped ``min`` that
+    combines before the shuffle.
     """
-    # One degree of latitude is about 111.2 km; a degree of longitude shrinks
-    # with the cosine of the latitude.  A 2% margin covers the difference
-    # between great-circle and along-the-grid distances.
-    lat_size = radius_km / 111.19 * 1.02
-    lon_size = radius_km / (111.19 * math.cos(math.radians(max_abs_latitude))) * 1.02
+    cell = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-9)
+    axes = ["__x", "__y", "__z"]
     keyed = points.withColumn("__key", row_key(points))
-    located = keyed.select("__key", lat, lon).distinct()
-    near = proximity_join(located, places.select(place_lat, place_lon, *place_cols), tol=lat_size,
-                          lat=lat, lon=lon, obs_lat=place_lat, obs_lon=place_lon, lon_tol=lon_size)
+    located = keyed.select("__key", lat, lon).distinct().select(
+        "*", *(c.alias(a) for a, c in zip(axes, _on_sphere(F.col(lat), F.col(lon), cell))))
+    listed = places.select(place_lat, place_lon, *place_cols).select(
+        "*", *(F.explode(F.sequence(c - 1, c + 1)).alias(a) if a == axes[0] else c.alias(a)
+               for a, c in zip(axes, _on_sphere(F.col(place_lat), F.col(place_lon), cell))))
+    for axis in axes[1:]:
+        listed = listed.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     dist = haversine_km(F.col(lat), F.col(lon), F.col(place_lat), F.col(place_lon))
-    best = (near.withColumn("distance_km", F.when(dist <= radius_km, dist))
-            .groupBy("__key").agg(F.min(F.when(F.col("distance_km").isNotNull(),
-                                               F.struct("distance_km", *place_cols))).alias("__best")))
+    best = (located.join(listed, axes).withColumn("distance_km", dist).where(F.col("distance_km") <= radius_km)
+            .groupBy("__key").agg(F.min(F.struct("distance_km", *place_cols)).alias("__best")))
     return (keyed.join(best, "__key", "left")
             .select(*points.columns, F.col("__best.distance_km").alias("distance_km"),
                     *[F.col("__best").getField(c).alias(c) for c in place_cols]))

@@ -73,12 +73,22 @@ def author_key(col: Column) -> Column:
     return F.lower(F.trim(col))
 
 
+#: How the catalogues write publication dates, from exact to vague.
+DATE_FORMS = ("yyyy-MM-dd", "MMM dd, yyyy", "MMMM d, yyyy", "MMMM yyyy", "yyyy-MM", "yyyy")
+
+
+def publication_date(text: Column) -> Column:
+    """The day a publication date names, the first one of a month or year;
+    NULL for other text."""
+    return F.coalesce(*(F.try_to_timestamp(F.trim(text), F.lit(form)) for form in DATE_FORMS)).cast("date")
+
+
 def emerging_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Authors whose earliest bestseller entry was in its first week on a list,
     with their latest work in each catalogue.
 
-    "Latest" compares the catalogues' publication dates as text, as they are
-    stored; ties go to the greater title.
+    "Latest" compares the days that the catalogues' publication dates name;
+    undated works come last, and ties go to the greater title.
     """
     t = BookTables(spark, base_dir)
     entries = t.bestsellers.where(F.col("author").isNotNull()).withColumn("akey", author_key(F.col("author")))
@@ -91,10 +101,10 @@ def emerging_authors(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("list_name").alias("debut_list"))
     vol = (t.volumes.select("title", "published_date", F.explode("authors").alias("name"))
            .groupBy(author_key(F.col("name")).alias("akey"))
-           .agg(F.max(F.struct("published_date", "title")).alias("v")))
+           .agg(F.max(F.struct(publication_date(F.col("published_date")), "title", "published_date")).alias("v")))
     ed = (t.editions.select("title", "publish_date", F.explode("author_names").alias("name"))
           .groupBy(author_key(F.col("name")).alias("akey"))
-          .agg(F.max(F.struct("publish_date", "title")).alias("e")))
+          .agg(F.max(F.struct(publication_date(F.col("publish_date")), "title", "publish_date")).alias("e")))
     return (debut.join(vol, "akey", "left").join(ed, "akey", "left")
             .select("author", "debut_title", "debut_isbn13", "debut_date", "debut_list",
                     F.col("v.title").alias("latest_volume_title"),

@@ -23,7 +23,7 @@ def _cell(lat: str, lon: str, size: float) -> list:
 
 
 def disaster_events(events: DataFrame, hourly: DataFrame, places: DataFrame, cell: float = 0.25,
-                    radius_km: float = 25.0, max_abs_latitude: float = 85.0) -> DataFrame:
+                    radius_km: float = 25.0) -> DataFrame:
     """Events (lat, lon, timestamp[, type, title]) with the weather hour nearest in
     time within their cell (the event's day or the next; the earlier hour wins a
     tie) and the nearest place within ``radius_km`` as the address.
@@ -43,7 +43,7 @@ def disaster_events(events: DataFrame, hourly: DataFrame, places: DataFrame, cel
     with_weather = nearest_time_join(ev, wx, ["cell_y", "cell_x"], "timestamp", "weather_time",
                                      list(WEATHER_COLUMNS))
     located = nearest_place(with_weather.withColumnRenamed("lat", "latitude").withColumnRenamed("lon", "longitude"),
-                            places, radius_km=radius_km, max_abs_latitude=max_abs_latitude)
+                            places, radius_km=radius_km)
     return located.select("event_id", "type", "title", "timestamp", F.col("latitude").alias("lat"),
                           F.col("longitude").alias("lon"), "address", *WEATHER_COLUMNS)
 

@@ -447,12 +447,17 @@ EXPECTED_OUTPUT_COLUMNS = {
 }
 
 
-def audit(table: str, df: DataFrame, expected: tuple[str, ...], input_rows: DataFrame) -> DataFrame:
+#: The column that leads from a row of each feed to its rows in the output table.
+AUDIT_KEYS = {"events": "event_id", "teams": "team_id", "videos": "video_id", "metrics": "video_id",
+              "comments": "comment_id", "trends": "request_id"}
+
+
+def audit(table: str, df: DataFrame, expected: tuple[str, ...], input_rows: DataFrame, key: str) -> DataFrame:
     """One row describing an output table: schema drift, NULL ids, emptiness
-    and how many input rows did not become output rows.
+    and how many input rows left nothing in it.
 
-    Counting is a single aggregate over each side, so the audit costs two
-    scans however large the table is.
+    An input row is skipped when its ``key`` occurs in no output row, so rows
+    that are merged or that make several output rows count as used.
     """
     missing = [c for c in expected if c not in df.columns]
     extra = [c for c in df.columns if c not in expected]
@@ -460,14 +465,16 @@ def audit(table: str, df: DataFrame, expected: tuple[str, ...], input_rows: Data
     null_ids = F.count_if(F.lit(False)) if not id_cols else F.count_if(
         F.array_contains(F.array(*[F.col(c).isNull() for c in id_cols]), True))
     out_stats = df.agg(F.count(F.lit(1)).alias("output_rows"), null_ids.alias("null_id_rows"))
-    in_stats = input_rows.agg(F.count(F.lit(1)).alias("input_rows"))
+    used = df.select(key, F.lit(True).alias("__used")).distinct()
+    in_stats = input_rows.select(key).join(used, key, "left").agg(
+        F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("__used").isNull()).alias("skipped_rows"))
     # Both sides are single-row aggregates.
     return out_stats.crossJoin(in_stats).select(
         F.lit(table).alias("table_name"),
         F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
         F.array(*[F.lit(c) for c in extra]).cast("array<string>").alias("extra_columns"),
         "null_id_rows", "output_rows", (F.col("output_rows") == 0).alias("is_empty"),
-        "input_rows", (F.col("input_rows") - F.col("output_rows")).alias("skipped_rows"))
+        "input_rows", "skipped_rows")
 
 
 def sports_output_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,7 +485,7 @@ def sports_output_audit(spark: SparkSession, base_dir: str) -> DataFrame:
              "comments": (t.comments, t.raw_comments), "trends": (t.trends, t.raw_trends)}
     out = None
     for name, (df, raw) in pairs.items():
-        row = audit(name, df, EXPECTED_OUTPUT_COLUMNS[name], raw)
+        row = audit(name, df, EXPECTED_OUTPUT_COLUMNS[name], raw, AUDIT_KEYS[name])
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -7,6 +7,8 @@ video with a flood of comments never multiplies the rows of another side.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,24 +27,33 @@ def team_videos(videos: DataFrame) -> DataFrame:
     return videos.select("video_id", F.explode("related_team_ids").alias("team_id"))
 
 
-def regional_affinity(spark: SparkSession, base_dir: str, min_videos: int = 5) -> DataFrame:
-    """Per team and region: the team's mean search interest there over its
-    worldwide (home-market) mean interest, beside its video reach.
+def regional_affinity(spark: SparkSession, base_dir: str, min_videos: int = 5,
+                      home_markets: Mapping[str, str] | None = None) -> DataFrame:
+    """Per team and region: the team's mean search interest there over that in
+    its home market, beside its video reach.
+
+    ``home_markets`` maps a team's country to the region code of its searches;
+    a country that is a region code itself needs no entry.  Without a home
+    market ``affinity_index`` is NULL; ``worldwide_index`` compares with the
+    worldwide interest instead.
 
     Interest rows match a team when the keyword, trimmed and lower-cased,
-    equals the team name.  ``affinity_index`` is NULL when the worldwide mean
-    is 0 or missing.  Only teams linked to at least ``min_videos`` videos are
+    equals the team name.  An index is NULL when its base is 0 or missing.  Only teams linked to at least ``min_videos`` videos are
     kept; ``views_per_video`` uses each video's latest snapshot.
     """
     t = SportsTables(spark, base_dir)
-    teams = t.teams.select("team_id", "team_name", name_key("team_name").alias("key"))
+    market = F.coalesce(*(F.when(F.col("country") == country, F.lit(code))
+                          for country, code in (home_markets or {}).items()), F.col("country"))
+    teams = t.teams.select("team_id", "team_name", market.alias("home_market"), name_key("team_name").alias("key"))
     interest = (t.trends.select(name_key("keyword").alias("key"), "geo", "interest_score")
                 .join(teams, "key")
                 .groupBy("team_id", "geo").agg(F.avg("interest_score").alias("mean_interest"),
                                                F.count(F.lit(1)).alias("interest_rows")))
-    home = (interest.where(F.col("geo") == "")
+    world = (interest.where(F.col("geo") == "")
+             .select("team_id", F.col("mean_interest").alias("worldwide_interest")))
+    home = (interest.join(teams.select("team_id", F.col("home_market").alias("geo")), ["team_id", "geo"])
             .select("team_id", F.col("mean_interest").alias("home_interest")))
-    regional = interest.where(F.col("geo") != "").join(home, "team_id", "left")
+    regional = interest.where(F.col("geo") != "").join(world, "team_id", "left").join(home, "team_id", "left")
     reach = (team_videos(t.videos).join(_latest_metrics(t.metrics), "video_id", "left")
              .groupBy("team_id").agg(F.count_distinct("video_id").alias("video_count"),
                                      F.sum(F.coalesce("view_count", F.lit(0))).alias("views")))
@@ -50,12 +61,12 @@ def regional_affinity(spark: SparkSession, base_dir: str, min_videos: int = 5) -
     out = (regional.join(kept, "team_id").join(teams.drop("key"), "team_id")
            .select("team_id", "team_name", F.col("geo").alias("region"),
                    F.col("mean_interest").alias("regional_interest"), "interest_rows",
-                   "home_interest",
-                   F.try_divide(F.col("mean_interest"), F.nullif(F.col("home_interest"), F.lit(0.0)))
-                   .alias("affinity_index"),
+                   "home_market", "home_interest", "worldwide_interest",
+                   F.try_divide("mean_interest", F.nullif("home_interest", F.lit(0.0))).alias("affinity_index"),
+                   F.try_divide("mean_interest", F.nullif("worldwide_interest", F.lit(0.0))).alias("worldwide_index"),
                    "video_count", (F.col("views") / F.col("video_count")).alias("views_per_video")))
     rank = F.rank().over(Window.partitionBy("team_id")
-                         .orderBy(F.col("affinity_index").desc_nulls_last(), F.col("region")))
+                         .orderBy(F.col("regional_interest").desc_nulls_last(), F.col("region")))
     return out.withColumn("region_rank", rank)
 
 

@@ -380,10 +380,11 @@ def nearest_position(predictions: DataFrame, positions: DataFrame) -> DataFrame:
     before = F.last(pos_point, ignorenulls=True).over(
         by_vehicle_day.orderBy(F.col("t"), F.col("kind"), F.col("next_station_id").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # Later side: predictions sort before positions at equal time, smallest station first.
-    after = F.first(pos_point, ignorenulls=True).over(
-        by_vehicle_day.orderBy(F.col("t"), F.col("kind").desc(), F.col("next_station_id"))
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Later side, from the day's end: positions again sort before predictions at
+    # equal time, and the smallest station comes last.
+    after = F.last(pos_point, ignorenulls=True).over(
+        by_vehicle_day.orderBy(F.col("t").desc(), F.col("kind"), F.col("next_station_id").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     located = (merged.withColumn("before", before).withColumn("after", after)
                .where(F.col("kind") == 1)
                .select("vehicle_id", "stop_id", F.col("t").alias("recorded_at"), "day",

@@ -1,10 +1,10 @@
 """Streaming per-video comment sentiment.
 
-Two chained queries: the first drops re-polled comments (state per comment id
-until the watermark on the fetch time passes it) and appends new comments,
-scored, to a Parquet table through the exactly-once file sink; the second
-reads that table as a stream and keeps per-video running totals, appending
-the changed totals of each micro-batch as that batch's partition.
+Every micro-batch adds the comments whose ids the table doesn't hold yet, and
+what they add to each video's totals.  Both go into partitions of that batch,
+so a replayed batch replaces its own rows.  No comment is too late: a copy has
+the publishing month of the first one, and only that month of the table is
+searched for it.
 """
 
 from __future__ import annotations
@@ -13,61 +13,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.windows import latest
+from sluice.functions.time import utc_date
 from sluice.plans.sports import comments_table
 from sluice.session import use_utc
+from sluice.sources.sinks import path_exists
 from sluice.sources.tables import feed_schema
 
 
-def new_comments(comments: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Scored comments with repeated comment ids removed (identical copies)."""
-    return comments_table(comments.withWatermark("fetched_at", delay)
-                          .dropDuplicatesWithinWatermark(["comment_id"]))
+def add_comments(batch: DataFrame, batch_id: int, comments_path: str, totals_path: str) -> None:
+    """Store a batch's unseen comments and their share of the video totals."""
+    spark = batch.sparkSession
+    comments = comments_table(batch).withColumn("published_month", F.trunc(utc_date("published_at"), "month"))
+    if path_exists(spark, comments_path):
+        known = (spark.read.schema("comment_id string, load_batch long, published_month date").parquet(comments_path)
+                 .where(F.col("load_batch") < batch_id).select("published_month", "comment_id"))
+        comments = comments.join(known, ["published_month", "comment_id"], "left_anti")
 
+    def write(df: DataFrame, path: str, *partitions: str) -> None:
+        (df.withColumn("load_batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_batch", *partitions).parquet(path))
 
-def start_comment_dedupe(spark: SparkSession, source: str, comments_path: str, checkpoint_path: str,
-                         delay: str = "30 days", processing_time: str | None = None) -> StreamingQuery:
-    use_utc(spark)
-    raw = spark.readStream.schema(feed_schema("video_comments")).parquet(source)
-    writer = (new_comments(raw, delay).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint_path).outputMode("append"))
-    writer = (writer.trigger(processingTime=processing_time) if processing_time
-              else writer.trigger(availableNow=True))
-    return writer.start(comments_path)
-
-
-def start_video_totals(spark: SparkSession, comments_path: str, totals_path: str,
-                       checkpoint_path: str, processing_time: str | None = None) -> StreamingQuery:
-    """Running totals per video over the deduplicated comment table.
-
-    Update mode emits the new totals of only the videos a batch touched; each
-    batch appends them as its own ``batch`` partition (a replay overwrites
-    just that partition), and readers take each video's row from its latest
-    batch.  A batch therefore writes as many rows as it touched videos, not
-    the whole table.
-    """
-    use_utc(spark)
-    schema = spark.read.parquet(comments_path).schema
-    stream = spark.readStream.schema(schema).parquet(comments_path)
-    totals = stream.groupBy("video_id").agg(
+    write(comments, comments_path, "published_month")
+    added = (spark.read.schema(comments.schema.add("load_batch", "long")).parquet(comments_path)
+             .where(F.col("load_batch") == batch_id))
+    write(added.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("comments"), F.sum("sentiment_score").alias("sentiment_sum"),
-        F.max("published_at").alias("last_comment_at"))
+        F.max("published_at").alias("last_comment_at")), totals_path)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(totals_path))
 
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path).foreachBatch(write))
+def start_comment_totals(spark: SparkSession, source: str, comments_path: str, totals_path: str,
+                         checkpoint_path: str, processing_time: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stream landed comment files (folder or glob) into comments and totals."""
+    use_utc(spark)
+    reader = spark.readStream.schema(feed_schema("video_comments"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_path)
+              .foreachBatch(lambda df, batch_id: add_comments(df, batch_id, comments_path, totals_path)))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     return writer.start()
 
 
 def read_video_sentiment(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Per video: comments, mean sentiment and latest comment time (from its latest batch)."""
-    totals = latest(spark.read.parquet(totals_path), ["video_id"], "batch")
-    return totals.select("video_id", "comments",
-                         (F.col("sentiment_sum") / F.col("comments")).alias("mean_sentiment"),
-                         "last_comment_at")
+    """Per video: comments, mean sentiment and latest comment time."""
+    schema = "video_id string, comments long, sentiment_sum double, last_comment_at timestamp, load_batch long"
+    return (spark.read.schema(schema).parquet(totals_path).groupBy("video_id")
+            .agg(F.sum("comments").alias("comments"), F.sum("sentiment_sum").alias("sentiment_sum"),
+                 F.max("last_comment_at").alias("last_comment_at"))
+            .select("video_id", "comments", (F.col("sentiment_sum") / F.col("comments")).alias("mean_sentiment"),
+                    "last_comment_at"))

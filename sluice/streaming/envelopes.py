@@ -27,6 +27,16 @@ def payload_text(data: Column) -> Column:
     return F.when(F.is_valid_utf8(raw.cast("string")), raw.cast("string"))
 
 
+def is_json(text: Column) -> Column:
+    """Whether text is one JSON value and nothing else; false for NULL.
+
+    The parser stops behind the first value, so the text is wrapped in a list,
+    which must then be complete and hold one element.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
+
+
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Deliveries with ``status``, decoded ``payload`` text (ok rows only) and ``items``.
 
@@ -35,12 +45,13 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     its own projection over the previous one's columns, so the payload is
     decoded and parsed once per row.
     """
+    # a repeated key is valid JSON; its last value counts
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     data = F.col("data")
     staged = (messages
               .withColumn("__b64", is_standard_base64(data))
               .withColumn("__text", payload_text(data))
-              .withColumn("__json", F.col("__text").isNotNull()
-                          & F.try_parse_json(F.col("__text")).isNotNull()))
+              .withColumn("__json", is_json(F.col("__text"))))
     status = (F.when(data.isNull() | (data == ""), F.lit("no_data"))
               .when(~F.col("__b64"), F.lit("bad_base64"))
               .when(~F.col("__json"), F.lit("bad_json"))

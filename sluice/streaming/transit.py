@@ -52,6 +52,7 @@ def write_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Write one micro-batch into its own ``load_batch`` partition (replay-safe)."""
     (batch.withColumn("load_batch", F.lit(batch_id).cast("bigint"))
      .withColumn("recorded_date", utc_date("recorded_at"))
+     .hint("rebalance", F.col("recorded_date"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_batch", "recorded_date").parquet(table_path))
 

@@ -65,12 +65,16 @@ def test_envelope_classes(spark):
         ("m7", t, "nyt-bestsellers", attrs, _b64([{"rank": 1}, {"rank": 2}])),
         ("m8", t, "nyt-bestsellers", attrs, _b64({"error": "quota"})),
         ("m9", t, "nyt-bestsellers", attrs, _b64(5)),
+        ("m10", t, "nyt-bestsellers", attrs, base64.b64encode(b'[{"a": 1}] x').decode()),
+        ("m11", t, "nyt-bestsellers", attrs, base64.b64encode(b'[1, 2], [3]').decode()),
+        ("m12", t, "nyt-bestsellers", attrs, base64.b64encode(b' {"a": 1, "a": 2} ').decode()),
     ]
     df = spark.createDataFrame(rows, feed_schema("book_messages"))
     got = {r.message_id: (r.status, r.items) for r in decode_envelopes(df).collect()}
     assert got == {"m1": ("no_data", None), "m2": ("no_data", None), "m3": ("bad_base64", None),
                    "m4": ("bad_base64", None), "m5": ("bad_json", None), "m6": ("bad_json", None),
-                   "m7": ("ok", 2), "m8": ("ok", 1), "m9": ("ok", None)}
+                   "m7": ("ok", 2), "m8": ("ok", 1), "m9": ("ok", None),
+                   "m10": ("bad_json", None), "m11": ("bad_json", None), "m12": ("ok", 1)}
 
 
 def test_redelivery_changes_nothing(spark):

@@ -17,18 +17,17 @@ def _sorted(rows):
     return sorted(rows, key=repr)
 
 
-def test_contains_join_blocked_path_equals_broadcast(spark):
+def test_contains_join_equals_brute_force(spark):
     rng = random.Random(7)
     words = ["united", "city", "rovers", "ab", "a", "", "fc united", "zz"]
     texts = spark.createDataFrame(
         [(i, " ".join(rng.choice(words) for _ in range(rng.randint(0, 6)))) for i in range(300)]
         + [(999, None)], "id int, t string")
     pats = spark.createDataFrame([(w,) for w in words], "p string")
-    small = joins.contains_join(texts, "t", pats, "p").select("id", "p")
-    blocked = joins.contains_join(texts, "t", pats, "p", max_broadcast_rows=1).select("id", "p")
     want = [(r.id, w) for r in texts.collect() if r.t is not None for w in words if w in r.t]
-    assert _sorted(spark_rows(small)) == _sorted(want)
-    assert _sorted(spark_rows(blocked)) == _sorted(want)
+    for gram in (2, 4):
+        got = joins.contains_join(texts, "t", pats, "p", gram=gram).select("id", "p")
+        assert _sorted(spark_rows(got)) == _sorted(want)
 
 
 def test_proximity_join_equals_brute_force(spark):
@@ -53,6 +52,8 @@ def test_nearest_place_equals_brute_force(spark):
     rng = random.Random(5)
     pts = [(i, rng.uniform(41.0, 41.2), rng.uniform(-87.8, -87.6)) for i in range(150)]
     places = [(f"addr{j:02d}", rng.uniform(41.0, 41.2), rng.uniform(-87.8, -87.6)) for j in range(40)]
+    pts += [(200, 10.0, 179.999), (201, 89.999, 12.0), (202, -89.9999, 0.0)]  # the 180th meridian and the poles
+    places += [("west", 10.0, -179.999), ("north", 89.999, -150.0), ("south", -89.9999, 180.0)]
     pts.append(pts[0])  # an identical copy keeps its own output row
     p = spark.createDataFrame(pts, "point_id int, latitude double, longitude double")
     pl = spark.createDataFrame(places, "address string, place_latitude double, place_longitude double")

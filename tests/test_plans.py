@@ -31,12 +31,11 @@ def test_proximity_join_is_an_equi_join(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_substring_join_blocks_when_patterns_are_many(spark):
+def test_substring_join_is_an_equi_join(spark):
     texts = spark.createDataFrame([(1, "abc united")], "id int, t string")
     pats = spark.createDataFrame([("united",), ("ab",)], "p string")
-    plan = _plan(joins.contains_join(texts, "t", pats, "p", max_broadcast_rows=1))
-    # Long patterns meet texts on trigram keys; only the short ones are tested by broadcast.
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+    plan = _plan(joins.contains_join(texts, "t", pats, "p", gram=3))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001, capsys):

@@ -92,3 +92,18 @@ def test_audience_sentiment_counts_brute_force(spark, sf001):
     for eid, w in want.iterrows():
         assert got[eid].comment_count == w["n"] and _close(got[eid].avg_sentiment, w["mean"])
         assert _close(got[eid].emotion_index, math.log10(w["n"] + 1) * (w["mean"] + 1))
+
+
+def test_publication_dates_in_every_form(spark):
+    texts = ["2022-05-01", "Jan 01, 2015", "March 2021", "2019", "2018-07", " 2001 ", "soon", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [str(r[0]) for r in df.select(book_reports.publication_date(df.t)).collect()]
+    assert got == ["2022-05-01", "2015-01-01", "2021-03-01", "2019-01-01", "2018-07-01", "2001-01-01",
+                   "None", "None", "None"]
+
+
+def test_audit_counts_rows_that_leave_nothing(spark):
+    raw = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "request_id string")
+    out = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("b", 1)], "request_id string, n int")
+    row = sports.audit("trends", out, ("request_id", "n", "day"), raw, "request_id").first()
+    assert (row.input_rows, row.skipped_rows, row.output_rows, row.missing_columns) == (5, 2, 4, ["day"])

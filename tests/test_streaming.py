@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -78,20 +80,22 @@ def test_board_stream_equals_batch_keys(spark, odd, scratch_dir):
     _same(out.select(*board.BOARD_KEY), keys)
 
 
-def test_comment_stream_equals_batch(spark, odd, scratch_dir):
+@pytest.mark.parametrize("order", ["published_at", "published_at desc", "comment_id"])
+def test_comments_count_whenever_they_land(spark, odd, scratch_dir, order):
     raw = read_table(spark, odd, "video_comments")
     landing = os.path.join(scratch_dir, "landing")
-    _land(raw, landing, 2)
-    _land(raw.limit(50), landing, 1)  # re-polled copies land again
-    cpath, totals = os.path.join(scratch_dir, "comments"), os.path.join(scratch_dir, "totals")
-    comments.start_comment_dedupe(spark, landing, cpath, os.path.join(scratch_dir, "ck1")).awaitTermination()
-    comments.start_video_totals(spark, cpath, totals, os.path.join(scratch_dir, "ck2")).awaitTermination()
-    got = comments.read_video_sentiment(spark, totals)
+    cpath, totals, ck = (os.path.join(scratch_dir, name) for name in ("comments", "totals", "ck"))
+    rows = raw.withColumn("third", F.ntile(3).over(Window.orderBy(F.expr(order.split()[0]).desc() if " " in order
+                                                                  else F.col(order))))
+    for third in (1, 2, 3, 2):  # the last landing repeats one
+        _land(rows.where(F.col("third") == third).drop("third"), landing, 1)
+        comments.start_comment_totals(spark, landing, cpath, totals, ck).awaitTermination()
     scored = sports.comments_table(raw)
     want = scored.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("comments"), F.avg("sentiment_score").alias("mean_sentiment"),
         F.max("published_at").alias("last_comment_at"))
-    _same(got, want)
+    _same(comments.read_video_sentiment(spark, totals), want)
+    assert spark.read.parquet(cpath).count() == scored.count()
 
 
 def test_catalogue_stream_equals_batch_and_redelivery_is_harmless(spark, odd, scratch_dir):
