@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.windows import top_n_per_group
@@ -31,7 +31,7 @@ VOLUME_ITEM = (
     "array<struct<id:string, volumeInfo:struct<title:string, authors:array<string>, "
     "publishedDate:string, pageCount:bigint, categories:array<string>, averageRating:double, "
     "ratingsCount:bigint, industryIdentifiers:array<struct<type:string, identifier:string>>>, "
-    "saleInfo:struct<listPrice:struct<amount:double>>, accessInfo:string>>")
+    "saleInfo:struct<listPrice:struct<amount:double, currencyCode:string>>, accessInfo:string>>")
 EDITION_ITEM = (
     "array<struct<key:string, title:string, isbn_13:array<string>, authors:array<struct<name:string>>, "
     "publish_date:string, number_of_pages:bigint, subjects:array<string>, "
@@ -74,12 +74,16 @@ def bestseller_candidates(messages: DataFrame) -> DataFrame:
             .where(F.col("isbn13").isNotNull()))
 
 
+def _volume_isbn(it: Column) -> Column:
+    first13 = F.get(F.filter(it["volumeInfo"]["industryIdentifiers"],
+                             lambda x: x["type"] == "ISBN_13"), 0)["identifier"]
+    return F.regexp_replace(first13, "-", "")
+
+
 def volume_candidates(messages: DataFrame) -> DataFrame:
     """Catalogue volumes keyed by their first ISBN-13 identifier (13 characters)."""
     it = F.col("it")
-    first13 = F.get(F.filter(it["volumeInfo"]["industryIdentifiers"],
-                             lambda x: x["type"] == "ISBN_13"), 0)["identifier"]
-    isbn = F.regexp_replace(first13, "-", "")
+    isbn = _volume_isbn(it)
     return (_items(messages, "google-books", VOLUME_ITEM)
             .select("message_id", "publish_time", isbn.alias("isbn13"),
                     it["volumeInfo"]["averageRating"].alias("average_rating"),
@@ -236,3 +240,25 @@ def pending_book_isbns(spark: SparkSession, base_dir: str, as_of: dt.date = DEFA
     return (keys.join(seen, "isbn13", "left")
             .where(F.col("last_ingest_date").isNull() | (F.col("last_ingest_date") <= F.lit(fresh_from)))
             .select("isbn13", "last_ingest_date"))
+
+
+def volume_price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of a book's catalogue list price from one ingest date to the next.
+
+    Each currency has its own series.  A date's price is the one published
+    last, the highest of those published at once; dates without a price are
+    passed over.
+    """
+    price = F.col("it")["saleInfo"]["listPrice"]
+    prices = (_items(_messages(spark, base_dir), "google-books", VOLUME_ITEM)
+              .select("publish_time", "ingest_date", _volume_isbn(F.col("it")).alias("isbn13"),
+                      price["currencyCode"].alias("currency_code"), price["amount"].alias("price"))
+              .where((F.length("isbn13") == 13) & F.col("ingest_date").isNotNull() & F.col("price").isNotNull())
+              .groupBy("isbn13", "currency_code", "ingest_date")
+              .agg(F.max(F.struct("publish_time", "price"))["price"].alias("price")))
+    series = Window.partitionBy("isbn13", "currency_code").orderBy("ingest_date")
+    return (prices.withColumn("previous_date", F.lag("ingest_date").over(series))
+            .withColumn("previous_price", F.lag("price").over(series))
+            .where(F.col("price") != F.col("previous_price"))
+            .select("isbn13", "currency_code", "ingest_date", "previous_date", "previous_price", "price",
+                    F.round(F.col("price") - F.col("previous_price"), 2).alias("price_change")))

@@ -128,3 +128,24 @@ SELECT k.isbn13, s.last_ingest_date
 FROM k LEFT JOIN s ON s.isbn13 = k.isbn13
 WHERE s.last_ingest_date IS NULL OR s.last_ingest_date <= DATE '2025-05-25' - 7
 """
+
+VOLUME_PRICE_GAPS_SQL = f"""
+WITH ok AS (SELECT * FROM ({DECODED_MESSAGES_SQL})
+            WHERE status = 'ok' AND subscription = 'google-books' AND json_type(payload) = 'ARRAY'),
+i AS (SELECT publish_time, CAST(attributes.ingest_date AS DATE) AS ingest_date,
+             unnest(from_json(payload, '[{{"volumeInfo":{{"industryIdentifiers":[{{"type":"VARCHAR",
+               "identifier":"VARCHAR"}}]}},"saleInfo":{{"listPrice":{{"amount":"DOUBLE",
+               "currencyCode":"VARCHAR"}}}}}}]')) AS it FROM ok),
+c AS (SELECT publish_time, ingest_date, it.saleInfo.listPrice.amount AS price,
+             it.saleInfo.listPrice.currencyCode AS currency_code,
+             replace(list_filter(it.volumeInfo.industryIdentifiers, lambda x: x.type = 'ISBN_13')[1].identifier,
+                     '-', '') AS isbn13 FROM i),
+p AS (SELECT * FROM c WHERE length(isbn13) = 13 AND ingest_date IS NOT NULL AND price IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY isbn13, currency_code, ingest_date
+                                 ORDER BY publish_time DESC, price DESC) = 1),
+g AS (SELECT *, lag(ingest_date) OVER w AS previous_date, lag(price) OVER w AS previous_price FROM p
+      WINDOW w AS (PARTITION BY isbn13, currency_code ORDER BY ingest_date))
+SELECT isbn13, currency_code, ingest_date, previous_date, previous_price, price,
+       round(price - previous_price, 2) AS price_change
+FROM g WHERE price <> previous_price
+"""

@@ -433,3 +433,26 @@ def station_headway(spark: SparkSession, base_dir: str) -> DataFrame:
     return (gaps.groupBy("transit_system", "station_id", "route_id")
             .agg(F.count(F.lit(1)).alias("gaps"), F.avg("gap_minutes").alias("mean_headway_minutes"),
                  F.stddev_samp("gap_minutes").alias("headway_stddev_minutes")))
+
+
+def vehicle_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each cta train takes from approaching a station until it heads
+    for the next one.
+
+    A visit is a run of positions with the same next station; one without an
+    approaching position has no row, and the last one no departure.
+    """
+    use_utc(spark)
+    positions = (read_table(spark, base_dir, "train_positions").where(F.col("source") == "cta")
+                 .select("vehicle_id", "next_station_id", "recorded_at", "is_approaching").distinct())
+    in_order = Window.partitionBy("vehicle_id").orderBy("recorded_at", "next_station_id")
+    moved = ~F.col("next_station_id").eqNullSafe(F.lag("next_station_id").over(in_order))
+    visits = (positions.withColumn("moved", moved.cast("int"))
+              .withColumn("visit", F.sum("moved").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("vehicle_id", "visit")
+              .agg(F.first("next_station_id").alias("station_id"), F.min("recorded_at").alias("started_at"),
+                   F.min(F.when(F.col("is_approaching") == "1", F.col("recorded_at"))).alias("approached_at")))
+    departed = F.lead("started_at").over(Window.partitionBy("vehicle_id").orderBy("visit"))
+    minutes = (F.unix_micros("departed_at") - F.unix_micros("approached_at")) / 60_000_000.0
+    return (visits.withColumn("departed_at", departed).where(F.col("approached_at").isNotNull())
+            .select("vehicle_id", "station_id", "approached_at", "departed_at", minutes.alias("dwell_minutes")))

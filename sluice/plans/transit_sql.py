@@ -184,3 +184,18 @@ SELECT transit_system, station_id, route_id, COUNT(*) AS gaps, AVG(gap) AS mean_
        STDDEV_SAMP(gap) AS headway_stddev_minutes
 FROM g WHERE gap IS NOT NULL GROUP BY 1, 2, 3
 """
+
+VEHICLE_DWELL_SQL = """
+WITH p AS (SELECT DISTINCT vehicle_id, next_station_id, recorded_at, is_approaching
+           FROM train_positions WHERE source = 'cta'),
+m AS (SELECT *, next_station_id IS DISTINCT FROM lag(next_station_id) OVER w AS moved FROM p
+      WINDOW w AS (PARTITION BY vehicle_id ORDER BY recorded_at, next_station_id, is_approaching)),
+n AS (SELECT *, sum(moved::INT) OVER (PARTITION BY vehicle_id
+             ORDER BY recorded_at, next_station_id, is_approaching ROWS UNBOUNDED PRECEDING) AS visit FROM m),
+v AS (SELECT vehicle_id, visit, min(next_station_id) AS station_id, min(recorded_at) AS started_at,
+             min(recorded_at) FILTER (is_approaching = '1') AS approached_at FROM n GROUP BY vehicle_id, visit),
+d AS (SELECT *, lead(started_at) OVER (PARTITION BY vehicle_id ORDER BY visit) AS departed_at FROM v)
+SELECT vehicle_id, station_id, approached_at, departed_at,
+       (epoch_us(departed_at) - epoch_us(approached_at)) / 60000000.0 AS dwell_minutes
+FROM d WHERE approached_at IS NOT NULL
+"""

@@ -24,6 +24,7 @@ CASES = [
     (books.book_availability, books_sql.BOOK_AVAILABILITY_SQL),
     (books.genre_books, books_sql.GENRE_BOOKS_SQL),
     (books.pending_book_isbns, books_sql.PENDING_BOOK_ISBNS_SQL),
+    (books.volume_price_gaps, books_sql.VOLUME_PRICE_GAPS_SQL),
 ]
 
 

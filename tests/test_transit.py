@@ -33,6 +33,7 @@ def con(sf001):
     (transit.station_wait_deviation, transit_sql.STATION_WAIT_DEVIATION_SQL),
     (transit.nearest_position_for_prediction, transit_sql.NEAREST_POSITION_FOR_PREDICTION_SQL),
     (transit.station_headway, transit_sql.STATION_HEADWAY_SQL),
+    (transit.vehicle_dwell, transit_sql.VEHICLE_DWELL_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_reference_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
