@@ -47,22 +47,70 @@ def clean_isbn(col: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(col, "-", "")), F.lit(""))
 
 
-def _items(messages: DataFrame, subscription: str, schema: str) -> DataFrame:
-    """One row per list element of the usable deliveries of one subscription."""
-    decoded = decode_envelopes(messages.where(F.col("subscription") == subscription))
+def delivered_items(messages: DataFrame) -> DataFrame:
+    """One row per element of every delivered list: its ``item_index``, its
+    JSON text ``item``, and whether it ``is_object``.
+
+    Elements are told apart before they are read as records, so an odd one
+    does not spoil its neighbours.
+    """
+    decoded = decode_envelopes(messages)
     # Exploding NULL yields no rows, so rejected and non-list payloads drop out
     # without a filter over the decoded columns (which would decode twice).
     is_list = (F.col("status") == "ok") & (F.regexp_extract("payload", r"^\s*(\S)", 1) == "[")
-    return decoded.select("message_id", "publish_time",
-                          F.to_date(F.col("attributes.ingest_date")).alias("ingest_date"),
-                          F.explode(F.when(is_list, F.from_json("payload", schema))).alias("it"))
+    payload = F.when(is_list, F.col("payload"))
+    kinds = F.expr("transform(variant_get(parse_json(__list), '$', 'array<variant>'), "
+                   "v -> startswith(schema_of_variant(v), 'OBJECT'))")
+    return (decoded.withColumn("__list", payload)
+            .select("message_id", "publish_time", "subscription", "data",
+                    F.to_date(F.col("attributes.ingest_date")).alias("ingest_date"),
+                    F.posexplode(F.arrays_zip(F.from_json("__list", "array<string>").alias("item"),
+                                              kinds.alias("is_object"))).alias("item_index", "e"))
+            .select("*", "e.item", "e.is_object").drop("e"))
+
+
+def _record(schema: str) -> Column:
+    """The record in ``item``, read by the element type of a list schema."""
+    return F.from_json("item", schema.removeprefix("array<")[:-1])
+
+
+def _items(messages: DataFrame, subscription: str, schema: str) -> DataFrame:
+    """One row per JSON object in the usable deliveries of one subscription."""
+    return (delivered_items(messages.where(F.col("subscription") == subscription)).where("is_object")
+            .select("message_id", "publish_time", "ingest_date", _record(schema).alias("it")))
+
+
+def _bestseller_isbn(it: Column) -> Column:
+    return F.coalesce(clean_isbn(it["primary_isbn13"]), clean_isbn(it["isbn13"]),
+                      clean_isbn(F.get(it["isbns"], 0)["isbn13"]))
+
+
+def _edition_isbn(it: Column) -> Column:
+    return F.get(F.filter(F.transform(it["isbn_13"], clean_isbn), lambda x: x.isNotNull()), 0)
+
+
+def quarantined(messages: DataFrame) -> DataFrame:
+    """What the catalogue tables can't take in, with the reason and the payload
+    for a replay: whole deliveries (``item_index`` NULL) and single items."""
+    columns = ["message_id", "publish_time", "subscription", "item_index", "error", "data"]
+    isbn = {"nyt-bestsellers": _bestseller_isbn(_record(BESTSELLER_ITEM)),
+            "google-books": F.when(F.length(_volume_isbn(_record(VOLUME_ITEM))) == 13, F.lit("ok")),
+            "open-library": _edition_isbn(_record(EDITION_ITEM))}
+    decoded = decode_envelopes(messages)
+    known = F.coalesce(F.col("subscription").isin(*isbn), F.lit(False))
+    deliveries = decoded.withColumn("item_index", F.lit(None).cast("int")).withColumn(
+        "error", F.when(F.col("status") != "ok", F.col("status")).when(~known, F.lit("unknown_subscription"))
+        .when(F.regexp_extract("payload", r"^\s*(\S)", 1) != "[", F.lit("not_list")))
+    found = F.coalesce(*(F.when(F.col("subscription") == name, value) for name, value in isbn.items()))
+    items = delivered_items(messages.where(known)).withColumn(
+        "error", F.when(~F.col("is_object"), F.lit("not_object")).when(found.isNull(), F.lit("no_isbn13")))
+    return deliveries.select(columns).unionByName(items.select(columns)).where(F.col("error").isNotNull())
 
 
 def bestseller_candidates(messages: DataFrame) -> DataFrame:
     """Bestseller-list items keyed by ISBN-13; items without one are skipped."""
     it = F.col("it")
-    isbn = F.coalesce(clean_isbn(it["primary_isbn13"]), clean_isbn(it["isbn13"]),
-                      clean_isbn(F.get(it["isbns"], 0)["isbn13"]))
+    isbn = _bestseller_isbn(it)
     return (_items(messages, "nyt-bestsellers", BESTSELLER_ITEM)
             .select("message_id", "publish_time", isbn.alias("isbn13"),
                     F.to_date(it["_bestseller_date"]).alias("bestseller_date"),
@@ -101,7 +149,7 @@ def volume_candidates(messages: DataFrame) -> DataFrame:
 def edition_candidates(messages: DataFrame) -> DataFrame:
     """Library editions keyed by their first non-empty ISBN-13, with a cover fallback."""
     it = F.col("it")
-    isbn = F.get(F.filter(F.transform(it["isbn_13"], clean_isbn), lambda x: x.isNotNull()), 0)
+    isbn = _edition_isbn(it)
     names = F.filter(F.transform(it["authors"], lambda a: a["name"]), lambda n: n.isNotNull())
     return (_items(messages, "open-library", EDITION_ITEM)
             .select("message_id", "publish_time", isbn.alias("isbn13"), "ingest_date",

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.books import (
     BESTSELLER_KEY, EDITION_KEY, VOLUME_KEY, bestseller_candidates, edition_candidates,
-    volume_candidates,
+    quarantined, volume_candidates,
 )
 from sluice.session import use_utc
 from sluice.sources.sinks import upsert_partitions
@@ -30,13 +30,18 @@ TABLES = {
 ORDER = ("publish_time", "message_id")
 
 
-def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Merge one batch of deliveries into all three tables under ``root``.
+def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+    """Merge one batch of deliveries into all three tables under ``root``, and
+    write what they can't take in to ``quarantine``.
 
-    The merge is idempotent, so a replayed batch needs no batch id.
+    The merges are idempotent, and the quarantine has a partition for each
+    batch, which a replay replaces.
     """
     batch.persist()
     try:
+        (quarantined(batch).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_batch").parquet(f"{root.rstrip('/')}/quarantine"))
         for name, (candidates, keys) in TABLES.items():
             upsert_partitions(spark, candidates(batch), f"{root.rstrip('/')}/{name}", keys, ORDER,
                               "ingest_date", f"{root.rstrip('/')}/_staging")
@@ -53,7 +58,7 @@ def start_catalogue_merge(spark: SparkSession, source: str, root: str, checkpoin
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, _bid: merge_deliveries(spark, df, root)))
+              .foreachBatch(lambda df, batch_id: merge_deliveries(spark, df, root, batch_id)))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     return writer.start()
@@ -65,3 +70,10 @@ def read_catalogue(spark: SparkSession, root: str, name: str) -> DataFrame:
     keys = TABLES[name][1]
     values = [c for c in table.columns if c not in keys and c not in ORDER]
     return table.withColumn("ingest_date", F.col("ingest_date").cast("date")).select(*keys, *values)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries and items that the tables under ``root`` have not taken in."""
+    schema = ("message_id string, publish_time timestamp, subscription string, item_index int, error string, "
+              "data string, load_batch long")
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/quarantine").drop("load_batch")

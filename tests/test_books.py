@@ -92,3 +92,22 @@ def test_redelivery_changes_nothing(spark):
     a = [tuple(r) for r in books.bestsellers_table(once).collect()]
     b = [tuple(r) for r in books.bestsellers_table(twice).collect()]
     assert a == b and len(a) == 1 and a[0][0] == "9780000000001" and a[0][7] == "B"
+
+
+def test_quarantine_holds_what_is_not_loaded(spark):
+    t = dt.datetime(2025, 1, 5, tzinfo=dt.timezone.utc)
+    attrs = ("nyt", "2025-01-05")
+    good = {"rank": 1, "primary_isbn13": "9780000000001"}
+    rows = [("m1", t, "nyt-bestsellers", attrs, _b64([good, 5, {"rank": 2}, "x", None, good | {"rank": "odd"}])),
+            ("m2", t, "nyt-bestsellers", attrs, _b64(good)), ("m3", t, "elsewhere", attrs, _b64([good])),
+            ("m4", t, "google-books", attrs, "!"), ("m5", t, None, attrs, _b64([])),
+            ("m6", t, "open-library", attrs, _b64([])),
+            ("m7", t, "google-books", attrs, _b64([{"volumeInfo": {"industryIdentifiers": [
+                {"type": "ISBN_13", "identifier": "978"}]}}])),
+            ("m8", t, "open-library", attrs, _b64([{"isbn_13": ["", "978-0000000002"]}, {"isbn_13": []}]))]
+    df = spark.createDataFrame(rows, feed_schema("book_messages"))
+    got = {(r.message_id, r.item_index, r.error) for r in books.quarantined(df).collect()}
+    assert got == {("m1", 1, "not_object"), ("m1", 2, "no_isbn13"), ("m1", 3, "not_object"), ("m1", 4, "not_object"),
+                   ("m2", None, "not_list"), ("m3", None, "unknown_subscription"), ("m4", None, "bad_base64"),
+                   ("m5", None, "unknown_subscription"), ("m7", 0, "no_isbn13"), ("m8", 1, "no_isbn13")}
+    assert books.bestseller_candidates(df).count() == 2 and books.edition_candidates(df).count() == 1
