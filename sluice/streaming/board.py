@@ -1,10 +1,7 @@
-"""Streaming reduction of the platform board to one row per station, line,
-destination and recorded minute.
+"""Streaming minutes board, one row per station, line, destination and minute.
 
-State is one entry per key, kept until the watermark on the minute passes it,
-so memory is bounded by the keys of the last ``delay`` of event time.  Rows
-later than the watermark are late data and are dropped by design; choose the
-delay to cover the feed's lateness.
+The table remembers which minutes it holds, month by month, so a row counts
+however late it lands.
 """
 
 from __future__ import annotations
@@ -13,32 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.functions.time import utc_date
 from sluice.session import use_utc
 from sluice.sources.tables import feed_schema
+from sluice.streaming.incremental import ingest_incremental, store_unseen
 
 BOARD_KEY = ("station_code", "train_line", "destination_name", "recorded_minute")
 BOARD_COLUMNS = (*BOARD_KEY, "prediction_id", "minutes_to_arrival", "recorded_at")
 
 
-def dedupe_per_minute(board: DataFrame, delay: str = "60 days") -> DataFrame:
-    """One row per (station, line, destination, minute); NULL keys group together."""
-    return (board.withColumn("recorded_minute", F.date_trunc("minute", "recorded_at"))
-            .withWatermark("recorded_minute", delay)
-            .dropDuplicates(list(BOARD_KEY))
-            .select(*BOARD_COLUMNS))
+def start_board_dedupe(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,
+                       processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stream landed board files (folder or glob) into a deduplicated Parquet table."""
+    use_utc(spark)
 
+    def by_minute(board: DataFrame) -> DataFrame:
+        return (board.withColumn("recorded_minute", F.date_trunc("minute", "recorded_at")).select(*BOARD_COLUMNS)
+                .withColumn("recorded_month", F.trunc(utc_date("recorded_at"), "month")))
 
-def start_board_dedupe(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,
-                       delay: str = "60 days", processing_time: str | None = None) -> StreamingQuery:
-    """Stream landed board files (folder or glob) into a deduplicated Parquet table.
+    return ingest_incremental(
+        spark, source, feed_schema("platform_minutes"), by_minute,
+        lambda batch, batch_id: store_unseen(batch, batch_id, table_path, BOARD_KEY, "recorded_month"),
+        checkpoint_path, processing_time=processing_time, max_files_per_trigger=max_files_per_trigger)
 
-    The file sink commits each micro-batch in its metadata log, so output is
-    exactly once across restarts from the checkpoint.
-    """
-    use_utc(spark)
-    board = spark.readStream.schema(feed_schema("platform_minutes")).parquet(source)
-    writer = (dedupe_per_minute(board, delay).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint_path).outputMode("append"))
-    writer = (writer.trigger(processingTime=processing_time) if processing_time
-              else writer.trigger(availableNow=True))
-    return writer.start(table_path)
+
+def read_board(spark: SparkSession, table_path: str) -> DataFrame:
+    """The deduplicated board."""
+    return spark.read.parquet(table_path).select(*BOARD_COLUMNS)

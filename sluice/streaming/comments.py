@@ -16,30 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.time import utc_date
 from sluice.plans.sports import comments_table
 from sluice.session import use_utc
-from sluice.sources.sinks import path_exists
 from sluice.sources.tables import feed_schema
+from sluice.streaming.incremental import batch_partition_sink, ingest_incremental, store_unseen
 
 
 def add_comments(batch: DataFrame, batch_id: int, comments_path: str, totals_path: str) -> None:
     """Store a batch's unseen comments and their share of the video totals."""
-    spark = batch.sparkSession
     comments = comments_table(batch).withColumn("published_month", F.trunc(utc_date("published_at"), "month"))
-    if path_exists(spark, comments_path):
-        known = (spark.read.schema("comment_id string, load_batch long, published_month date").parquet(comments_path)
-                 .where(F.col("load_batch") < batch_id).select("published_month", "comment_id"))
-        comments = comments.join(known, ["published_month", "comment_id"], "left_anti")
-
-    def write(df: DataFrame, path: str, *partitions: str) -> None:
-        (df.withColumn("load_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_batch", *partitions).parquet(path))
-
-    write(comments, comments_path, "published_month")
-    added = (spark.read.schema(comments.schema.add("load_batch", "long")).parquet(comments_path)
-             .where(F.col("load_batch") == batch_id))
-    write(added.groupBy("video_id").agg(
+    added = store_unseen(comments, batch_id, comments_path, ["comment_id"], "published_month")
+    totals = added.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("comments"), F.sum("sentiment_score").alias("sentiment_sum"),
-        F.max("published_at").alias("last_comment_at")), totals_path)
+        F.max("published_at").alias("last_comment_at"))
+    batch_partition_sink(totals_path)(totals, batch_id)
 
 
 def start_comment_totals(spark: SparkSession, source: str, comments_path: str, totals_path: str,
@@ -47,14 +35,10 @@ def start_comment_totals(spark: SparkSession, source: str, comments_path: str, t
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream landed comment files (folder or glob) into comments and totals."""
     use_utc(spark)
-    reader = spark.readStream.schema(feed_schema("video_comments"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: add_comments(df, batch_id, comments_path, totals_path)))
-    writer = (writer.trigger(processingTime=processing_time) if processing_time
-              else writer.trigger(availableNow=True))
-    return writer.start()
+    return ingest_incremental(
+        spark, source, feed_schema("video_comments"), lambda df: df,
+        lambda batch, batch_id: add_comments(batch, batch_id, comments_path, totals_path), checkpoint_path,
+        processing_time=processing_time, max_files_per_trigger=max_files_per_trigger)
 
 
 def read_video_sentiment(spark: SparkSession, totals_path: str) -> DataFrame:

@@ -9,12 +9,15 @@ output (for example one partition per batch id).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from sluice.sources.sinks import path_exists
 
 
 def ingest_incremental(spark: SparkSession, path: str, schema: StructType | str,
@@ -42,3 +45,23 @@ def batch_partition_sink(table_path: str, partition_by: tuple[str, ...] = ()) ->
          .partitionBy("load_batch", *partition_by).parquet(table_path))
 
     return write
+
+
+def store_unseen(rows: DataFrame, batch_id: int, table_path: str, keys: Sequence[str], period: str) -> DataFrame:
+    """Store one row for each key that no earlier batch has stored, and return
+    the rows stored.
+
+    The table itself is what the stream remembers, so no row is too late.
+    Rows with equal keys must agree in ``period``, a partition column; only
+    the periods of the batch are searched.  NULL keys equal NULL keys.  A
+    replayed batch replaces its own rows.
+    """
+    spark, fresh = rows.sparkSession, rows.dropDuplicates(list(keys))
+    schema = StructType([*fresh.schema.fields, StructField("load_batch", LongType())])
+    if path_exists(spark, table_path):
+        known = (spark.read.schema(schema).parquet(table_path).where(F.col("load_batch") < batch_id)
+                 .select(*(F.col(k).alias(f"__{k}") for k in (period, *keys))))
+        same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in (period, *keys)))
+        fresh = fresh.join(known, same, "left_anti")
+    batch_partition_sink(table_path, (period,))(fresh, batch_id)
+    return spark.read.schema(schema).parquet(table_path).where(F.col("load_batch") == batch_id)

@@ -71,10 +71,12 @@ def test_transit_load_adds_new_optional_columns(spark, odd, scratch_dir):
 def test_board_stream_equals_batch_keys(spark, odd, scratch_dir):
     raw = read_table(spark, odd, "platform_minutes")
     landing = os.path.join(scratch_dir, "landing")
-    _land(raw, landing, 3)
     table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
-    board.start_board_dedupe(spark, landing, table, ck).awaitTermination()
-    out = spark.read.parquet(table)
+    late = F.col("recorded_at") < F.expr("timestamp '2025-03-20'")
+    for part in (raw.where(~late), raw.where(late), raw.limit(50)):  # the oldest rows land last, some again
+        _land(part, landing, 1)
+        board.start_board_dedupe(spark, landing, table, ck).awaitTermination()
+    out = board.read_board(spark, table)
     keys = raw.select("station_code", "train_line", "destination_name",
                       F.date_trunc("minute", "recorded_at").alias("recorded_minute")).distinct()
     _same(out.select(*board.BOARD_KEY), keys)
