@@ -95,8 +95,8 @@ def content_performance(spark: SparkSession, base_dir: str, min_videos: int = 5)
         "event_id",
         margin_band(F.abs(F.col("home_score") - F.col("away_score"))).alias("margin_band"),
         match_result(F.col("home_score"), F.col("away_score")).alias("result"))
-    vids = (event_videos(t.videos).join(events, "event_id")
-            .join(t.videos.select("video_id", "content_type"), "video_id")
+    vids = (t.videos.select("video_id", "published_at", "content_type",
+                            F.explode("related_event_ids").alias("event_id")).join(events, "event_id")
             .join(_latest_metrics(t.metrics), "video_id"))
     views = F.coalesce(F.col("view_count"), F.lit(0))
     scored = vids.select(
@@ -122,9 +122,10 @@ def _decay(series: DataFrame, prefix: str) -> DataFrame:
     observed day (``{prefix}_start_day``, 0 when the event day itself is
     observed).
 
-    The half-life is the number of days after the start until the value is at
-    most half of the start value (NULL when the start value is not positive or
-    never halves); retention is the value 7 days after the start over the
+    The half-life is the number of days after the event until the value is at
+    most half of that of the event day (NULL when that is missing, not
+    positive or never halves); the observed half-life counts from the start
+    instead.  Retention is the value 7 days after the start over the
     start value.  The daily series holds at most one entry per day of the
     horizon, so everything is read from that short array after one grouping.
     """
@@ -135,8 +136,11 @@ def _decay(series: DataFrame, prefix: str) -> DataFrame:
 
     start = F.get(daily, 0)
     start_day, start_value = start["day_offset"], start["value"]
-    halved = F.get(F.filter(daily, lambda x: (x["day_offset"] > start_day) & (start_value > 0)
-                            & (x["value"] <= start_value / 2)), 0)["day_offset"]
+
+    def halved(day: Column, value: Column) -> Column:
+        return F.get(F.filter(daily, lambda x: (x["day_offset"] > day) & (value > 0)
+                              & (x["value"] <= value / 2)), 0)["day_offset"] - day
+
     grouped = series.groupBy("event_id").agg(
         F.array_sort(F.collect_list(F.struct("day_offset", "value"))).alias(f"{prefix}_daily"))
     return grouped.select(
@@ -144,7 +148,8 @@ def _decay(series: DataFrame, prefix: str) -> DataFrame:
         *[on_day(F.lit(d)).alias(f"{prefix}_day{d}") for d in (0, *DECAY_DAYS)],
         f"{prefix}_daily",
         start_day.alias(f"{prefix}_start_day"),
-        (halved - start_day).alias(f"{prefix}_half_life_days"),
+        halved(F.lit(0), on_day(F.lit(0))).alias(f"{prefix}_half_life_days"),
+        halved(start_day, start_value).alias(f"{prefix}_observed_half_life_days"),
         F.try_divide(on_day(start_day + 7).cast("double"),
                      F.nullif(start_value.cast("double"), F.lit(0.0))).alias(f"{prefix}_retention_7d"))
 
@@ -162,8 +167,8 @@ def impact_decay(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataF
     t = SportsTables(spark, base_dir)
     events = t.events.select("event_id", "event_name", "event_date")
     # A video's first snapshot has no earlier one to gain from; leave it out.
-    first = t.metrics.groupBy("video_id").agg(F.min("snapshot_date").alias("first_snapshot"))
-    gains = (t.metrics.select("video_id", "snapshot_date", "daily_views").join(first, "video_id")
+    first = F.min("snapshot_date").over(Window.partitionBy("video_id"))
+    gains = (t.metrics.select("video_id", "snapshot_date", "daily_views", first.alias("first_snapshot"))
              .where(F.col("snapshot_date") > F.col("first_snapshot")).drop("first_snapshot"))
     views = (event_videos(t.videos).select("event_id", "video_id")
              .join(events, "event_id")
@@ -178,32 +183,31 @@ def impact_decay(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataF
 
 
 def audience_sentiment(spark: SparkSession, base_dir: str, min_comments: int = 100,
-                       days: int = 14, top_video_days: int = 3, accuracy: int = 10_000) -> DataFrame:
+                       days: int = 14, top_video_days: int = 10) -> DataFrame:
     """Per event: sentiment of comments on its videos over days 0..``days`` after it.
 
     Reports class counts (positive above 0.5, negative below -0.5), mean and
-    approximate quartiles of the score, the busiest video-days, and an
+    quartiles of the score, the busiest video-days, and an
     emotion index ``log10(comments + 1) * (mean sentiment + 1)``; events with
-    fewer than ``min_comments`` comments are dropped.
+    fewer than ``min_comments`` comments are dropped.  Comments are counted per
+    video, day and score before they meet the events.
     """
     t = SportsTables(spark, base_dir)
     events = t.events.select("event_id", "event_name", "event_date")
     links = event_videos(t.videos).select("event_id", "video_id").join(events, "event_id")
-    rows = (t.comments.select("comment_id", "video_id", "published_at", "sentiment_score")
-            .join(links, "video_id")
-            .withColumn("day", utc_date("published_at"))
+    rows = (t.comments.groupBy("video_id", utc_date("published_at").alias("day"), "sentiment_score")
+            .agg(F.count(F.lit(1)).alias("n")).join(links, "video_id")
             .withColumn("day_offset", F.datediff("day", "event_date"))
             .where(F.col("day_offset").between(0, days)))
-    s = F.col("sentiment_score")
+    s, n = F.col("sentiment_score"), F.col("n")
+    number = lambda which: F.coalesce(F.sum(F.when(which, n)), F.lit(0))
+    mean = F.sum(s * n) / F.sum(n)
     per_event = rows.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("comment_count"),
-        F.count_if(s > 0.5).alias("positive_comments"),
-        F.count_if(s.between(-0.5, 0.5)).alias("neutral_comments"),
-        F.count_if(s < -0.5).alias("negative_comments"),
-        F.avg(s).alias("avg_sentiment"),
-        F.percentile_approx(s, [0.25, 0.75], accuracy).alias("q"))
+        F.sum(n).alias("comment_count"), number(s > 0.5).alias("positive_comments"),
+        number(s.between(-0.5, 0.5)).alias("neutral_comments"), number(s < -0.5).alias("negative_comments"),
+        mean.alias("avg_sentiment"), F.percentile(s, [0.25, 0.75], n).alias("q"))
     video_days = rows.groupBy("event_id", "video_id", "day").agg(
-        F.count(F.lit(1)).alias("comments"), F.avg(s).alias("avg_sentiment"))
+        F.sum(n).alias("comments"), mean.alias("avg_sentiment"))
     ranked = video_days.withColumn("rn", F.row_number().over(
         Window.partitionBy("event_id").orderBy(F.col("comments").desc(), "video_id", "day")))
     top = (ranked.where(F.col("rn") <= top_video_days)

@@ -10,6 +10,8 @@ replayed batch or a redelivered message leaves the tables as they were.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,8 +32,9 @@ TABLES = {
 ORDER = ("publish_time", "message_id")
 
 
-def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
-    """Merge one batch of deliveries into all three tables under ``root``, and
+def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
+                     tables: Sequence[str] = tuple(TABLES)) -> None:
+    """Merge one batch of deliveries into the named tables under ``root``, and
     write what they can't take in to ``quarantine``.
 
     The merges are idempotent, and the quarantine has a partition for each
@@ -42,7 +45,8 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id:
         (quarantined(batch).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(f"{root.rstrip('/')}/quarantine"))
-        for name, (candidates, keys) in TABLES.items():
+        for name in tables:
+            candidates, keys = TABLES[name]
             upsert_partitions(spark, candidates(batch), f"{root.rstrip('/')}/{name}", keys, ORDER,
                               "ingest_date", f"{root.rstrip('/')}/_staging")
     finally:
@@ -51,14 +55,15 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id:
 
 def start_catalogue_merge(spark: SparkSession, source: str, root: str, checkpoint_path: str,
                           processing_time: str | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream landed delivery files (folder or glob) into the catalogue tables."""
+                          max_files_per_trigger: int | None = None,
+                          tables: Sequence[str] = tuple(TABLES)) -> StreamingQuery:
+    """Stream landed delivery files (folder or glob) into the named catalogue tables."""
     use_utc(spark)
     reader = spark.readStream.schema(feed_schema("book_messages"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: merge_deliveries(spark, df, root, batch_id)))
+              .foreachBatch(lambda df, batch_id: merge_deliveries(spark, df, root, batch_id, tables)))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     return writer.start()
