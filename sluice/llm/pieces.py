@@ -24,8 +24,8 @@ NO_BOUNDARY = r"[\s\x0b\p{Z}\p{C}][ \n]"
 MARKS = range(0xE000, 0xF8FF)
 #: Marks that are tokens of their own at the end of a word.
 ENDINGS = ".,;:!?%&$#*"
-#: Encoded pieces after which a worker remembers no more, about 120 MB.
-REMEMBERED = 600_000
+#: Encoded pieces after which a worker remembers no more, about 70 MB.
+REMEMBERED = 500_000
 #: Pieces that are encoded in one call, with a special token between them.
 AT_A_TIME = 64
 
@@ -103,18 +103,23 @@ def encode_pieces(pieces: list[str], path: str, load: Callable = load_tokenizer,
     Words are encoded apart from the marks that end them.  Those met before in
     this worker come from memory.
     """
-    known, parts = _memory(path), []
-    for piece in pieces:
-        word = piece.rstrip(endings)
-        parts.append((word, piece[len(word):]) if word and word[-1].isalnum() else (piece, ""))
-    new = [part for part in {part for pair in parts for part in pair} if part not in known]
-    fresh = {}
+    known = _memory(path)
+    words = [piece.rstrip(endings) for piece in pieces]
+    marks = {}  # by the place of their piece
+    for k, (word, piece) in enumerate(zip(words, pieces)):
+        if len(word) != len(piece):
+            if word[-1:].isalnum():
+                marks[k] = piece[len(word):]
+            else:
+                words[k] = piece
+    new = list({part for some in (words, marks.values()) for part in some if part not in known})
+    fresh: dict[str, bytes] = {}
     for start in range(0, len(new), AT_A_TIME):
         some = new[start:start + AT_A_TIME]
         fresh.update(zip(some, _encode(some, path, load), strict=True))
+    found = [known.get(word) or fresh.get(word, b"") for word in words]
+    for k, mark in marks.items():
+        found[k] += known.get(mark) or fresh.get(mark, b"")
     if len(known) < REMEMBERED:
         known.update(fresh)
-        fresh = known
-    else:
-        fresh.update((part, known[part]) for pair in parts for part in pair if part in known)
-    return [fresh[word] + fresh[marks] for word, marks in parts]
+    return found
