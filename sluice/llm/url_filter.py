@@ -50,8 +50,9 @@ def symbol_runs(text: Column) -> Column:
     edge = F.lit(SIZE - 1)
     symbols = F.concat(F.array(edge, edge), F.transform(
         F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(F.lit(SYMBOLS), c) - 1), F.array(edge))
-    return F.transform(symbols, lambda c, i: F.when(
-        i > 1, F.get(symbols, i - 2) * SIZE**2 + F.get(symbols, i - 1) * SIZE + c))
+    from_place = lambda k: F.slice(symbols, k, 1 << 30)
+    add = lambda before, symbol: before * SIZE + symbol
+    return F.filter(F.zip_with(F.zip_with(symbols, from_place(2), add), from_place(3), add), lambda run: run.isNotNull())
 
 
 def _likelihood(count: str) -> Column:
@@ -76,8 +77,8 @@ def log_ratios(decided: DataFrame) -> DataFrame:
     """One row with the array of every run's log ratio, from the columns
     ``runs`` and ``accepted``."""
     spark = decided.sparkSession
-    counts = (decided.select("accepted", F.explode("runs").alias("run")).where("run is not null")
-              .groupBy("run").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")))
+    counts = (decided.select("accepted", F.explode("runs").alias("run")).groupBy("run")
+             .agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")))
     runs = spark.range(SIZE**3).select(F.col("id").cast("int").alias("run")).join(counts, "run", "left")
     for count in ("yes", "no"):
         for order in (1, 2, 3):
@@ -107,8 +108,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_i
     for_scale = F.pmod(F.xxhash64("host", "path"), F.lit(SCALE_PART)) == 0
     table = log_ratios(decided.where(~for_scale)).first().ratios
     ratios = F.from_json(F.lit("[" + ",".join(f"{r:.5g}" for r in table) + "]"), "array<double>")
-    mean = F.aggregate("runs", F.lit(0.0), lambda total, run: total + F.coalesce(
-        F.get(ratios, run), F.lit(0.0))) / F.greatest(F.size("runs") - 2, F.lit(1))
+    mean = F.aggregate("runs", F.lit(0.0), lambda total, run: total + F.get(ratios, run)) / F.size("runs")
 
     scale = {row.accepted: row for row in decided.where(for_scale).select("accepted", mean.alias("x"))
              .groupBy("accepted").agg(F.avg("x").alias("mean"), F.var_pop("x").alias("spread"),
