@@ -52,7 +52,7 @@ def byte_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         start = stop
 
 
-def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def piece_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pieces of ``texts``, the index of each piece in turn, and
     the number of pieces of each text.  A null text counts as empty."""
     texts = pc.fill_null(texts, "")
@@ -63,10 +63,16 @@ def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
         texts.filter(mixed), BOUNDARY, rf"\1{mark}\2"))
     parts = pc.split_pattern(marked, mark)
     coded = parts.flatten().dictionary_encode()
-    return (coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False),
+    return (coded.dictionary, coded.indices.to_numpy(zero_copy_only=False),
             pc.list_value_length(parts).to_numpy(zero_copy_only=False))
 
 
+def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """``piece_codes`` with the pieces as a list."""
+    pieces, index, per_text = piece_codes(texts)
+    return pieces.to_pylist(), index, per_text
+
+
 @lru_cache(maxsize=1)
 def _memory(path: str) -> dict[str, bytes]:
     return {}
@@ -123,3 +129,45 @@ def encode_pieces(pieces: list[str], path: str, load: Callable = load_tokenizer,
     if len(known) < REMEMBERED:
         known.update(fresh)
     return found
+
+
+class PieceTable:
+    """Encoded pieces as Arrow and NumPy columns, a few bytes for each."""
+
+    #: Pieces after which a table grows no more.
+    MOST = 1_000_000
+
+    def __init__(self, path: str):
+        self.path = path
+        self.pieces = pa.array([], pa.string())
+        self.ids = np.empty(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in turn, and the number of ids of each."""
+        pieces, index, per_text = piece_codes(texts)
+        place = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(place.is_null())
+        some = new.to_pylist()
+        coded = [one for k in range(0, len(some), AT_A_TIME)
+                 for one in _encode(some[k:k + AT_A_TIME], self.path, load_tokenizer)]
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), np.uint32)])
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        rows = pc.fill_null(place, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        rows[place.is_null().to_numpy(zero_copy_only=False)] = len(self.pieces) + np.arange(len(new))
+        if len(self.pieces) < self.MOST:
+            self.pieces, self.ids, self.starts = pa.concat_arrays([self.pieces, new]), ids, starts
+        rows = rows[index]
+        lengths = starts[rows + 1] - starts[rows]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        stops = np.concatenate([[0], np.cumsum(per_text)])
+        places = np.repeat((starts[rows] - ends[:-1]).astype(np.int32), lengths)
+        places += np.arange(ends[-1], dtype=np.int32)
+        return ids[places], np.diff(ends[stops])
+
+
+@lru_cache(maxsize=1)
+def piece_table(path: str) -> PieceTable:
+    """The worker's table for a tokenizer file."""
+    return PieceTable(path)

@@ -28,14 +28,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.binary_files import write_records
-from sluice.llm.pieces import byte_slices, distinct_pieces, encode_pieces
+from sluice.llm.pieces import byte_slices, piece_table
 from sluice.llm.staging import stage
 
 MAGIC = 0x31534C4556454C44
 #: Ids between two entries of the rank directory.
 BLOCK = 512
 #: Bytes of text that go into one segment, if a text isn't longer.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 8 << 20
 
 
 def pack_levels(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -133,19 +133,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     count = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             start = 0
             for texts in byte_slices(batch["text"], SEGMENT_BYTES):
-                pieces, index, per_text = distinct_pieces(texts)
-                coded = [*encode_pieces(pieces, tokenizer), end]
-                stops = np.cumsum(per_text)
-                index = np.insert(index, stops, len(pieces))
-                sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-                totals = np.concatenate([[0], np.cumsum(sizes[index])])
-                lengths = np.diff(totals[np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])])
-                ids = np.frombuffer(b"".join([coded[i] for i in index.tolist()]), np.uint32)
-                packed = pack_segment(batch["id"].slice(start, len(texts)), lengths, ids)
+                ids, lengths = piece_table(tokenizer).encode(texts)
+                ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
+                packed = pack_segment(batch["id"].slice(start, len(texts)), lengths + 1, ids)
                 start += len(texts)
                 yield pa.record_batch({"segment": pa.array([packed], pa.binary())})
 
