@@ -4,7 +4,6 @@ and built-in jobs run no Python."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.operators import joins
 from sluice.plans import books, drugs, sports, sports_reports, transit
