@@ -5,6 +5,10 @@ ones.  A text that resembles the accepted ones is smaller with their
 dictionary.  The difference of the two compressed sizes, divided by the text's
 own size, is turned into a probability by a logistic curve that is fitted on
 labelled texts outside the dictionaries.
+
+Texts are compressed in short pieces that know the dictionary alone.  In one
+piece, a long text would soon find its matches in itself, and all but its
+beginning would count for nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ LEVEL = 3
 #: Bytes of one dictionary example, and how many a single text gives at most.
 PART_BYTES = 512
 PARTS_PER_TEXT = 24
+#: Bytes of a text that are compressed at a time.
+PIECE_BYTES = 4 << 10
 
 
 @dataclass(frozen=True)
@@ -44,8 +50,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def size_difference(text: Column, model: QualityModel) -> Column:
-    """Compressed size with the rejected texts' dictionary less that with the
-    accepted ones', over the size of the text; 0 for null and empty texts."""
+    """Compressed size of all pieces with the rejected texts' dictionary less
+    that with the accepted ones', over the size of the text; 0 for null and
+    empty texts."""
     if not (model.rejected and model.accepted):
         return F.lit(0.0)
 
@@ -54,8 +61,9 @@ def size_difference(text: Column, model: QualityModel) -> Column:
         rejected, accepted = _compressor(model.rejected), _compressor(model.accepted)
         out = np.zeros(len(texts))
         for i, value in enumerate(texts):
-            if value.is_valid and (data := value.as_buffer()).size:
-                out[i] = (len(rejected.compress(data)) - len(accepted.compress(data))) / data.size
+            if value.is_valid and (data := memoryview(value.as_buffer())).nbytes:
+                pieces = (data[k:k + PIECE_BYTES] for k in range(0, data.nbytes, PIECE_BYTES))
+                out[i] = sum(len(rejected.compress(p)) - len(accepted.compress(p)) for p in pieces) / data.nbytes
         return pa.array(out)
 
     return difference(text)
