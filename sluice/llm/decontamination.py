@@ -1,21 +1,16 @@
 """Passages of documents that repeat benchmark items, up to a few edited words.
 
-Windows of an item's size are compared with the item by a random walk that
-turns edit distance into Hamming distance: at every step the current word is
-written out, and a random bit drawn for that step and word decides whether to
-move on.  Two sequences that differ by few edits soon walk in step again.  A
-few places of the written sequence are a window's key; windows that share one
-of several independent keys with an item are measured by their exact edit
-distance.
-
-Only windows that hold enough of the items' word pairs are walked: an edited
-word removes two pairs at most, so no window within the distance is left out.
+An item is cut into one more block of words than edits are allowed.  An edit
+changes one block at most, so every passage within the distance holds some
+block unchanged.  Wherever a document holds a block of an item, the words around
+it are measured by their exact edit distance.  No passage is missed, however
+long the item and wherever the edits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,128 +20,104 @@ from pyspark.sql import functions as F
 from sluice.llm.pieces import byte_slices
 from sluice.llm.words import SLICE_BYTES, hash_words, mixed, random_weights
 
-#: Independent walks, and the places of each that make up a key.
-WALKS, PLACES = 24, 3
 #: Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 10_000
-PAIR_BITS = 20
 
 MATCHES = "array<struct<item_id:long,first_word:int,edits:int>>"
 
 
-def word_pairs(words: np.ndarray) -> np.ndarray:
-    """The places in the pair table of each word with the next."""
-    return mixed(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - PAIR_BITS)
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A key for each run of ``length`` words."""
+    count = max(0, len(words) - length + 1)
+    weights = random_weights(length, seed=length)
+    return mixed(sum(words[k:k + count] * weights[k] for k in range(length)))
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, stops: np.ndarray) -> np.ndarray:
-    """A key for each walk (rows) and window (columns).
+def passage_edits(item: np.ndarray, window: np.ndarray, edit: int = 1) -> int:
+    """Least cost of turning a passage of ``window`` into ``item``.
 
-    A window holds ``size`` words from its start, fewer at its document's end.
+    An inserted, removed or replaced word costs ``edit``, and a word of the
+    window before the passage costs 1; those behind it are free.
     """
-    ends = np.minimum(starts + size, stops)
-    steps = random_weights(2 * size * WALKS, seed=size).reshape(WALKS, 2 * size)
-    places = np.argsort(steps[:, :size + size // 2], axis=1)[:, :PLACES]
-    at = np.tile(starts, (WALKS, 1))
-    keys = np.zeros(at.shape, np.uint64)
-    for step in range(places.max() + 1):
-        written = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-        sampled = np.flatnonzero((places == step).any(axis=1))
-        keys[sampled] = mixed(keys[sampled] + written[sampled])
-        at += (mixed(written ^ steps[:, step:step + 1]) >> np.uint64(63)).astype(np.int64)
-    return keys
-
-
-def passage_edits(item: np.ndarray, window: np.ndarray) -> int:
-    """Fewest inserted, removed and replaced words between ``item`` and a
-    passage that starts where the window does."""
     places = np.arange(len(window) + 1)
     row = places
     for i, word in enumerate(item, 1):
-        best = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (window != word))])
-        row = np.minimum.accumulate(best - places) + places
+        best = np.concatenate([[i * edit], np.minimum(row[1:] + edit, row[:-1] + edit * (window != word))])
+        row = np.minimum.accumulate(best - places * edit) + places * edit
     return int(row.min())
 
 
+def nearest_passage(item: np.ndarray, text: np.ndarray, starts: list[int], most: int) -> tuple[int, int] | None:
+    """Edits and first word of the passage nearest to ``item``, the first of
+    equals, among those that start within ``most`` words of the ascending
+    ``starts``; None if all need more than ``most`` edits."""
+    size, found, done = len(item), [], -len(item) - 1
+    for start in starts:
+        if start >= 0 and np.array_equal(text[start:start + size], item):
+            return 0, start
+    for start in starts if most else []:
+        if start > done:
+            done, low = start + most, max(0, start - most)
+            near = text[low:done + size + 2 * most]
+            if np.isin(item, near).sum() >= size - most:  # an edit takes one word of the item at most
+                edits, skipped = divmod(passage_edits(item, near, 1 << 32), 1 << 32)
+                found += [(edits, low + skipped)] if edits <= most else []
+    return min(found, default=None)
+
+
 @dataclass
 class ItemIndex:
-    """Benchmark items by size, with the keys of their walks."""
+    """Benchmark items, and their blocks in the order of their keys."""
 
     tolerance: float
-    #: a bit for each size of item that holds the pair
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(1 << PAIR_BITS, np.uint64))
-    #: size -> (item ids, words of each item, keys by walk)
-    sizes: dict[int, tuple[list[int], np.ndarray, np.ndarray]] = field(default_factory=dict)
-
-    def bit(self, size: int) -> np.uint64:
-        return np.uint64(1 << size % 64)
-
-    def edits(self, size: int) -> int:
-        return int(size * self.tolerance)
-
-    def least_pairs(self, size: int) -> int:
-        return max(1, size - 1 - 2 * self.edits(size))
+    items: list[tuple[int, np.ndarray]]
+    lengths: list[int]
+    keys: np.ndarray
+    #: the item of each block, as its place in ``items``, and the block's first word
+    owners: np.ndarray
+    offsets: np.ndarray
 
 
 def build_index(items: list[tuple[int, str | None]], tolerance: float, least_words: int) -> ItemIndex:
     words, bounds = hash_words(pa.array([text for _, text in items], pa.string()))
-    index, by_size = ItemIndex(tolerance), {}
-    for k, (item, _) in enumerate(items):
-        own = words[bounds[k]:bounds[k + 1]]
-        if len(own) >= least_words:
-            by_size.setdefault(len(own), []).append((item, own))
-            index.pairs[word_pairs(own)] |= index.bit(len(own))
-    for size, some in sorted(by_size.items()):
-        own = np.stack([w for _, w in some])
-        starts = np.arange(len(some)) * size
-        index.sizes[size] = ([i for i, _ in some], own, walk_keys(own.ravel(), starts, size, starts + size))
-    return index
+    kept = [(item, words[a:b]) for (item, _), a, b in zip(items, bounds, bounds[1:]) if b - a >= max(1, least_words)]
+    lengths, blocks = set(), []
+    for k, (_, own) in enumerate(kept):
+        count = int(len(own) * tolerance) + 1
+        length = max(1, len(own) // count)
+        lengths.add(length)
+        keys = run_keys(own, length)
+        blocks += [(keys[at], k, at) for at in range(0, len(keys), length)]
+    keys, owners, offsets = (np.array([b[c] for b in blocks], kind) for c, kind in enumerate((np.uint64, int, int)))
+    order = np.argsort(keys, kind="stable")
+    return ItemIndex(tolerance, kept, sorted(lengths), keys[order], owners[order], offsets[order])
 
 
 def search(texts: pa.Array, index: ItemIndex) -> Iterator[list[dict]]:
     """For each text the items it repeats, with the best place of each."""
     words, bounds = hash_words(texts)
-    found: list[dict] = [{} for _ in range(len(texts))]
-    if len(words) > 1 and index.sizes:
-        held = np.append(index.pairs[word_pairs(words)], np.uint64(0))
-        held[bounds[1:-1][bounds[1:-1] > 0] - 1] = 0  # no pair crosses two texts
-        total = np.concatenate([[0], np.cumsum(held > 0)])
-        least = min(map(index.least_pairs, index.sizes))
-        some = np.flatnonzero(total[bounds[1:]] - total[bounds[:-1]] >= least)
-        at = np.concatenate([np.empty(0, np.int64), *(np.arange(bounds[t], bounds[t + 1]) for t in some)])
-        lengths = bounds[some + 1] - bounds[some]
-        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(at))  # words to the text's end
-        text, held = np.repeat(some, lengths), held[at]
-        for size, (items, own, item_keys) in index.sizes.items():
-            length = size + index.edits(size)
-            total = np.concatenate([[0], np.cumsum((held & index.bit(size)) > 0, dtype=np.int32)])
-            ends = np.arange(len(at)) + np.minimum(length - 1, left)
-            near = np.flatnonzero(total[ends] - total[:-1] >= index.least_pairs(size))
-            starts, stops, texts_of = at[near], at[near] + left[near], text[near]
-            keys = walk_keys(words, starts, size, stops) if len(starts) else None
-            pairs = {(window, item) for walk in range(WALKS if len(starts) else 0)
-                     for window, item in _equal(keys[walk], item_keys[walk])}
-            exact = {(w, i) for w, i in pairs if np.array_equal(words[starts[w]:starts[w] + size], own[i])}
-            for window, item in [*sorted(exact), *sorted(pairs - exact)]:
-                best = found[texts_of[window]]
-                if best.get(items[item], (1,))[0] > 0:
-                    passage = words[starts[window]:min(starts[window] + length, stops[window])]
-                    edits = 0 if (window, item) in exact else passage_edits(own[item], passage)
-                    if edits <= index.edits(size):
-                        place = (edits, int(starts[window] - bounds[texts_of[window]]))
-                        best[items[item]] = min(best.get(items[item], place), place)
-    for best in found:
-        yield [{"item_id": i, "first_word": at, "edits": edits} for i, (edits, at) in sorted(best.items())]
-
-
-def _equal(keys: np.ndarray, item_keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Positions of equal keys on both sides."""
-    order = np.argsort(item_keys, kind="stable")
-    low = np.searchsorted(item_keys[order], keys, "left")
-    high = np.searchsorted(item_keys[order], keys, "right")
-    for window in np.flatnonzero(high > low).tolist():
-        for k in range(low[window], high[window]):
-            yield window, int(order[k])
+    held: dict[int, list[tuple[int, int]]] = {}  # text -> places of blocks, in the text and among the keys
+    for length in index.lengths:
+        keys = run_keys(words, length)
+        ranks = np.searchsorted(index.keys, keys)
+        places = np.flatnonzero(index.keys[np.minimum(ranks, len(index.keys) - 1)] == keys)
+        owners = np.searchsorted(bounds, places, "right") - 1
+        inside = places + length <= bounds[owners + 1]  # no block crosses two texts
+        for text, place in zip(owners[inside].tolist(), places[inside].tolist()):
+            held.setdefault(text, []).append((place - int(bounds[text]), int(ranks[place])))
+    for text in range(len(texts)):
+        starts: dict[int, set[int]] = {}
+        for place, rank in held.get(text, []):
+            for k in range(rank, int(np.searchsorted(index.keys, index.keys[rank], "right"))):
+                starts.setdefault(int(index.owners[k]), set()).add(place - int(index.offsets[k]))
+        found: dict[int, tuple[int, int]] = {}
+        for k, some in sorted(starts.items()):
+            item, own = index.items[k]
+            best = nearest_passage(own, words[bounds[text]:bounds[text + 1]], sorted(some),
+                                   int(len(own) * index.tolerance))
+            if best:
+                found[item] = min(found.get(item, best), best)
+        yield [{"item_id": item, "first_word": at, "edits": edits} for item, (edits, at) in found.items()]
 
 
 def benchmark_matches(text: Column, benchmark: DataFrame, tolerance: float = 0.1, least_words: int = 8,

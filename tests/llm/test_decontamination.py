@@ -53,6 +53,21 @@ def test_passages_with_edits_are_found_and_clean_texts_left_alone(spark, items):
     assert len(got) >= 0.95 * len(planted)
 
 
+def test_no_passage_with_the_most_edits_is_missed(spark):
+    rng = random.Random(4)
+    items = [(k, made_up(rng, size)) for k, size in enumerate([8, 10, 19, 20, 45, 100, 300, 500, 800] * 4)]
+    rows = []
+    for k, words in items:
+        passage = list(words)
+        for at in sorted(rng.sample(range(len(words)), len(words) // 10), reverse=True):
+            passage[at:at + 1] = rng.choice([[], ["other"], [words[at], "more"]])
+        rows.append((k, " ".join([*made_up(rng, rng.randrange(90)), *passage, *made_up(rng, rng.randrange(90))])))
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in items], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()}
+    assert got == {(k, k) for k, _ in items}
+
+
 def test_odd_rows(spark, items):
     text = " ".join(items[0][1])
     benchmark = spark.createDataFrame([(1, text), (1, text), (2, None), (None, text), (3, "too short"), (4, "")],
