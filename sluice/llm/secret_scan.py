@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -51,6 +52,14 @@ def load_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _undeclared(candidate: re.Match, declared: list[tuple[int, int, str]]) -> Iterator[re.Match]:
+    """The parts of a candidate between declared secrets that are still long enough."""
+    at, stop = candidate.span()
+    for start, end, _ in [*(s for s in declared if s[0] < stop and at < s[1]), (stop, stop, "")]:
+        yield from CANDIDATE.finditer(candidate.string, at, max(at, start))
+        at = max(at, end)
+
+
 def find_spans(text: str, vocabulary: str) -> list[tuple[int, int, str]]:
     """Start, end (exclusive) and kind of every secret, in order.
 
@@ -59,14 +68,17 @@ def find_spans(text: str, vocabulary: str) -> list[tuple[int, int, str]]:
     """
     found = [(m.start(), m.end(), kind) for kind, pattern, group, least in PATTERNS
              for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = list(found)
+    declared = sorted(found)
     for m in CANDIDATE.finditer(text):
-        if KNOWN_FORM.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, b, _ in taken):
+        if KNOWN_FORM.fullmatch(m[0]):
             continue
-        encode = load_encoding(vocabulary).encode_ordinary
-        tokens = sum(len(encode(m[0][k:k + RUN])) for k in range(0, len(m[0]), RUN))
-        if len(m[0]) < LEAST_RATIO * tokens:
-            found.append((m.start(), m.end(), "random"))
+        for part in _undeclared(m, declared):
+            if KNOWN_FORM.fullmatch(part[0]):
+                continue
+            encode = load_encoding(vocabulary).encode_ordinary
+            tokens = sum(len(encode(part[0][k:k + RUN])) for k in range(0, len(part[0]), RUN))
+            if len(part[0]) < LEAST_RATIO * tokens:
+                found.append((part.start(), part.end(), "random"))
     return sorted(found, key=lambda span: (span[0], [*KINDS, "random"].index(span[2])))
 
 
