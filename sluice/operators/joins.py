@@ -7,11 +7,15 @@ hash or sort-merge join.
 from __future__ import annotations
 
 import math
+import os
+import re
 from collections.abc import Sequence
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def row_key(df: DataFrame) -> Column:
     """A 96-bit content key of each row (two independent hashes of all columns).
 
@@ -22,34 +26,45 @@ def row_key(df: DataFrame) -> Column:
     return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
 
 
-def _windows(text: Column, size: int) -> Column:
-    """All substrings of ``size`` characters."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1))),
-                       lambda i: F.substring(text, i, size))
+def any_of(words: Sequence[str]) -> str:
+    """A regular expression for the longest of ``words`` (sorted, distinct)
+    that starts at a place.
+
+    Shared beginnings are written once, so a match walks down one branch per
+    character instead of trying every word.
+    """
+    shared = os.path.commonprefix([words[0], words[-1]])
+    tails = [word[len(shared):] for word in words]
+    branches = [any_of(list(group)) for _, group in groupby(filter(None, tails), key=lambda tail: tail[0])]
+    if not branches:
+        return re.escape(shared)
+    return f"{re.escape(shared)}(?:{'|'.join(branches)}){'' if tails[0] else '?'}"
 
 
 def contains_join(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
-                  gram: int = 4) -> DataFrame:
+                  chars_at_once: int = 1_000_000) -> DataFrame:
     """Pairs where ``patterns[pattern_col]`` occurs as a substring of ``texts[text_col]``.
 
     Both columns are compared exactly as given (lower-case them first for a
-    case-insensitive match).  Each pattern is keyed by the ``gram`` characters
-    of it that the fewest patterns hold, and each distinct text by all its
-    runs of that length; the two meet in an equi-join, and the exact test runs
-    on those candidates alone.  A shorter pattern is its own key.
+    case-insensitive match).  All patterns become one expression that is
+    looked for at every character, so a text is read once for all of them and
+    the time grows with its length alone.  The longest pattern at a place is
+    found; those it begins with follow from an equi-join on its beginnings.
+
+    The distinct patterns are read when the join is built: they are names or
+    phrases that fit in the driver's memory.  Every further ``chars_at_once``
+    characters of them cost another reading of the texts.
     """
-    text, pattern = F.col(text_col), F.col(pattern_col)
-    distinct = patterns.select(pattern_col).where(pattern.isNotNull()).distinct()
-    keys = distinct.select(pattern_col, F.explode(F.when(F.length(pattern) < gram, F.array(pattern)).otherwise(
-        F.array_distinct(_windows(pattern, gram)))).alias("__gram"))
-    shared = keys.groupBy("__gram").agg(F.count(F.lit(1)).alias("__shared"))
-    rarest = (keys.join(shared, "__gram").groupBy(pattern_col)
-              .agg(F.min(F.struct("__shared", "__gram"))["__gram"].alias("__gram")))
-    grams = F.array_distinct(F.concat(F.array(F.lit("")), *(_windows(text, size) for size in range(1, gram + 1))))
-    found = (texts.select(text_col).where(text.isNotNull()).distinct()
-             .select(text_col, F.explode(grams).alias("__gram")).join(rarest, "__gram")
-             .where(F.contains(text, pattern)).select(text_col, pattern_col))
-    return texts.join(found, text_col).join(patterns, pattern_col).select(*texts.columns, *patterns.columns)
+    words = sorted(row[0] for row in patterns.select(pattern_col).distinct().collect() if row[0])
+    placed = zip(words, accumulate(map(len, words)))
+    parts = [[word for word, _ in part] for _, part in groupby(placed, key=lambda one: one[1] // chars_at_once)]
+    text, sizes = F.col(text_col), F.array(*map(F.lit, sorted({0, *map(len, words)})))
+    longest = F.array_distinct(F.flatten(F.array(
+        F.array(F.lit("")), *(F.regexp_extract_all(text, F.lit(f"(?=({any_of(part)}))"), 1) for part in parts))))
+    beginnings = F.flatten(F.transform(longest, lambda match: F.transform(
+        F.filter(sizes, lambda size: size <= F.length(match)), lambda size: F.substring(match, F.lit(1), size))))
+    found = texts.where(text.isNotNull()).withColumn(pattern_col, F.explode(F.array_distinct(beginnings)))
+    return found.join(patterns, pattern_col).select(*texts.columns, *patterns.columns)
 
 
 def explode_window(df: DataFrame, day_col: str, lo: int, hi: int,

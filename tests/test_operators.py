@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -25,11 +26,23 @@ def test_contains_join_equals_brute_force(spark):
         + [(999, None)], "id int, t string")
     pats = spark.createDataFrame([(w,) for w in words], "p string")
     want = [(r.id, w) for r in texts.collect() if r.t is not None for w in words if w in r.t]
-    for gram in (2, 4):
-        got = joins.contains_join(texts, "t", pats, "p", gram=gram).select("id", "p")
+    for chars in (4, 1_000_000):
+        got = joins.contains_join(texts, "t", pats, "p", chars_at_once=chars).select("id", "p")
         assert _sorted(spark_rows(got)) == _sorted(want)
 
 
+def test_contains_join_reads_long_texts_once(spark):
+    names = ["united", "united fc", "unit (b)", "a.b", "Łódź", "\U0001f3c6 cup", "ted f", "one\\two", "$x\nx"]
+    long_text = "x united f " * 100_000 + " ".join(names[1:])  # over 1 MB, made up for this test
+    texts = spark.createDataFrame([(1, long_text), (2, "axb"), (3, "one\\two")], "id int, t string")
+    names_table = spark.createDataFrame([(w, i) for i, w in enumerate([*names, None, names[0]])], "p string, n int")
+    joins.contains_join(texts.limit(2), "t", names_table, "p").count()
+    started = time.perf_counter()
+    got = joins.contains_join(texts, "t", names_table, "p").select("id", "n").collect()
+    assert time.perf_counter() - started < 10  # quadratic time would take minutes
+    assert _sorted(map(tuple, got)) == _sorted([(1, n) for n in (*range(len(names)), 10)] + [(3, 7)])
+
+
 def test_proximity_join_equals_brute_force(spark):
     rng = random.Random(3)
     pts = [(i, rng.uniform(41.0, 41.6), rng.uniform(-88.0, -87.4)) for i in range(200)]

@@ -33,7 +33,7 @@ def test_proximity_join_is_an_equi_join(spark):
 def test_substring_join_is_an_equi_join(spark):
     texts = spark.createDataFrame([(1, "abc united")], "id int, t string")
     pats = spark.createDataFrame([("united",), ("ab",)], "p string")
-    plan = _plan(joins.contains_join(texts, "t", pats, "p", gram=3))
+    plan = _plan(joins.contains_join(texts, "t", pats, "p"))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

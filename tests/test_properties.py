@@ -40,8 +40,8 @@ def test_substring_join_equals_naive(spark, texts, patterns):
     t = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
     p = spark.createDataFrame([(x,) for x in dict.fromkeys(patterns)], "p string")
     want = sorted((i, x) for i, s in enumerate(texts) for x in dict.fromkeys(patterns) if x in s)
-    for gram in (1, 4):
-        got = sorted(spark_rows(joins.contains_join(t, "t", p, "p", gram=gram).select("id", "p")))
+    for chars in (5, 1_000_000):
+        got = sorted(spark_rows(joins.contains_join(t, "t", p, "p", chars_at_once=chars).select("id", "p")))
         assert got == want
 
 
