@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    decontamination, language_model, neighbours, piece_codec, quality, secret_scan, shingle_join, token_counts,
-    token_files, url_filter,
+    collocations, decontamination, divergence, language_model, min_max, neighbours, piece_codec, quality,
+    secret_scan, shingle_join, token_counts, token_files, url_filter,
 )
 from sluice.llm.staging import shared_path
 
@@ -110,3 +110,20 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one, among all."""
     vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
     return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def source_vocabularies(spark: SparkSession, tables: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which."""
+    return divergence.source_divergence(_documents(spark, tables))
+
+
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.phrases(_documents(spark, tables), min_count=100, top=2000)
+
+
+def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles,
+    and the one of each group that stays."""
+    found = min_max.near_copies(_documents(spark, tables), width=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -31,36 +31,54 @@ def random_weights(count: int, seed: int) -> np.ndarray:
     return mixed(places + np.uint64(seed)) | np.uint64(1)
 
 
-_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Bytes that part words.
+BLANKS = b" \t\n\x0b\x0c\r"
+_BYTES = np.arange(256)
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint64)
-_VALUE = np.where(_BLANK, 0, _LOWER + 1).astype(np.uint64)
 _PLACES = random_weights(1 << 16, seed=1)
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in turn, and where each text's words start,
-    with the total last.  Null texts have no words."""
+def any_byte(values: bytes) -> np.ndarray:
+    """For every byte, whether it is one of ``values``."""
+    return np.isin(_BYTES, list(values))
+
+
+def word_places(texts: pa.Array, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each word starts, and the number of the
+    first word of each text, with the total last.  Null texts have no words."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if not len(texts) or offsets[0] == offsets[-1]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return np.empty(0, np.uint8), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    solid = ~_BLANK[data]
+    solid = ~any_byte(blanks)[data]
     first = np.ones(len(data), bool)
     first[1:] = ~solid[:-1]
     first[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(first & solid)
+    return data, starts, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, blanks: bytes = BLANKS) -> np.ndarray:
+    """The hash of the word at each of ``starts``."""
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return np.empty(0, np.uint64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     weights = _PLACES[place & 0xFFFF]
     if lengths.max() > len(_PLACES):
         weights = weights * (2 * (place >> 16) + 1).astype(np.uint64)
-    sums = np.add.reduceat(_VALUE[data[starts[0]:]] * weights, starts - starts[0])
-    return mixed(sums), np.searchsorted(starts, offsets)
+    value = np.where(any_byte(blanks), 0, _LOWER + 1).astype(np.uint64)
+    return mixed(np.add.reduceat(value[data[starts[0]:]] * weights, starts - starts[0]))
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in turn, and where each text's words start,
+    with the total last.  Null texts have no words."""
+    data, starts, bounds = word_places(texts)
+    return word_hashes(data, starts), bounds
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
