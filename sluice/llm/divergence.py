@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from sluice.llm.staging import stage
 
 #: What stands between terms: ASCII characters other than letters.
+NO_LETTERS = "".join(c for c in map(chr, range(128)) if not c.isalpha())
 NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Characters beyond ASCII that lower-casing might change.
+MAYBE_UPPER = r"[^\x00-\x7F\p{javaLowerCase}\p{Lo}\p{P}\p{Zs}]"
 #: Added to every count, so that no share is 0.
 ADDED = 5
 #: Shares are given in these parts of one.
@@ -35,9 +38,11 @@ ALL_TERMS = 2**31 - 1
 
 
 def terms(text: Column, lang: Column) -> Column:
-    """The terms of a text, each behind its language and a blank."""
-    words = F.filter(F.split(F.translate(text, UPPER, LOWER), NO_TERM), lambda word: word != "")
-    return F.transform(words, lambda word: F.concat(lang, F.lit(" "), word))
+    """The terms of a text, each behind its language in hexadecimal digits and a blank."""
+    lower = F.when(F.rlike(text, F.lit(MAYBE_UPPER)), F.translate(text, UPPER, LOWER)).otherwise(F.lower(text))
+    trimmed, mark = F.btrim(lower, F.lit(NO_LETTERS)), F.concat(F.hex(lang), F.lit(" "))
+    marked = F.concat(mark, F.regexp_replace(trimmed, F.lit(NO_TERM), F.concat(F.lit("\n"), mark)))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(marked, "\n"))
 
 
 def fit_vocabulary(docs: DataFrame, min_documents: int) -> CountVectorizerModel:
@@ -116,15 +121,15 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top_terms: int =
     """
     spark = docs.sparkSession
     text, lang, source = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("text", "lang", "source"))
-    docs = (docs.select(text, lang, source)
-            .select("lang", "source", terms(F.col("text"), F.col("lang")).alias("terms")))
+    docs = stage(docs.select(text, lang, source)
+                 .select("lang", "source", terms(F.col("text"), F.col("lang")).alias("terms")), "terms")
     model = fit_vocabulary(docs, min_documents)
     sums = stage(group_sums(model.transform(docs).select("lang", "source", "counts")), "term-counts")
 
     vocabulary = spark.createDataFrame(pa.table({
         "term": pa.array(range(len(model.vocabulary)), pa.int32()), "word": pa.array(model.vocabulary, pa.string())}))
     vocabulary = vocabulary.where("word != ' '").select(
-        "term", F.regexp_extract("word", r"(?s)^(.*) ([^ ]+)$", 1).alias("lang"),
+        "term", F.unhex(F.substring_index("word", " ", 1)).cast("string").alias("lang"),
         F.substring_index("word", " ", -1).alias("item"))
     kept = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"))
     with_kept = lambda totals: (totals.join(kept, "lang", "left").withColumn("kept", F.coalesce("kept", F.lit(0))))

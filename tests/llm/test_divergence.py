@@ -7,8 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from sluice.llm.divergence import source_divergence
+from sluice.llm.divergence import source_divergence, terms
 
 
 def expected(rows, min_documents: int, top: int) -> set[tuple]:
@@ -55,3 +56,10 @@ def test_values_equal_plain_counts(spark, monkeypatch, min_documents, block):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "text string, lang string, source string")
     assert source_divergence(docs).collect() == []
+
+
+def test_only_ascii_letters_are_lower_cased(spark):
+    letters = [chr(c) for c in range(128, 0x1F000) if not 0xD800 <= c < 0xE000]
+    docs = spark.createDataFrame([(f"A{c} B", "xx", "s") for c in letters], "text string, lang string, source string")
+    found = docs.select(F.explode(terms(F.col("text"), F.col("lang"))).alias("t")).distinct().collect()
+    assert {row.t for row in found} == {f"7878 a{c}" for c in letters} | {"7878 b"}
