@@ -33,11 +33,12 @@ from sluice.llm.words import SLICE_BYTES, any_byte, mixed, random_weights, word_
 #: Bytes that end a run of words, and those that part its words.
 STOPS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t" + STOPS
-#: Suffixes of one group, and the part of them that one beginning may have.
-GROUP_SUFFIXES = 1_000_000
-BEGINNING_PART = 8
+#: Suffixes of one group, and the most that one beginning may have.
+GROUP_SUFFIXES = 2_000_000
 #: Words whose suffixes a task combines before it hands them on.
 WORDS_AT_ONCE = 1_000_000
+#: The most frequent words, which have short numbers in all tasks.
+COMMON_WORDS = 1 << 20
 _WEIGHTS = random_weights(16, seed=3)
 
 
@@ -75,100 +76,138 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("key", "lang", "word").agg(F.sum("n").alias("n")))
 
 
+class WordCodes:
+    """Short numbers for words: 0 for none, then the common words from the
+    most frequent on, then those that a task adds."""
+
+    def __init__(self, single: DataFrame):
+        rows = single.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toPandas()
+        self.keys = np.append(0, rows["key"].to_numpy(np.int64)).view(np.uint64)
+        #: Up to this number words are so frequent that beginnings go on behind them.
+        self.hot = int((rows["n"] > GROUP_SUFFIXES).sum())
+        self.order = np.argsort(self.keys).astype(np.uint32)
+
+    def encode(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers for ``keys``, and the keys of all numbers."""
+        place = self.order[np.searchsorted(self.keys, keys, sorter=self.order) % len(self.keys)]
+        new = self.keys[place] != keys
+        added, number = np.unique(keys[new], return_inverse=True)
+        place[new] = len(self.keys) + number
+        return place, np.concatenate([self.keys, added])
+
+
 def combined(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Equal columns of ``suffixes`` once, in order, with their added counts."""
     if not len(counts):
         return suffixes, counts
-    _, code = np.unique(suffixes, return_inverse=True)
-    code = code.reshape(suffixes.shape).astype(np.uint64)
-    bits = np.uint64(int(code.max()).bit_length())
-    keys, fit = [], max(1, 64 // max(1, int(bits)))
-    for first in range(0, len(code), fit):
-        packed = code[first].copy()
-        for row in code[first + 1:first + fit]:
-            packed = packed << bits | row
-        keys.append(packed)
+    bits = max(1, int(suffixes.max()).bit_length())
+    keys, fit = [], 64 // bits
+    for first in range(0, len(suffixes), fit):
+        key = suffixes[first].astype(np.uint64)
+        for row in suffixes[first + 1:first + fit]:
+            key = key << np.uint64(bits) | row
+        keys.append(key)
     order = np.lexsort(keys[::-1])
     new = np.zeros(len(order), bool)
     new[0] = True
     for key in keys:
-        new[1:] |= key[order][1:] != key[order][:-1]
+        key = key[order]
+        new[1:] |= key[1:] != key[:-1]
     starts = np.flatnonzero(new)
     return suffixes[:, order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def suffix_rows(docs: DataFrame, longest: int, groups: int, hot: np.ndarray, frequent: np.ndarray) -> DataFrame:
+def packed(suffixes: np.ndarray, counts: np.ndarray, keys: np.ndarray, common: int) -> bytes:
+    """Columns of word numbers with their counts, and the keys of words that
+    aren't common.  Bytes of equal weight lie together, which packs better."""
+    rare, number = np.unique(suffixes[suffixes >= common], return_inverse=True)
+    suffixes = suffixes.copy()
+    suffixes[suffixes >= common] = common + number
+    planes = suffixes.view(np.uint8).reshape(*suffixes.shape, 4).transpose(0, 2, 1)
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(
+        part.tobytes() for part in (np.array([len(rare)], np.uint64), keys[rare], counts.astype(np.uint64), planes)))
+
+
+def unpacked(value: bytes, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes, counts and keys of rare words that ``packed`` was given."""
+    data = zstandard.decompress(value)
+    rare = int(np.frombuffer(data, np.uint64, 1)[0])
+    size = (len(data) - 8 - 8 * rare) // (8 + 4 * longest)
+    keys, counts = np.split(np.frombuffer(data, np.uint64, rare + size, 8), [rare])
+    planes = np.frombuffer(data, np.uint8, -1, 8 + 8 * (rare + size)).reshape(longest, 4, size)
+    suffixes = planes.transpose(0, 2, 1).copy().view(np.uint32)[:, :, 0]
+    return suffixes, counts.astype(np.int64), keys
+
+
+def suffix_rows(docs: DataFrame, longest: int, groups: int, codes: WordCodes, frequent: np.ndarray) -> DataFrame:
     """``group`` and ``packed``: the combined suffixes of at least two words."""
-    def packed_groups(keys: np.ndarray, fresh: np.ndarray) -> Iterator[pa.RecordBatch]:
-        known = passes(frequent, keys)
-        keys, follows = np.where(known, keys, 0).astype(np.uint64), ~fresh
-        suffixes = np.zeros((longest, len(keys)), np.uint64)
-        suffixes[0], runs = keys, known
-        for k in range(1, min(longest, len(keys))):
-            runs = runs[:-1] & follows[k:] & known[k:]
-            suffixes[k, :len(runs)] = np.where(runs, keys[k:], 0)
+    def grouped(words: np.ndarray, fresh: np.ndarray) -> Iterator[pa.RecordBatch]:
+        known = passes(frequent, words)
+        numbers, keys = codes.encode(np.where(known, words, 0).astype(np.uint64))
+        suffixes = np.zeros((longest, len(numbers)), np.uint32)
+        suffixes[0], runs = numbers, known
+        for k in range(1, min(longest, len(numbers))):
+            runs = runs[:-1] & ~fresh[k:] & known[k:]
+            suffixes[k, :len(runs)] = np.where(runs, numbers[k:], 0)
         suffixes = suffixes[:, suffixes[1] > 0]
         suffixes, counts = combined(suffixes, np.ones(suffixes.shape[1], np.int64))
-        beginning, open_end = suffixes[0] * _WEIGHTS[0], np.isin(suffixes[0], hot)
-        for k in range(1, longest):
-            beginning = beginning + np.where(open_end, suffixes[k] * _WEIGHTS[k], 0).astype(np.uint64)
-            open_end &= np.isin(suffixes[k], hot)
+        beginning, goes_on = np.zeros(len(counts), np.uint64), np.ones(len(counts), bool)
+        for row, weight in zip(suffixes, _WEIGHTS):
+            beginning[goes_on] += keys[row[goes_on]] * weight
+            goes_on &= (row > 0) & (row <= codes.hot)
         group = (mixed(beginning) % np.uint64(groups)).astype(np.int32)
         order = np.argsort(group, kind="stable")
         starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-        pack = zstandard.ZstdCompressor(level=1).compress
-        parts = [pack(np.vstack([suffixes[:, part], counts[part].astype(np.uint64)]).tobytes())
-                 for part in np.split(order, starts[1:]) if len(part)]
-        if parts:
+        if len(starts):
+            parts = [packed(suffixes[:, part], counts[part], keys, len(codes.keys)) for part in np.split(order, starts[1:])]
             yield pa.record_batch({"group": pa.array(group[order[starts]]), "packed": pa.array(parts, pa.binary())})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
-            for keys, fresh, *_ in _keyed_words(batch):
-                waiting.append((keys, fresh))
-                size += len(keys)
+            for words, fresh, *_ in _keyed_words(batch):
+                waiting.append((words, fresh))
+                size += len(words)
                 if size >= WORDS_AT_ONCE:
-                    yield from packed_groups(*map(np.concatenate, zip(*waiting)))
+                    yield from grouped(*map(np.concatenate, zip(*waiting)))
                     waiting, size = [], 0
         if waiting:
-            yield from packed_groups(*map(np.concatenate, zip(*waiting)))
+            yield from grouped(*map(np.concatenate, zip(*waiting)))
 
     return docs.mapInArrow(cut, "group int, packed binary")
 
 
-def count_phrases(rows: DataFrame, longest: int, min_count: int, hot: np.ndarray) -> DataFrame:
+def count_phrases(rows: DataFrame, longest: int, min_count: int, codes: WordCodes) -> DataFrame:
     """``words`` (keys) and ``a`` for all phrases of at least ``min_count``."""
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes, counts = np.zeros((longest, 0), np.uint64), np.zeros(0, np.int64)
-        waiting, size = [], 0
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            table = np.hstack([np.vstack([suffixes, counts.astype(np.uint64)]), *waiting])
-            return combined(table[:-1], table[-1].astype(np.int64))
-
+        common, rare = len(codes.keys), {}
+        parts, size, merged = [(np.zeros((longest, 0), np.uint32), np.zeros(0, np.int64))], 0, 0
         for batch in batches:
-            for packed in batch["packed"]:
-                table = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint64).reshape(longest + 1, -1)
-                waiting.append(table)
-                size += table.shape[1]
-                if size > max(GROUP_SUFFIXES, len(counts)):
-                    suffixes, counts = merged()
-                    waiting, size = [], 0
-        suffixes, counts = merged()
-        new, all_hot = np.zeros(len(counts), bool), np.isin(suffixes[0], hot)
+            for value in batch["packed"]:
+                suffixes, counts, keys = unpacked(value.as_py(), longest)
+                if len(keys):
+                    number = np.array([rare.setdefault(key, common + len(rare)) for key in keys.tolist()], np.uint32)
+                    other = suffixes >= common
+                    suffixes[other] = number[suffixes[other] - common]
+                parts.append((suffixes, counts))
+                size += len(counts)
+                if size > max(GROUP_SUFFIXES, merged):
+                    parts, size = [combined(*map(np.hstack, zip(*parts)))], 0
+                    merged = len(parts[0][1])
+        suffixes, counts = combined(*map(np.hstack, zip(*parts)))
+        keys = np.append(codes.keys, np.array(list(rare), np.uint64))
+        new, split = np.zeros(len(counts), bool), np.ones(len(counts), bool)
         new[:1] = True
-        new[1:] = suffixes[0, 1:] != suffixes[0, :-1]
-        for k in range(1, longest):
-            new[1:] |= suffixes[k, 1:] != suffixes[k, :-1]
-            all_hot &= np.isin(suffixes[k], hot)
+        for k, row in enumerate(suffixes):
+            new[1:] |= row[1:] != row[:-1]
+            split &= row <= codes.hot  # groups that go on behind this phrase hold other parts of its count
             starts = np.flatnonzero(new)
             total = np.add.reduceat(counts, starts) if len(starts) else counts
-            kept = (suffixes[k, starts] > 0) & ((total >= min_count) | all_hot[starts])
-            words = suffixes[:k + 1, starts[kept]].T.ravel().view(np.int64)
-            yield pa.record_batch({
-                "words": pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, k + 1), pa.int32()), pa.array(words)),
-                "a": pa.array(total[kept])})
+            kept = (row[starts] > 0) & ((total >= min_count) | split[starts])
+            if k and kept.any():
+                words = keys[suffixes[:k + 1, starts[kept]]].T.ravel().view(np.int64)
+                ends = pa.array(np.arange(0, len(words) + 1, k + 1), pa.int32())
+                yield pa.record_batch({"words": pa.ListArray.from_arrays(ends, pa.array(words)), "a": pa.array(total[kept])})
 
     return (rows.groupBy("group").applyInArrow(leaves, "words array<long>, a long")
             .groupBy("words").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
@@ -194,10 +233,9 @@ def phrases(docs: DataFrame, min_count: int = 100, top: int = 2000, longest: int
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     single = words.where(F.col("n") >= min_count)
     size = words.agg(F.sum("n")).first()[0] or 0
-    hot = np.sort(np.array([row.key for row in single.where(
-        F.col("n") > GROUP_SUFFIXES // BEGINNING_PART).select("key").collect()], np.int64).view(np.uint64))
-    rows = suffix_rows(docs, longest, 1 + 2 * size // GROUP_SUFFIXES, hot, bit_filter(single, F.col("key")))
-    counted = stage(count_phrases(rows, longest, min_count, hot), "phrases")
+    codes = WordCodes(single)
+    rows = suffix_rows(docs, longest, 1 + 2 * size // GROUP_SUFFIXES, codes, bit_filter(single, F.col("key")))
+    counted = stage(count_phrases(rows, longest, min_count, codes), "phrases")
 
     known = counted.union(single.select(F.array("key"), "n"))
     cuts = (counted.select("words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))

@@ -41,6 +41,8 @@ def expected(rows, min_count: int, top: int, longest: int = 5) -> set[tuple]:
 def test_phrases_equal_plain_counts(spark, monkeypatch, group, at_once, top):
     monkeypatch.setattr(collocations, "GROUP_SUFFIXES", group)  # small groups: several, with beginnings of several words
     monkeypatch.setattr(collocations, "WORDS_AT_ONCE", at_once)
+    if group < 1000:  # most words are numbered by each task
+        monkeypatch.setattr(collocations, "COMMON_WORDS", 4)
     rng = random.Random(3)
     words = ["the", "The", "of", "naïve", "São", "PAULO", "paulo", "x-y", "\U0001f3c6", "a b", "in", "to"]
     fixed = ["in the middle of nowhere", "as far as I know", "the the the the the the"]
