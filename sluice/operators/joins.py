@@ -105,13 +105,14 @@ def proximity_join(points: DataFrame, observations: DataFrame, tol: float = 0.1,
 EARTH_RADIUS_KM = 6371.0088
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in kilometres."""
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
+                 earth_km: float = EARTH_RADIUS_KM) -> Column:
+    """Great-circle distance in kilometres on a sphere of radius ``earth_km``."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return 2 * earth_km * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
 def _on_sphere(lat: Column, lon: Column, cell: float) -> list[Column]:
@@ -120,32 +121,77 @@ def _on_sphere(lat: Column, lon: Column, cell: float) -> list[Column]:
     return [F.floor(axis / cell) for axis in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
 
 
-def nearest_place(points: DataFrame, places: DataFrame, radius_km: float,
-                  lat: str = "latitude", lon: str = "longitude",
-                  place_lat: str = "place_latitude", place_lon: str = "place_longitude",
-                  place_cols: Sequence[str] = ("address",)) -> DataFrame:
-    """Each point with its nearest place within ``radius_km`` (NULL columns if none)
-    and the distance; ties go to the smaller place columns.
+def within_radius(points: DataFrame, places: DataFrame, radius_km: float, lat: str, lon: str,
+                  place_lat: str, place_lon: str, earth_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Every point with every place at most ``radius_km`` away, and ``distance_km``.
 
     Points and places lie on the unit sphere in cubes as wide as the radius,
     so neighbours share a cube or touch it at every latitude and across the
     180th meridian.  Places, the smaller side, are listed under all 27 cubes
-    around them; the nearest of a point's candidates is a grouped ``min`` that
-    combines before the shuffle.
+    around them.  Coordinates that are NULL or no place on earth match nothing.
     """
-    cell = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-9)
+    cell = 2 * math.sin(min(radius_km / earth_km, math.pi) / 2) * (1 + 1e-9)
     axes = ["__x", "__y", "__z"]
-    keyed = points.withColumn("__key", row_key(points))
-    located = keyed.select("__key", lat, lon).distinct().select(
+    on_earth = lambda y, x: F.col(y).between(-90, 90) & F.col(x).between(-180, 180)
+    located = points.where(on_earth(lat, lon)).select(
         "*", *(c.alias(a) for a, c in zip(axes, _on_sphere(F.col(lat), F.col(lon), cell))))
-    listed = places.select(place_lat, place_lon, *place_cols).select(
-        "*", *(F.explode(F.sequence(c - 1, c + 1)).alias(a) if a == axes[0] else c.alias(a)
-               for a, c in zip(axes, _on_sphere(F.col(place_lat), F.col(place_lon), cell))))
-    for axis in axes[1:]:
+    listed = places.where(on_earth(place_lat, place_lon)).select(
+        "*", *(c.alias(a) for a, c in zip(axes, _on_sphere(F.col(place_lat), F.col(place_lon), cell))))
+    for axis in axes:
         listed = listed.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    dist = haversine_km(F.col(lat), F.col(lon), F.col(place_lat), F.col(place_lon))
-    best = (located.join(listed, axes).withColumn("distance_km", dist).where(F.col("distance_km") <= radius_km)
-            .groupBy("__key").agg(F.min(F.struct("distance_km", *place_cols)).alias("__best")))
+    distance = haversine_km(F.col(lat), F.col(lon), F.col(place_lat), F.col(place_lon), earth_km)
+    return (located.join(listed, axes).withColumn("distance_km", distance)
+            .where(F.col("distance_km") <= radius_km).drop(*axes))
+
+
+def nearest_reading(events: DataFrame, key: str, at: str, readings: DataFrame, values: Sequence[str], radius_km: float,
+                    site: str = "site_id", time: str = "time", lat: str = "latitude", lon: str = "longitude",
+                    earth_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Per ``key``, the reading nearest in space and then in time: ``reading_time``
+    and ``values``, NULL without one.
+
+    A row of ``readings`` holds parallel lists: ``time`` (``yyyy-MM-ddTHH:mm``,
+    UTC) and one list for each of ``values``; a missing list or element is
+    NULL.  Readings count within ``radius_km`` on the UTC date of ``at`` or the
+    next; ties go to the earlier one, then to the smaller ``site``.
+
+    Events meet the distinct coordinates of sites first, and then only the
+    days of those sites that they need.  The lists stay whole: each candidate
+    day gives its best hour before anything is shuffled again.
+    """
+    hours = F.filter(F.transform(time, lambda text, i: F.struct(
+        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm")).alias("at"), i.alias("i"))), lambda hour: hour["at"].isNotNull())
+    days = (readings.select(site, F.col(lat).alias("__lat"), F.col(lon).alias("__lon"), *values, hours.alias("__hours"))
+            .withColumn("__day", F.explode(F.array_distinct(F.transform("__hours", lambda hour: F.to_date(hour["at"]))))))
+    sites = readings.select(F.col(lat).alias("__lat"), F.col(lon).alias("__lon")).distinct()
+    near = within_radius(events.select(key, at, lat, lon), sites, radius_km, lat, lon, "__lat", "__lon", earth_km)
+    day = F.to_date(at)
+    candidates = (near.withColumn("__day", F.explode(F.array(day, F.date_add(day, 1))))
+                  .join(days, ["__lat", "__lon", "__day"]))
+    gap = lambda hour: F.abs(F.unix_micros(hour["at"]) - F.unix_micros(at))
+    best = F.array_min(F.transform(F.filter("__hours", lambda hour: F.to_date(hour["at"]) == F.col("__day")),
+                                   lambda hour: F.struct(gap(hour).alias("gap"), hour["at"].alias("at"), hour["i"].alias("i"))))
+    chosen = candidates.withColumn("__hour", best).groupBy(key).agg(F.min(F.struct(
+        "distance_km", "__hour.gap", F.col("__hour.at").alias("reading_time"), site,
+        *(F.get(value, F.col("__hour.i")).alias(value) for value in values))).alias("__best"))
+    return (events.join(chosen, key, "left")
+            .select(*events.columns, *(F.col("__best")[name].alias(name) for name in ("reading_time", *values))))
+
+
+def nearest_place(points: DataFrame, places: DataFrame, radius_km: float,
+                  lat: str = "latitude", lon: str = "longitude",
+                  place_lat: str = "place_latitude", place_lon: str = "place_longitude",
+                  place_cols: Sequence[str] = ("address",), earth_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Each point with its nearest place within ``radius_km`` (NULL columns if none)
+    and the distance; ties go to the smaller place columns.
+
+    The nearest of a point's candidates is a grouped ``min`` that combines
+    before the shuffle.
+    """
+    keyed = points.withColumn("__key", row_key(points))
+    near = within_radius(keyed.select("__key", lat, lon).distinct(), places.select(place_lat, place_lon, *place_cols),
+                         radius_km, lat, lon, place_lat, place_lon, earth_km)
+    best = near.groupBy("__key").agg(F.min(F.struct("distance_km", *place_cols)).alias("__best"))
     return (keyed.join(best, "__key", "left")
             .select(*points.columns, F.col("__best.distance_km").alias("distance_km"),
                     *[F.col("__best").getField(c).alias(c) for c in place_cols]))

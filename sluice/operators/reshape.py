@@ -87,6 +87,21 @@ def map_to_records(df: DataFrame, col: str, key_name: str = "segment", value_nam
                       .alias(key_name), F.col("value").alias(value_name))
 
 
+def is_object(value: Column) -> Column:
+    """Whether a ``VARIANT`` is an object; false for NULL."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def object_records(df: DataFrame, col: str, carry: Sequence[str] = ()) -> DataFrame:
+    """``carry``, ``key`` and ``value`` for every key of the ``VARIANT`` object in ``col``.
+
+    Keys needn't be known and values may be of any kind.  What isn't an
+    object, an empty list for instance, gives no rows.
+    """
+    entries = F.map_entries(F.try_variant_get(F.when(is_object(F.col(col)), F.col(col)), "$", "map<string,variant>"))
+    return df.select(*carry, F.inline(entries))
+
+
 def pick(arr: Column, key_field: str, key: str, value_field: str, last: bool = False) -> Column:
     """Value of the first (or last) element of a name/value list whose name equals ``key``."""
     hits = F.filter(arr, lambda x: x[key_field] == F.lit(key))

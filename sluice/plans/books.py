@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.reshape import is_object
 from sluice.operators.windows import top_n_per_group
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
@@ -63,7 +64,7 @@ def delivered_items(messages: DataFrame) -> DataFrame:
                    "v -> startswith(schema_of_variant(v), 'OBJECT'))")
     return (decoded.withColumn("__list", payload)
             .select("message_id", "publish_time", "subscription", "data",
-                    F.to_date(F.col("attributes.ingest_date")).alias("ingest_date"),
+                    F.col("attributes.ingest_date").try_cast("date").alias("ingest_date"),
                     F.posexplode(F.arrays_zip(F.from_json("__list", "array<string>").alias("item"),
                                               kinds.alias("is_object"))).alias("item_index", "e"))
             .select("*", "e.item", "e.is_object").drop("e"))
@@ -89,6 +90,35 @@ def _edition_isbn(it: Column) -> Column:
     return F.get(F.filter(F.transform(it["isbn_13"], clean_isbn), lambda x: x.isNotNull()), 0)
 
 
+def field_inventory(messages: DataFrame) -> DataFrame:
+    """Which fields the items of each subscription carry: in how many items, how
+    often as JSON null, and on which ingest dates first and last.
+
+    Fields are an item's keys, and ``outer_inner`` for the keys of objects in
+    it.  They are read from the items, so new ones show up by themselves, and
+    counts are combined before they are shuffled.
+    """
+    entries = lambda value: F.map_entries(F.try_variant_get(F.when(is_object(value), value), "$", "map<string,variant>"))
+    field = lambda name, value: F.struct(name.alias("name"), F.is_variant_null(value).alias("empty"))
+    outer = F.transform("keys", lambda e: field(e["key"], e["value"]))
+    inner = F.flatten(F.transform("keys", lambda e: F.coalesce(F.transform(
+        entries(e["value"]), lambda i: field(F.concat_ws("_", e["key"], i["key"]), i["value"])), F.array())))
+    items = (delivered_items(messages).where("is_object")
+             .select("subscription", "ingest_date", entries(F.parse_json("item")).alias("keys"))
+             .select("subscription", "ingest_date", F.concat(outer, inner).alias("fields")))
+    once = F.transform(F.array_distinct("fields.name"), lambda name: F.struct(name.alias("field"), F.exists(
+        "fields", lambda f: (f["name"] == name) & f["empty"]).alias("empty")))
+    return (items.select("subscription", "ingest_date", F.inline(once)).groupBy("subscription", "field")
+            .agg(F.count("*").alias("items"), F.count_if("empty").alias("null_items"),
+                 F.min("ingest_date").alias("first_ingest_date"), F.max("ingest_date").alias("last_ingest_date")))
+
+
+def catalogue_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which JSON fields each book feed delivers, how often and since when."""
+    use_utc(spark)
+    return field_inventory(read_table(spark, base_dir, "book_messages"))
+
+
 def quarantined(messages: DataFrame) -> DataFrame:
     """What the catalogue tables can't take in, with the reason and the payload
     for a replay: whole deliveries (``item_index`` NULL) and single items."""

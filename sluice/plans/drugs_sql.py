@@ -134,3 +134,31 @@ FROM rc LEFT JOIN n ON n.product_ndc = rc.product_ndc
 WHERE rc.product_ndc IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+DRUG_SAFETY_WAREHOUSE_SQL = f"""
+WITH v AS ({DRUG_VIEW_SQL}),
+d AS (SELECT receivedate AS day, COUNT(*) AS drug_rows,
+             COUNT(DISTINCT CASE WHEN classification IS NOT NULL THEN safetyreportid END) AS recalled_reports
+      FROM v GROUP BY 1)
+SELECT receivedate, COUNT(*) AS reports, coalesce(any_value(drug_rows), 0) AS drug_rows,
+       coalesce(any_value(recalled_reports), 0) AS recalled_reports
+FROM ({ADVERSE_EVENTS_SQL}) LEFT JOIN d ON receivedate IS NOT DISTINCT FROM day GROUP BY receivedate
+"""
+
+DRUG_REACTION_SIGNALS_SQL = f"""
+WITH e AS ({ADVERSE_EVENTS_SQL}),
+g AS (SELECT DISTINCT safetyreportid, upper(trim(x.medicinalproduct)) AS drug
+      FROM (SELECT safetyreportid, unnest(drugsinfo) AS x FROM e)
+      WHERE x.drugcharacterization = '1' AND trim(x.medicinalproduct) <> ''),
+r AS (SELECT DISTINCT safetyreportid, upper(trim(x.reactionmeddrapt)) AS reaction
+      FROM (SELECT safetyreportid, unnest(reaction) AS x FROM e) WHERE trim(x.reactionmeddrapt) <> ''),
+m AS (SELECT drug, reaction, COUNT(*)::DOUBLE AS a, any_value(nd) AS nd, any_value(nr) AS nr
+      FROM g JOIN r USING (safetyreportid) JOIN (SELECT drug, COUNT(*) AS nd FROM g GROUP BY 1) USING (drug)
+      JOIN (SELECT reaction, COUNT(*) AS nr FROM r GROUP BY 1) USING (reaction) GROUP BY 1, 2),
+t AS (SELECT drug, reaction, a, nd - a AS b, nr - a AS c, n, n - nd - nr + a AS d
+      FROM m, (SELECT COUNT(*) AS n FROM e)),
+s AS (SELECT drug, reaction, CAST(a AS BIGINT) AS reports,
+             CASE WHEN c > 0 AND c + d > 0 THEN (a / (a + b)) / (c / (c + d)) END AS prr,
+             n * pow(a * d - b * c, 2) / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi_square FROM t)
+SELECT *, coalesce(reports >= 3 AND prr >= 2 AND chi_square >= 4, false) AS signal FROM s
+"""

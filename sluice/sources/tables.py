@@ -74,6 +74,16 @@ FEED_SCHEMAS: dict[str, str] = {
     "book_messages": (
         "message_id string, publish_time timestamp, subscription string, "
         "attributes struct<source:string, ingest_date:string>, data string"),
+    "places": "place_id string, display_name string, latitude double, longitude double",
+    "hazard_events": (
+        "event_id string, event_type string, title string, occurred_at timestamp, latitude double, "
+        "longitude double, reported_at timestamp"),
+    "hourly_weather": (
+        "site_id string, weather_date date, latitude double, longitude double, time array<string>, "
+        "temperature_2m array<double>, apparent_temperature array<double>, precipitation array<double>, "
+        "wind_speed_10m array<double>, wind_gusts_10m array<double>, cloud_cover array<double>, "
+        "weather_code array<bigint>"),
+    "club_seasons": "club_id string, season bigint, league_id string, fetched_at timestamp, payload string",
     "events": (
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, "
         "value double, props string"),

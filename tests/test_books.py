@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -111,3 +112,27 @@ def test_quarantine_holds_what_is_not_loaded(spark):
                    ("m2", None, "not_list"), ("m3", None, "unknown_subscription"), ("m4", None, "bad_base64"),
                    ("m5", None, "unknown_subscription"), ("m7", 0, "no_isbn13"), ("m8", 1, "no_isbn13")}
     assert books.bestseller_candidates(df).count() == 2 and books.edition_candidates(df).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_field_inventory_equals_plain_reading(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    found: dict[tuple, list] = {}
+    for row in spark.read.parquet(os.path.join(tables, "book_messages.parquet")).collect():
+        try:
+            items = json.loads(base64.b64decode(row.data or "", validate=True).decode())
+        except ValueError:
+            continue
+        try:
+            day = dt.date.fromisoformat(row.attributes.ingest_date)
+        except (AttributeError, TypeError, ValueError):
+            day = None
+        for item in items if isinstance(items, list) else []:
+            if isinstance(item, dict):
+                fields = dict(item) | {f"{k}_{i}": v for k, inner in item.items() if isinstance(inner, dict)
+                                       for i, v in inner.items()}
+                for name, value in fields.items():
+                    found.setdefault((row.subscription, name), []).append((value is None, day))
+    want = {(*key, len(seen), sum(empty for empty, _ in seen), min((d for _, d in seen if d), default=None),
+             max((d for _, d in seen if d), default=None)) for key, seen in found.items()}
+    assert want and {tuple(row) for row in books.catalogue_field_inventory(spark, tables).collect()} == want
