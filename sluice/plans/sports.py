@@ -50,9 +50,9 @@ def _zero(c: str) -> Column:
 
 
 def lenient_int(col: Column | str) -> Column:
-    """Text trimmed of blanks read as an integer; NULL when not an integer."""
+    """Text trimmed of white space read as an integer; NULL when not an integer."""
     c = col if isinstance(col, Column) else F.col(col)
-    t = F.trim(c)
+    t = F.btrim(c, F.lit(" \t\n\r\x0b\x0c"))
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))
 
 
@@ -207,7 +207,7 @@ def trends_table(raw: DataFrame) -> DataFrame:
     Partial days are skipped and re-polled (request, day) rows count once.
     Positions missing from either array, or with a NULL score, give no row.
     """
-    final = raw.where(~F.col("is_partial")).dropDuplicates(["request_id", "date"])
+    final = raw.where(~F.coalesce("is_partial", F.lit(False))).dropDuplicates(["request_id", "date"])
     n = F.least(F.size("keywords"), F.size("scores"))
     pairs = F.transform(F.sequence(F.lit(0), n - 1),
                         lambda i: F.struct(i.alias("i"), F.col("keywords")[i].alias("k"),

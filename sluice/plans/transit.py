@@ -441,18 +441,36 @@ def vehicle_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A visit is a run of positions with the same next station; one without an
     approaching position has no row, and the last one no departure.
+
+    Positions are put in order within each vehicle and day.  Only the first
+    and the last run of a day can go on in another, so two rows of each day
+    are enough to join the days of a vehicle.
     """
     use_utc(spark)
     positions = (read_table(spark, base_dir, "train_positions").where(F.col("source") == "cta")
-                 .select("vehicle_id", "next_station_id", "recorded_at", "is_approaching").distinct())
-    in_order = Window.partitionBy("vehicle_id").orderBy("recorded_at", "next_station_id")
+                 .select("vehicle_id", "next_station_id", "recorded_at", "is_approaching",
+                         utc_date("recorded_at").alias("day")).distinct())
+    in_order = Window.partitionBy("vehicle_id", "day").orderBy("recorded_at", "next_station_id")
     moved = ~F.col("next_station_id").eqNullSafe(F.lag("next_station_id").over(in_order))
-    visits = (positions.withColumn("moved", moved.cast("int"))
-              .withColumn("visit", F.sum("moved").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("vehicle_id", "visit")
-              .agg(F.first("next_station_id").alias("station_id"), F.min("recorded_at").alias("started_at"),
-                   F.min(F.when(F.col("is_approaching") == "1", F.col("recorded_at"))).alias("approached_at")))
-    departed = F.lead("started_at").over(Window.partitionBy("vehicle_id").orderBy("visit"))
+    by_run = Window.partitionBy("vehicle_id", "day").orderBy("run")
+    runs = (positions.withColumn("moved", moved.cast("int"))
+            .withColumn("run", F.sum("moved").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("vehicle_id", "day", "run")
+            .agg(F.first("next_station_id").alias("station_id"), F.min("recorded_at").alias("started_at"),
+                 F.min(F.when(F.col("is_approaching") == "1", F.col("recorded_at"))).alias("approached_at"))
+            .withColumn("departed_at", F.lead("started_at").over(by_run)))
+    opens, closes = F.col("run") == 1, F.col("departed_at").isNull()
+
+    by_day = Window.partitionBy("vehicle_id").orderBy("day", "run")
+    goes_on = opens & F.lag(closes).over(by_day) & F.col("station_id").eqNullSafe(F.lag("station_id").over(by_day))
+    over_days = (runs.where(opens | closes).withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+                 .withColumn("visit", F.sum("new").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("vehicle_id", "visit")
+                 .agg(F.first("station_id").alias("station_id"), F.min("started_at").alias("started_at"),
+                      F.min("approached_at").alias("approached_at"), F.max("departed_at").alias("left_at"))
+                 .withColumn("departed_at", F.coalesce("left_at", F.lead("started_at").over(
+                     Window.partitionBy("vehicle_id").orderBy("visit")))))
+    columns = ["vehicle_id", "station_id", "approached_at", "departed_at"]
+    visits = runs.where(~opens & ~closes).select(*columns).union(over_days.select(*columns))
     minutes = (F.unix_micros("departed_at") - F.unix_micros("approached_at")) / 60_000_000.0
-    return (visits.withColumn("departed_at", departed).where(F.col("approached_at").isNotNull())
-            .select("vehicle_id", "station_id", "approached_at", "departed_at", minutes.alias("dwell_minutes")))
+    return visits.where(F.col("approached_at").isNotNull()).select(*columns, minutes.alias("dwell_minutes"))

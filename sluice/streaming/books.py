@@ -23,6 +23,7 @@ from sluice.plans.books import (
 from sluice.session import use_utc
 from sluice.sources.sinks import upsert_partitions
 from sluice.sources.tables import feed_schema
+from sluice.streaming.envelopes import decode_envelopes
 
 TABLES = {
     "bestsellers": (bestseller_candidates, BESTSELLER_KEY),
@@ -33,37 +34,38 @@ ORDER = ("publish_time", "message_id")
 
 
 def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
-                     tables: Sequence[str] = tuple(TABLES)) -> None:
+                     tables: Sequence[str] = tuple(TABLES), quarantine: bool = True) -> None:
     """Merge one batch of deliveries into the named tables under ``root``, and
-    write what they can't take in to ``quarantine``.
+    with ``quarantine`` write what they can't take in to the table of that name.
 
-    The merges are idempotent, and the quarantine has a partition for each
-    batch, which a replay replaces.
+    Every delivery is decoded once for all tables.  The merges are idempotent,
+    and the quarantine has a partition for each batch, which a replay replaces.
     """
-    batch.persist()
+    decoded = decode_envelopes(batch).persist()
     try:
-        (quarantined(batch).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_batch").parquet(f"{root.rstrip('/')}/quarantine"))
+        if quarantine:
+            (quarantined(decoded).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("load_batch").parquet(f"{root.rstrip('/')}/quarantine"))
         for name in tables:
             candidates, keys = TABLES[name]
-            upsert_partitions(spark, candidates(batch), f"{root.rstrip('/')}/{name}", keys, ORDER,
+            upsert_partitions(spark, candidates(decoded), f"{root.rstrip('/')}/{name}", keys, ORDER,
                               "ingest_date", f"{root.rstrip('/')}/_staging")
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def start_catalogue_merge(spark: SparkSession, source: str, root: str, checkpoint_path: str,
                           processing_time: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          tables: Sequence[str] = tuple(TABLES)) -> StreamingQuery:
+                          tables: Sequence[str] = tuple(TABLES), quarantine: bool = True) -> StreamingQuery:
     """Stream landed delivery files (folder or glob) into the named catalogue tables."""
     use_utc(spark)
     reader = spark.readStream.schema(feed_schema("book_messages"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: merge_deliveries(spark, df, root, batch_id, tables)))
+              .foreachBatch(lambda df, batch_id: merge_deliveries(spark, df, root, batch_id, tables, quarantine)))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     return writer.start()

@@ -43,8 +43,11 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     status is ``no_data``, ``bad_base64``, ``bad_json`` or ``ok``; items is the
     length of a top-level JSON list, 1 for an object, else NULL.  Each step is
     its own projection over the previous one's columns, so the payload is
-    decoded and parsed once per row.
+    decoded and parsed once per row.  Deliveries that are decoded already come
+    back as they are.
     """
+    if {"status", "payload", "items"} <= set(messages.columns):
+        return messages
     # a repeated key is valid JSON; its last value counts
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     data = F.col("data")
