@@ -56,17 +56,21 @@ def estimate(codes: np.ndarray, kept: np.ndarray, queries: np.ndarray) -> tuple[
 
 def nearest(ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, kept: np.ndarray,
             query_ids: np.ndarray, queries: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query the ``count`` nearest of these vectors and their cosines,
-    without the vectors that bear its own id."""
+    """For each query the ``count`` nearest ids of these vectors and their
+    cosines, without the vectors that bear its own id."""
+    repeated = len(np.unique(ids)) < len(ids)  # then fewer ids than vectors reach a bound
     near, error = estimate(codes, kept, queries)
     near[ids[:, None] == query_ids[None, :]] = -np.inf
     lower = near - error[:, None]
-    least = np.partition(lower, -count, axis=0)[-count] if len(ids) > count else np.full(len(queries), -np.inf)
+    least = np.partition(lower, -count, axis=0)[-count] if len(ids) > count and not repeated else np.full(len(queries), -np.inf)
     norms = np.linalg.norm(vectors, axis=1)
     for k, (query_id, query) in enumerate(zip(query_ids.tolist(), queries)):
         some = np.flatnonzero((near[:, k] + error >= least[k]) & np.isfinite(near[:, k]))
         cosines = vectors[some] @ query / (norms[some] * np.linalg.norm(query))
-        best = np.lexsort((ids[some], -cosines))[:count]
+        best = np.lexsort((ids[some], -cosines))
+        if repeated:
+            best = best[np.sort(np.unique(ids[some[best]], return_index=True)[1])]
+        best = best[:count]
         yield query_id, ids[some[best]], cosines[best]
 
 
@@ -123,7 +127,8 @@ def search(index: DataFrame, queries: DataFrame, count: int = 5,
 
     Nearest comes first, of equals the smaller id; a query finds every indexed
     vector of its own size but those with its id.  Queries with unusable
-    vectors have no rows.
+    vectors have no rows.  An id that several rows share, of queries or of
+    vectors, counts once, by its largest cosine.
     """
     rows = queries.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     tasks = max(1, -(-rows.count() // QUERY_VECTORS))
@@ -150,5 +155,6 @@ def search(index: DataFrame, queries: DataFrame, count: int = 5,
                                          F.col("vectors").alias("queries")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInArrow(compare, "query_id long, vec_id long, score double")
+            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

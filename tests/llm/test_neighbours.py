@@ -50,3 +50,16 @@ def test_odd_vectors_and_ties(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == [
         (0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 4, 0.0)]
     assert neighbours.search(neighbours.build_index(table.limit(0)), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [3, 4096])
+def test_repeated_ids_count_once(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
+    rng = np.random.default_rng(2)
+    rows = [(k, rng.standard_normal(8).tolist(), 0) for k in range(39)]
+    rows += [rows[0]] * 2 + [rows[k] for k in range(1, 39) for _ in range(6)]  # queries and vectors alike
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = neighbours.search(neighbours.build_index(table), table.where("vec_id = 0")).orderBy("rank").collect()
+    want = by_brute_force(rows[:39], 0, rows[0][1], 5)
+    assert [(r["rank"], r.vec_id) for r in got] == [(k, i) for k, (i, _) in enumerate(want, 1)]
+    assert [r.score for r in got] == pytest.approx([s for _, s in want], abs=1e-12)
