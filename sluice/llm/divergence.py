@@ -38,9 +38,11 @@ ALL_TERMS = 2**31 - 1
 
 
 def terms(text: Column, lang: Column) -> Column:
-    """The terms of a text, each behind its language in hexadecimal digits and a blank."""
+    """The terms of a text, each behind its language and a blank.  A language
+    that isn't written in plain letters stands as 0 and hexadecimal digits."""
     lower = F.when(F.rlike(text, F.lit(MAYBE_UPPER)), F.translate(text, UPPER, LOWER)).otherwise(F.lower(text))
-    trimmed, mark = F.btrim(lower, F.lit(NO_LETTERS)), F.concat(F.hex(lang), F.lit(" "))
+    trimmed, mark = F.btrim(lower, F.lit(NO_LETTERS)), F.concat(F.when(
+        F.rlike(lang, F.lit("^[A-Za-z]+$")), lang).otherwise(F.concat(F.lit("0"), F.hex(lang))), F.lit(" "))
     marked = F.concat(mark, F.regexp_replace(trimmed, F.lit(NO_TERM), F.concat(F.lit("\n"), mark)))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(marked, "\n"))
 
@@ -128,8 +130,9 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top_terms: int =
 
     vocabulary = spark.createDataFrame(pa.table({
         "term": pa.array(range(len(model.vocabulary)), pa.int32()), "word": pa.array(model.vocabulary, pa.string())}))
+    prefix = F.substring_index("word", " ", 1)
     vocabulary = vocabulary.where("word != ' '").select(
-        "term", F.unhex(F.substring_index("word", " ", 1)).cast("string").alias("lang"),
+        "term", F.when(prefix.startswith("0"), F.unhex(F.substr(prefix, F.lit(2))).cast("string")).otherwise(prefix).alias("lang"),
         F.substring_index("word", " ", -1).alias("item"))
     kept = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"))
     with_kept = lambda totals: (totals.join(kept, "lang", "left").withColumn("kept", F.coalesce("kept", F.lit(0))))
@@ -137,7 +140,8 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top_terms: int =
     langs = with_kept(sums.groupBy("lang").agg(F.sum("n").alias("total")))
 
     p = share(F.col("n"), F.col("total"), F.col("kept")).alias("p")
-    counted = sums.where("term is not null").join(groups, ["lang", "source"]).select("lang", "source", "term", "n", p)
+    counted = stage(sums.where("term is not null").join(groups, ["lang", "source"])
+                    .select("lang", "source", "term", "n", p), "term-shares")
     return (_pairs(vocabulary, groups, counted)
             .union(_top_terms(vocabulary, langs, counted, top_terms)))
 

@@ -62,4 +62,4 @@ def test_only_ascii_letters_are_lower_cased(spark):
     letters = [chr(c) for c in range(128, 0x1F000) if not 0xD800 <= c < 0xE000]
     docs = spark.createDataFrame([(f"A{c} B", "xx", "s") for c in letters], "text string, lang string, source string")
     found = docs.select(F.explode(terms(F.col("text"), F.col("lang"))).alias("t")).distinct().collect()
-    assert {row.t for row in found} == {f"7878 a{c}" for c in letters} | {"7878 b"}
+    assert {row.t for row in found} == {f"xx a{c}" for c in letters} | {"xx b"}
