@@ -20,7 +20,7 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.staging import stage
+from sluice.llm.staging import shared_path, stage
 
 #: What stands between terms: ASCII characters other than letters.
 NO_LETTERS = "".join(c for c in map(chr, range(128)) if not c.isalpha())
@@ -121,19 +121,20 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top_terms: int =
 
     The kept terms pass through the driver, as ``CountVectorizer`` holds them.
     """
-    spark = docs.sparkSession
     text, lang, source = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("text", "lang", "source"))
     docs = stage(docs.select(text, lang, source)
                  .select("lang", "source", terms(F.col("text"), F.col("lang")).alias("terms")), "terms")
     model = fit_vocabulary(docs, min_documents)
     sums = stage(group_sums(model.transform(docs).select("lang", "source", "counts")), "term-counts")
 
-    vocabulary = spark.createDataFrame(pa.table({
-        "term": pa.array(range(len(model.vocabulary)), pa.int32()), "word": pa.array(model.vocabulary, pa.string())}))
+    path = shared_path(docs.sparkSession, "vocabulary")
+    model.save(path)
+    vocabulary = (docs.sparkSession.read.parquet(f"{path}/data")
+                  .select(F.posexplode("vocabulary").alias("term", "word")))
     prefix = F.substring_index("word", " ", 1)
-    vocabulary = vocabulary.where("word != ' '").select(
+    vocabulary = stage(vocabulary.where("word != ' '").select(
         "term", F.when(prefix.startswith("0"), F.unhex(F.substr(prefix, F.lit(2))).cast("string")).otherwise(prefix).alias("lang"),
-        F.substring_index("word", " ", -1).alias("item"))
+        F.substring_index("word", " ", -1).alias("item")), "kept-terms")
     kept = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"))
     with_kept = lambda totals: (totals.join(kept, "lang", "left").withColumn("kept", F.coalesce("kept", F.lit(0))))
     groups = with_kept(sums.groupBy("lang", "source").agg(F.sum("n").alias("total")))
