@@ -34,6 +34,8 @@ from sluice.llm.words import SLICE_BYTES, hash_words, mixed
 START, END = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 #: Words whose pairs a task counts before it passes the counts on.
 WORDS_AT_A_TIME = 2_000_000
+#: Pair counts from here on stand in files of their own, so that most take two bytes.
+LARGE = 65535
 UPPER = np.uint64(0xFFFFFFFF00000000)
 PACKED = "part int, contexts binary, runs binary, words binary, counts binary"
 SUMS = "part int, words binary, before binary, counts binary, sizes array<long>"
@@ -93,15 +95,6 @@ def _mapped(path: str, *kinds: type) -> list[np.ndarray] | None:
     return out
 
 
-def _short(counts: np.ndarray) -> np.ndarray:
-    """Counts in 16 bits: exact to 256, above that to eight binary digits."""
-    return ((counts.astype(np.float32).view(np.uint32) + np.uint32(0x7FFF)) >> np.uint32(16)).astype(np.uint16)
-
-
-def _long(short: np.ndarray) -> np.ndarray:
-    return (short.astype(np.uint32) << np.uint32(16)).view(np.float32)
-
-
 def discounts(sizes: list[int]) -> tuple[float, float, float]:
     """What to take off counts of one, two, and more, from how many entries
     have the counts one to four."""
@@ -210,11 +203,13 @@ def fit_word_model(docs: DataFrame, text_column: str = "text") -> WordModel:
             starts = _runs(keys[order])
             counts = np.add.reduceat(counts[order], starts, dtype=np.int64)
             keys, before, words = keys[order][starts], before[order][starts], words[order][starts]
-            _write_sorted(folder, "pairs", part, keys, _short(counts))
+            _write_sorted(folder, "pairs", part, keys, np.minimum(counts, LARGE).astype(np.uint16))
+            if (large := counts >= LARGE).any():
+                _write_sorted(folder, "large-pairs", part, keys[large], counts[large])
 
             order = np.argsort(before)
             starts = _runs(before[order])
-            groups = [np.add.reduceat(values[order], starts, dtype=np.int64).astype(np.float32) for values in
+            groups = [np.add.reduceat(values[order], starts, dtype=np.int64).astype(np.float64) for values in
                       (counts, counts == 1, counts == 2, counts > 2)]
             _write_sorted(folder, "contexts", part, before[order][starts], *groups)
 
@@ -241,7 +236,7 @@ def fit_word_model(docs: DataFrame, text_column: str = "text") -> WordModel:
             starts = _runs(words[order])
             own, totals = (np.add.reduceat(values[order], starts, dtype=np.int64) if len(starts) else order for values in
                            (_numbers(table["before"], np.uint32), _numbers(table["counts"], np.int64)))
-            _write_sorted(folder, "words", part, words[order][starts], totals, own.astype(np.float32))
+            _write_sorted(folder, "words", part, words[order][starts], totals, own.astype(np.float64))
             more = int((own > 2).sum())
             yield pa.record_batch({"totals": pa.array(
                 [[int(totals.sum()), len(starts), int(own.sum()), *pair_sizes.tolist(),
@@ -264,12 +259,15 @@ def _less(counts: np.ndarray, off: tuple[float, float, float]) -> np.ndarray:
 def score_batch(texts: pa.Array, model: WordModel) -> dict[str, np.ndarray]:
     """Tokens, known tokens, and both scores of every text."""
     before, tokens, starts = token_pairs(texts)
-    known, after = model.find("words", tokens, np.int64, np.float32)
+    known, after = model.find("words", tokens, np.int64, np.float64)
     base = np.log10((known + 1) / (model.tokens + model.distinct + 1))
     alone = (_less(after.astype(float), model.word_discounts) / max(model.pairs, 1)
              + (model.word_rest if model.pairs else 1.0) / (model.distinct + 1))
-    seen, *kinds = model.find("contexts", before, *[np.float32] * 4)
-    pairs = _long(model.find("pairs", pair_hashes(before, tokens), np.uint16)[0]).astype(float)
+    seen, *kinds = model.find("contexts", before, *[np.float64] * 4)
+    keys = pair_hashes(before, tokens)
+    pairs = model.find("pairs", keys, np.uint16)[0].astype(float)
+    large = pairs >= LARGE
+    pairs[large] = model.find("large-pairs", keys[large], np.int64)[0]
     rest = sum(d * n for d, n in zip(model.pair_discounts, kinds))
     whole = np.maximum(seen, 1)
     chance = np.where(seen > 0, (_less(pairs, model.pair_discounts) + rest * alone) / whole, alone)

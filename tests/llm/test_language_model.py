@@ -60,14 +60,14 @@ def scored(spark, texts, model):
 
 def test_scores_equal_the_definition(spark, monkeypatch):
     monkeypatch.setattr(lm, "WORDS_AT_A_TIME", 500)
-    train = [*corpus(80, 1), None, "", "W1 w2\tw1", "w1 w2 w1"]
+    train = [*corpus(80, 1), None, "", "W1 w2\tw1", "w1 w2 w1", "again " * 70_000]
     model = lm.fit_word_model(spark.createDataFrame([(t,) for t in train], "text string").repartition(3))
-    texts = [*corpus(15, 2), None, "", "never met words", "long " * 3000]
+    texts = [*corpus(15, 2), None, "", "never met words", "long " * 3000, "again and again again"]
     for text, row in zip(texts, scored(spark, texts, model)):
         known, base, score = by_definition(train, text)
         assert (row.n_tokens, row.n_known) == (len(pairs_of(text)), known)
         assert row.base_score == pytest.approx(base)
-        assert row.score == pytest.approx(score, rel=1e-4)
+        assert row.score == pytest.approx(score, rel=1e-9)
     assert model.tokens == sum(len(pairs_of(t)) for t in train)
 
 
