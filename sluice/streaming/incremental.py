@@ -47,21 +47,32 @@ def batch_partition_sink(table_path: str, partition_by: tuple[str, ...] = ()) ->
     return write
 
 
+def unseen(rows: DataFrame, batch_id: int, table_path: str, keys: Sequence[str], period: str) -> DataFrame:
+    """One row for each key that no batch before ``batch_id`` has stored.
+
+    Rows with equal keys must agree in ``period``, a partition column; only
+    the periods of the batch are searched.  NULL keys equal NULL keys.
+    """
+    spark, fresh = rows.sparkSession, rows.dropDuplicates(list(keys))
+    if not path_exists(spark, table_path):
+        return fresh
+    known = (stored_batches(spark, table_path, rows.schema).where(F.col("load_batch") < batch_id)
+             .select(*(F.col(k).alias(f"__{k}") for k in (period, *keys))))
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in (period, *keys)))
+    return fresh.join(known, same, "left_anti")
+
+
+def stored_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """What ``batch_partition_sink`` has written, with the ``load_batch`` of each row."""
+    return spark.read.schema(StructType([*schema.fields, StructField("load_batch", LongType())])).parquet(table_path)
+
+
 def store_unseen(rows: DataFrame, batch_id: int, table_path: str, keys: Sequence[str], period: str) -> DataFrame:
     """Store one row for each key that no earlier batch has stored, and return
     the rows stored.
 
-    The table itself is what the stream remembers, so no row is too late.
-    Rows with equal keys must agree in ``period``, a partition column; only
-    the periods of the batch are searched.  NULL keys equal NULL keys.  A
+    The table itself is what the stream remembers, so no row is too late.  A
     replayed batch replaces its own rows.
     """
-    spark, fresh = rows.sparkSession, rows.dropDuplicates(list(keys))
-    schema = StructType([*fresh.schema.fields, StructField("load_batch", LongType())])
-    if path_exists(spark, table_path):
-        known = (spark.read.schema(schema).parquet(table_path).where(F.col("load_batch") < batch_id)
-                 .select(*(F.col(k).alias(f"__{k}") for k in (period, *keys))))
-        same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in (period, *keys)))
-        fresh = fresh.join(known, same, "left_anti")
-    batch_partition_sink(table_path, (period,))(fresh, batch_id)
-    return spark.read.schema(schema).parquet(table_path).where(F.col("load_batch") == batch_id)
+    batch_partition_sink(table_path, (period,))(unseen(rows, batch_id, table_path, keys, period), batch_id)
+    return stored_batches(rows.sparkSession, table_path, rows.schema).where(F.col("load_batch") == batch_id)

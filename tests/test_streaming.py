@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from sluice.plans import books, sports, transit
-from sluice.sources.tables import read_table
+from sluice.sources.tables import feed_schema, read_table
 from sluice.streaming import board, comments
 from sluice.streaming import books as book_stream
 from sluice.streaming import transit as transit_stream
@@ -82,6 +83,25 @@ def test_board_stream_equals_batch_keys(spark, odd, scratch_dir):
     _same(out.select(*board.BOARD_KEY), keys)
 
 
+def test_board_state_is_bounded_and_late_rows_count_once(spark, scratch_dir):
+    landing, table, ck = (os.path.join(scratch_dir, name) for name in ("landing", "table", "ck"))
+    start, schema = dt.datetime(2025, 3, 1), feed_schema("platform_minutes")
+
+    def land(minutes) -> dict:
+        rows = [("wmata", f"p{m}", "A01", None, None, "End", None, "3", start + dt.timedelta(minutes=m)) for m in minutes]
+        _land(spark.createDataFrame(rows, schema), landing, 1)
+        query = board.start_board_dedupe(spark, landing, table, ck, remember_minutes=30)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]
+
+    land(range(0, 600, 2))
+    land([*range(590, 620), 1, 1, 4])  # repeats, a late minute twice, and a late repeat
+    state = land([1, 3, 5000])
+    assert state["numRowsTotal"] < 50
+    minutes = sorted((r.recorded_minute - start).total_seconds() / 60 for r in board.read_board(spark, table).collect())
+    assert minutes == sorted({*range(0, 600, 2), *range(590, 620), 1, 3, 5000})
+
+
 @pytest.mark.parametrize("order", ["published_at", "published_at desc", "comment_id"])
 def test_comments_count_whenever_they_land(spark, odd, scratch_dir, order):
     raw = read_table(spark, odd, "video_comments")
