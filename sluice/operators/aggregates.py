@@ -57,6 +57,24 @@ def quartiles(col: str, accuracy: int = 10_000) -> list[Column]:
     return [q[0].alias(f"{col}_q1"), q[1].alias(f"{col}_q3")]
 
 
+def value_sketch(col: str, size: int = 2000) -> Column:
+    """A sketch of whole numbers that can be stored and merged later.
+
+    With the default ``size`` its quantiles are within 0.2 % of the asked rank
+    in 99 of 100 cases; up to ``size`` values are kept exactly.
+    """
+    return F.kll_sketch_agg_bigint(F.col(col), F.lit(size))
+
+
+def sketch_quantiles(sketches: DataFrame, keys: Sequence[Column | str], sketch: str, quantiles: Mapping[str, float],
+                     count: str) -> DataFrame:
+    """Per group of stored sketches, the number of values behind them and their
+    quantiles (values present in the data) under the given names."""
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_bigint(sketch).alias("__all"))
+    return merged.select(*merged.columns[:-1], F.kll_sketch_get_n_bigint("__all").alias(count),
+                         *(F.kll_sketch_get_quantile_bigint("__all", F.lit(at)).alias(name) for name, at in quantiles.items()))
+
+
 def collect_ordered(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order: Sequence[Column],
                     limit: int, name: str = "items") -> DataFrame:
     """Per group, an array of structs of ``cols`` in ``order``, at most ``limit`` long.

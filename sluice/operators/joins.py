@@ -115,15 +115,16 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return 2 * earth_km * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _on_sphere(lat: Column, lon: Column, cell: float) -> list[Column]:
-    """The cell of a place on the unit sphere, along three axes."""
+def sphere_cell(lat: Column, lon: Column, cell: float) -> list[Column]:
+    """The cube of width ``cell`` in which a place on the unit sphere lies, along three axes."""
     phi, lam = F.radians(lat), F.radians(lon)
     return [F.floor(axis / cell) for axis in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
 
 
 def within_radius(points: DataFrame, places: DataFrame, radius_km: float, lat: str, lon: str,
-                  place_lat: str, place_lon: str, earth_km: float = EARTH_RADIUS_KM) -> DataFrame:
+                  place_lat: str, place_lon: str, earth_km: float = EARTH_RADIUS_KM, by: Sequence[str] = ()) -> DataFrame:
     """Every point with every place at most ``radius_km`` away, and ``distance_km``.
+    Columns named in ``by`` must be equal as well.
 
     Points and places lie on the unit sphere in cubes as wide as the radius,
     so neighbours share a cube or touch it at every latitude and across the
@@ -134,13 +135,13 @@ def within_radius(points: DataFrame, places: DataFrame, radius_km: float, lat: s
     axes = ["__x", "__y", "__z"]
     on_earth = lambda y, x: F.col(y).between(-90, 90) & F.col(x).between(-180, 180)
     located = points.where(on_earth(lat, lon)).select(
-        "*", *(c.alias(a) for a, c in zip(axes, _on_sphere(F.col(lat), F.col(lon), cell))))
+        "*", *(c.alias(a) for a, c in zip(axes, sphere_cell(F.col(lat), F.col(lon), cell))))
     listed = places.where(on_earth(place_lat, place_lon)).select(
-        "*", *(c.alias(a) for a, c in zip(axes, _on_sphere(F.col(place_lat), F.col(place_lon), cell))))
+        "*", *(c.alias(a) for a, c in zip(axes, sphere_cell(F.col(place_lat), F.col(place_lon), cell))))
     for axis in axes:
         listed = listed.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     distance = haversine_km(F.col(lat), F.col(lon), F.col(place_lat), F.col(place_lon), earth_km)
-    return (located.join(listed, axes).withColumn("distance_km", distance)
+    return (located.join(listed, [*axes, *by]).withColumn("distance_km", distance)
             .where(F.col("distance_km") <= radius_km).drop(*axes))
 
 

@@ -17,6 +17,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.text import strip_unicode
+from sluice.operators.graphs import joined_groups
 from sluice.operators.reshape import is_object
 from sluice.operators.windows import top_n_per_group
 from sluice.session import use_utc
@@ -340,3 +342,26 @@ def volume_price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("price") != F.col("previous_price"))
             .select("isbn13", "currency_code", "ingest_date", "previous_date", "previous_price", "price",
                     F.round(F.col("price") - F.col("previous_price"), 2).alias("price_change")))
+
+
+def works(records: DataFrame) -> DataFrame:
+    """Which ``isbn13`` are editions of one work: records (``isbn13``, ``title``,
+    ``names``) with the same title and an author in common, directly or through
+    others.  Case and outer white space don't matter; blank texts match nothing.
+    """
+    plain = lambda text: F.nullif(F.lower(strip_unicode(text)), F.lit(""))
+    credits = records.select("isbn13", plain(F.col("title")).alias("title"), F.explode("names").alias("name"))
+    credits = credits.select("isbn13", F.struct("title", plain(F.col("name")).alias("name")).alias("credit")).where(
+        "credit.title is not null and credit.name is not null")
+    found = (records.select("isbn13").distinct().join(joined_groups(credits, "isbn13", "credit"), "isbn13", "left")
+             .select("isbn13", F.coalesce("root", "isbn13").alias("work_id")))
+    return found.join(found.groupBy("work_id").agg(F.count("*").alias("work_isbns")), "work_id").select(
+        "isbn13", "work_id", "work_isbns")
+
+
+def catalogue_works(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which ISBNs are editions of the same work, across all three catalogues."""
+    messages = _messages(spark, base_dir)
+    return works(bestseller_candidates(messages).select("isbn13", "title", F.array("author").alias("names"))
+                 .union(volume_candidates(messages).select("isbn13", "title", "authors"))
+                 .union(edition_candidates(messages).select("isbn13", "title", "author_names")))

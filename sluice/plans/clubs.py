@@ -72,3 +72,23 @@ def club_season_profile(spark: SparkSession, base_dir: str, late: str = "76-90",
     return seasons.select("club_id", "season", "league_id", "played", "wins", "goals_for", quarter.alias("win_quartile"),
                           percent(F.col("late"), F.col("goals_for")).alias("late_goal_pct"),
                           main["formation"].alias("main_formation"), percent(main["played"], F.col("played")).alias("main_formation_pct"))
+
+
+def quartile_styles(profiles: DataFrame) -> DataFrame:
+    """Late goals, scoring rate and favourite formation of each win quartile of
+    a season, over all leagues; of equally common formations the smaller text."""
+    scored = F.when(F.col("goals_for").isNotNull(), F.col("played"))
+    by_formation = profiles.groupBy("season", "win_quartile", "main_formation").agg(
+        F.count("*").alias("clubs"), F.sum("late_goal_pct").alias("late"), F.count("late_goal_pct").alias("late_clubs"),
+        F.sum("goals_for").alias("goals"), F.sum(scored).alias("games"))
+    favourite = F.min(F.when(F.col("main_formation").isNotNull(), F.struct((-F.col("clubs")).alias("order"), "main_formation")))
+    return (by_formation.groupBy("season", "win_quartile")
+            .agg(F.sum("clubs").alias("clubs"), F.try_divide(F.sum("late"), F.sum("late_clubs")).alias("avg_late_goal_pct"),
+                 F.try_divide(F.sum("goals"), F.sum("games")).alias("goals_per_game"), favourite.alias("main"))
+            .select("season", "win_quartile", "clubs", "avg_late_goal_pct", "goals_per_game", "main.main_formation",
+                    F.coalesce(-F.col("main.order"), F.lit(0)).alias("formation_clubs")))
+
+
+def win_quartile_styles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strong and weak clubs differ in a season."""
+    return quartile_styles(club_season_profile(spark, base_dir))

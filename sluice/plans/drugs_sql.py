@@ -162,3 +162,14 @@ s AS (SELECT drug, reaction, CAST(a AS BIGINT) AS reports,
              n * pow(a * d - b * c, 2) / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi_square FROM t)
 SELECT *, coalesce(reports >= 3 AND prr >= 2 AND chi_square >= 4, false) AS signal FROM s
 """
+
+MISSING_PRODUCT_CODES_SQL = f"""
+WITH e AS (SELECT unnest(drugsinfo) AS d FROM ({ADVERSE_EVENTS_SQL})),
+n AS (SELECT upper(trim(d.medicinalproduct)) AS drug, CASE WHEN trim(d.product_ndc) <> '' THEN d.product_ndc END AS code FROM e),
+c AS (SELECT drug, code, count(*) AS mentions FROM n WHERE drug <> '' GROUP BY ALL)
+SELECT drug, CAST(coalesce(sum(mentions) FILTER (code IS NULL), 0) AS BIGINT) AS uncoded,
+       CAST(coalesce(sum(mentions) FILTER (code IS NOT NULL), 0) AS BIGINT) AS coded,
+       first(code ORDER BY mentions DESC, code) FILTER (code IS NOT NULL) AS product_ndc,
+       max(mentions) FILTER (code IS NOT NULL) / sum(mentions) FILTER (code IS NOT NULL) AS support
+FROM c GROUP BY drug HAVING uncoded > 0
+"""

@@ -1,11 +1,14 @@
-"""Natural hazards with the nearest address and the weather around them."""
+"""Natural hazards with the nearest address and the weather around them, and the disasters they belong to."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import nearest_place, nearest_reading
+from sluice.operators.graphs import joined_groups
+from sluice.operators.joins import nearest_place, nearest_reading, sphere_cell, within_radius
 from sluice.operators.windows import latest
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
@@ -39,3 +42,70 @@ def hazard_context(spark: SparkSession, base_dir: str, radius_km: float = 50) ->
     use_utc(spark)
     return hazard_table(*(read_table(spark, base_dir, name) for name in ("hazard_events", "places", "hourly_weather")),
                         radius_km)
+
+
+def hazard_summary(context: DataFrame) -> DataFrame:
+    """Events and their weather over all, and by address, type and month (UTC).
+
+    Measures leave out events without them.  ``strongest_event_id`` is the
+    event with the strongest gust, the smaller id of equal ones.
+    """
+    named = {"all": F.lit("all"), "address": F.col("address"), "event_type": F.col("event_type"),
+             "month": F.date_format("occurred_at", "yyyy-MM")}
+    entries = F.array(*(F.struct(F.lit(name).alias("dimension"), value.alias("value")) for name, value in named.items()))
+    strongest = F.min(F.when(F.col("wind_gusts_10m").isNotNull(), F.struct(-F.col("wind_gusts_10m"), "event_id")))
+    return (context.select("*", F.inline(entries)).groupBy("dimension", "value")
+            .agg(F.count("*").alias("events"), F.avg("temperature_2m").alias("avg_temperature"),
+                 F.avg("wind_speed_10m").alias("avg_wind_speed"), F.max("wind_speed_10m").alias("max_wind_speed"),
+                 F.avg("cloud_cover").alias("avg_cloud_cover"), F.max("wind_gusts_10m").alias("max_wind_gust"),
+                 strongest["event_id"].alias("strongest_event_id")))
+
+
+def hazard_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hazard events and the weather around them by address, type and month, and over all."""
+    return hazard_summary(hazard_context(spark, base_dir))
+
+
+def hazard_groups(reports: DataFrame, radius_km: float = 50, hours: float = 24) -> DataFrame:
+    """Each event with the disaster it belongs to: events of one type that lie
+    at most ``radius_km`` and ``hours`` apart, directly or through others.
+
+    Events without a place on earth stand alone.
+
+    The earth is cut into cubes and time into stretches so small that all
+    events of a type in one cell belong together.  Only places in different
+    cells near each other are compared, each with its first and last event in
+    the stretch: two stretches of events with gaps of at most ``hours`` are
+    linked when the later starts at most that long after the earlier ends.
+    """
+    events = latest(reports, ["event_id"], "reported_at").select(
+        "event_id", F.coalesce("event_type", F.lit("UNKNOWN")).alias("event_type"), "occurred_at", "latitude", "longitude")
+    reach = int(hours * 3_600_000_000)
+    width = 2 * math.sin(min(radius_km / EARTH_KM, math.pi) / 2) / math.sqrt(3) * (1 - 1e-9)
+    stretch = F.floor(F.unix_micros("occurred_at") / (reach + 1))
+    cell = F.struct("event_type", "stretch", *(axis.alias(name) for name, axis in zip(
+        "xyz", sphere_cell(F.col("latitude"), F.col("longitude"), width))))
+    placed = (events.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+              .withColumn("stretch", stretch).withColumn("cell", F.to_json(cell)))
+    sites = placed.groupBy("event_type", "stretch", "cell", "latitude", "longitude").agg(
+        F.min(F.unix_micros("occurred_at")).alias("first"), F.max(F.unix_micros("occurred_at")).alias("last"))
+    others = sites.select("event_type", F.explode(F.array(F.col("stretch"), F.col("stretch") + 1)).alias("stretch"),
+                          *(F.col(name).alias(f"other_{name}") for name in ("cell", "latitude", "longitude", "first", "last")))
+    near = within_radius(sites, others, radius_km, "latitude", "longitude", "other_latitude", "other_longitude", EARTH_KM,
+                         by=("event_type", "stretch"))
+    links = near.where((F.col("cell") != F.col("other_cell")) & (F.col("first") - F.col("other_last") <= reach)
+                       & (F.col("other_first") - F.col("last") <= reach)).select("cell", "other_cell").distinct()
+    link = F.to_json(F.struct("cell", "other_cell"))
+    cells = joined_groups(links.select(F.explode(F.array("cell", "other_cell")).alias("cell"), link.alias("link")), "cell", "link")
+    grouped = events.join(placed.select("event_id", "cell"), "event_id", "left").join(cells, "cell", "left").withColumn(
+        "disaster", F.coalesce("root", "cell", "event_id"))
+    episodes = grouped.groupBy("disaster").agg(
+        F.min("event_id").alias("episode_id"), F.count("*").alias("episode_events"),
+        F.min("occurred_at").alias("started_at"), F.max("occurred_at").alias("ended_at"))
+    return grouped.join(episodes, "disaster").select("event_id", "event_type", *episodes.columns[1:])
+
+
+def hazard_episodes(spark: SparkSession, base_dir: str, radius_km: float = 50, hours: float = 24) -> DataFrame:
+    """Hazard events grouped into disasters by type, nearness and time."""
+    use_utc(spark)
+    return hazard_groups(read_table(spark, base_dir, "hazard_events"), radius_km, hours)

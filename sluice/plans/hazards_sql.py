@@ -25,3 +25,15 @@ SELECT e.event_id, coalesce(e.event_type, 'UNKNOWN') AS event_type, e.title, e.o
        w.apparent_temperature, w.precipitation, w.wind_speed_10m, w.wind_gusts_10m, w.cloud_cover, w.weather_code
 FROM e LEFT JOIN a USING (event_id) LEFT JOIN w USING (event_id)
 """
+
+HAZARD_REPORT_SQL = f"""
+WITH c AS ({HAZARD_CONTEXT_SQL}),
+d AS (SELECT 'all' AS dimension, 'all' AS value, * FROM c
+      UNION ALL SELECT 'address', address, * FROM c
+      UNION ALL SELECT 'event_type', event_type, * FROM c
+      UNION ALL SELECT 'month', strftime(CAST(occurred_at AS TIMESTAMP), '%Y-%m'), * FROM c)
+SELECT dimension, value, count(*) AS events, avg(temperature_2m) AS avg_temperature, avg(wind_speed_10m) AS avg_wind_speed,
+       max(wind_speed_10m) AS max_wind_speed, avg(cloud_cover) AS avg_cloud_cover, max(wind_gusts_10m) AS max_wind_gust,
+       first(event_id ORDER BY wind_gusts_10m DESC, event_id) FILTER (wind_gusts_10m IS NOT NULL) AS strongest_event_id
+FROM d GROUP BY ALL
+"""

@@ -316,3 +316,15 @@ SELECT team_id, event_id, event_date, points, goal_difference,
 FROM p WINDOW w AS (PARTITION BY team_id ORDER BY event_date, event_timestamp NULLS FIRST, event_id
                     ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
+
+CHANNEL_AUDIENCE_OVERLAP_SQL = """
+WITH c AS (SELECT video_id, channel_id FROM videos
+           QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC) = 1),
+p AS (SELECT DISTINCT channel_id, platform, author FROM video_comments JOIN c USING (video_id) WHERE trim(author) <> ''),
+s AS (SELECT channel_id, count(*) AS size FROM p GROUP BY ALL),
+o AS (SELECT a.channel_id AS channel_a, b.channel_id AS channel_b, count(*) AS shared
+      FROM p a JOIN p b ON a.platform = b.platform AND a.author = b.author AND a.channel_id < b.channel_id GROUP BY ALL)
+SELECT channel_a, channel_b, x.size AS audience_a, y.size AS audience_b, shared,
+       shared / (x.size + y.size - shared) AS similarity
+FROM o JOIN s x ON x.channel_id = channel_a JOIN s y ON y.channel_id = channel_b
+"""

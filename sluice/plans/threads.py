@@ -1,10 +1,12 @@
-"""Reply threads of comments."""
+"""Reply threads of comments, and the people who write them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.text import strip_unicode
+from sluice.operators.windows import latest
 from sluice.session import checkpoint_dir, use_utc
 from sluice.sources.tables import read_table
 
@@ -47,3 +49,28 @@ def comment_reply_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     video = Window.partitionBy("video_id")
     return counted.select("video_id", "depth", "comments",
                           (F.sum("replies").over(video) / F.sum("comments").over(video)).alias("reply_share"))
+
+
+def shared_audiences(videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """Pairs of channels that some people comment on both of, with the sizes of
+    their audiences, the people shared and their part of all (Jaccard).
+
+    A person is a platform and an author.  Each counts once per video, and then
+    once per channel, before people meet.
+    """
+    people = comments.where(strip_unicode(F.col("author")) != "").select("video_id", "platform", "author").distinct()
+    channels = latest(videos.select("video_id", "channel_id", "fetched_at"), ["video_id"], "fetched_at")
+    audience = people.join(channels, "video_id").select("channel_id", "platform", "author").distinct()
+    sizes = audience.groupBy("channel_id").agg(F.count("*").alias("size"))
+    side = lambda df, letter: df.withColumnsRenamed({"channel_id": f"channel_{letter}", "size": f"audience_{letter}"})
+    pairs = (side(audience, "a").join(side(audience, "b"), ["platform", "author"]).where("channel_a < channel_b")
+             .groupBy("channel_a", "channel_b").agg(F.count("*").alias("shared")))
+    return (pairs.join(side(sizes, "a"), "channel_a").join(side(sizes, "b"), "channel_b")
+            .select("channel_a", "channel_b", "audience_a", "audience_b", "shared",
+                    (F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))).alias("similarity")))
+
+
+def channel_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which video channels share their audience, by the people who comment on both."""
+    use_utc(spark)
+    return shared_audiences(read_table(spark, base_dir, "videos"), read_table(spark, base_dir, "video_comments"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import day_type, time_period, utc_date, whole_minutes, whole_seconds
+from sluice.operators.aggregates import sketch_quantiles, value_sketch
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
 
@@ -435,21 +436,18 @@ def station_headway(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.stddev_samp("gap_minutes").alias("headway_stddev_minutes")))
 
 
-def vehicle_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How long each cta train takes from approaching a station until it heads
-    for the next one.
-
-    A visit is a run of positions with the same next station; one without an
-    approaching position has no row, and the last one no departure.
+def station_visits(positions: DataFrame) -> DataFrame:
+    """The stations that each vehicle heads for: when it first approached one
+    (NULL if it was never seen to) and when it headed for the next (NULL for
+    its last).
 
-    Positions are put in order within each vehicle and day.  Only the first
-    and the last run of a day can go on in another, so two rows of each day
-    are enough to join the days of a vehicle.
+    A visit is a run of positions with the same next station.  Positions are
+    put in order within each vehicle and day.  Only the first and the last run
+    of a day can go on in another, so two rows of each day are enough to join
+    the days of a vehicle.
     """
-    use_utc(spark)
-    positions = (read_table(spark, base_dir, "train_positions").where(F.col("source") == "cta")
-                 .select("vehicle_id", "next_station_id", "recorded_at", "is_approaching",
-                         utc_date("recorded_at").alias("day")).distinct())
+    positions = positions.select("vehicle_id", "next_station_id", "recorded_at", "is_approaching",
+                                 utc_date("recorded_at").alias("day")).distinct()
     in_order = Window.partitionBy("vehicle_id", "day").orderBy("recorded_at", "next_station_id")
     moved = ~F.col("next_station_id").eqNullSafe(F.lag("next_station_id").over(in_order))
     by_run = Window.partitionBy("vehicle_id", "day").orderBy("run")
@@ -471,6 +469,76 @@ def vehicle_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
                  .withColumn("departed_at", F.coalesce("left_at", F.lead("started_at").over(
                      Window.partitionBy("vehicle_id").orderBy("visit")))))
     columns = ["vehicle_id", "station_id", "approached_at", "departed_at"]
-    visits = runs.where(~opens & ~closes).select(*columns).union(over_days.select(*columns))
-    minutes = (F.unix_micros("departed_at") - F.unix_micros("approached_at")) / 60_000_000.0
-    return visits.where(F.col("approached_at").isNotNull()).select(*columns, minutes.alias("dwell_minutes"))
+    return runs.where(~opens & ~closes).select(*columns).union(over_days.select(*columns))
+
+
+def _minutes_between(start: str, end: str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / 60_000_000.0
+
+
+def _cta_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_visits(read_table(spark, base_dir, "train_positions").where(F.col("source") == "cta"))
+
+
+def vehicle_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each cta train takes from approaching a station until it heads
+    for the next one."""
+    use_utc(spark)
+    return (_cta_visits(spark, base_dir).where(F.col("approached_at").isNotNull())
+            .withColumn("dwell_minutes", _minutes_between("approached_at", "departed_at")))
+
+
+def with_arrivals(predictions: DataFrame, visits: DataFrame, within_minutes: int = 120) -> DataFrame:
+    """``predictions`` with ``arrived_at``: when the vehicle was first seen to
+    have left the station after ``recorded_at``, within so many minutes; else NULL.
+
+    Departures are listed per vehicle, station and stretch of that length, and
+    again with the stretch before, so each prediction meets one short list.
+    """
+    stretch = lambda at: F.floor(F.unix_seconds(at) / (60 * within_minutes))
+    left = (visits.where(F.col("departed_at").isNotNull())
+            .select("vehicle_id", "station_id", "departed_at",
+                    F.explode(F.array(stretch("departed_at") - 1, stretch("departed_at"))).alias("__stretch"))
+            .groupBy("vehicle_id", "station_id", "__stretch").agg(F.collect_set("departed_at").alias("__left")))
+    latest = F.col("recorded_at") + F.make_dt_interval(mins=F.lit(within_minutes))
+    arrived = F.array_min(F.filter("__left", lambda at: (at > F.col("recorded_at")) & (at <= latest)))
+    return (predictions.withColumn("__stretch", stretch("recorded_at"))
+            .join(left, ["vehicle_id", "station_id", "__stretch"], "left")
+            .select(*predictions.columns, arrived.alias("arrived_at")))
+
+
+def lead_band(minutes: Column) -> Column:
+    """How long ahead a prediction was made, from its whole minutes."""
+    return (F.when(minutes <= 1, F.lit("0-1")).when(minutes <= 5, F.lit("2-5")).when(minutes <= 10, F.lit("6-10"))
+            .otherwise(F.lit("over 10")))
+
+
+def prediction_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far predicted cta arrivals are from those observed later, in minutes,
+    by how long ahead they were made.  Equal rows count once."""
+    predictions = integrate_transit_feeds(spark, base_dir).where(
+        (F.col("transit_system") == "cta") & F.col("vehicle_id").isNotNull()
+        & (F.col("arrival_time") > F.col("recorded_at"))).distinct()
+    error = _minutes_between("arrived_at", "arrival_time")
+    return (with_arrivals(predictions, _cta_visits(spark, base_dir))
+            .groupBy("data_type", lead_band(whole_minutes("recorded_at", "arrival_time")).alias("lead_time"))
+            .agg(F.count("*").alias("predictions"), F.count("arrived_at").alias("observed"),
+                 F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error")))
+
+
+def wait_sketches(view: DataFrame) -> DataFrame:
+    """Waits of upcoming arrivals as one small sketch per system, period and day.
+
+    Stored once a day, they answer for any range of dates without the rows.
+    """
+    return _upcoming(view).groupBy("transit_system", "time_period", "recorded_date").agg(
+        value_sketch("predicted_wait_minutes").alias("waits"))
+
+
+def weekly_wait_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles of the wait per system, period and week (from Monday), merged
+    from the sketches of its days."""
+    days = wait_sketches(transit_analysis_view(spark, base_dir))
+    week = F.to_date(F.date_trunc("week", "recorded_date")).alias("week")
+    return sketch_quantiles(days, ["transit_system", "time_period", week], "waits",
+                            {"q1": 0.25, "median": 0.5, "q3": 0.75}, "arrivals")

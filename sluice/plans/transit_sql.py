@@ -185,7 +185,7 @@ SELECT transit_system, station_id, route_id, COUNT(*) AS gaps, AVG(gap) AS mean_
 FROM g WHERE gap IS NOT NULL GROUP BY 1, 2, 3
 """
 
-VEHICLE_DWELL_SQL = """
+STATION_VISITS_SQL = """
 WITH p AS (SELECT DISTINCT vehicle_id, next_station_id, recorded_at, is_approaching
            FROM train_positions WHERE source = 'cta'),
 m AS (SELECT *, next_station_id IS DISTINCT FROM lag(next_station_id) OVER w AS moved FROM p
@@ -195,7 +195,26 @@ n AS (SELECT *, sum(moved::INT) OVER (PARTITION BY vehicle_id
 v AS (SELECT vehicle_id, visit, min(next_station_id) AS station_id, min(recorded_at) AS started_at,
              min(recorded_at) FILTER (is_approaching = '1') AS approached_at FROM n GROUP BY vehicle_id, visit),
 d AS (SELECT *, lead(started_at) OVER (PARTITION BY vehicle_id ORDER BY visit) AS departed_at FROM v)
-SELECT vehicle_id, station_id, approached_at, departed_at,
-       (epoch_us(departed_at) - epoch_us(approached_at)) / 60000000.0 AS dwell_minutes
-FROM d WHERE approached_at IS NOT NULL
+SELECT vehicle_id, station_id, approached_at, departed_at FROM d
+"""
+
+VEHICLE_DWELL_SQL = f"""
+SELECT *, (epoch_us(departed_at) - epoch_us(approached_at)) / 60000000.0 AS dwell_minutes
+FROM ({STATION_VISITS_SQL}) WHERE approached_at IS NOT NULL
+"""
+
+PREDICTION_ACCURACY_SQL = f"""
+WITH v AS ({STATION_VISITS_SQL}),
+p AS (SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM ({INTEGRATED_TRANSIT_SQL})
+      WHERE transit_system = 'cta' AND vehicle_id IS NOT NULL AND arrival_time > recorded_at)),
+a AS (SELECT p.id, any_value(p.data_type) AS data_type, min(epoch_us(departed_at)) AS arrived,
+             any_value(epoch_us(p.arrival_time)) AS predicted, any_value(epoch_us(p.recorded_at)) AS made
+      FROM p LEFT JOIN v ON v.vehicle_id = p.vehicle_id AND v.station_id = p.station_id
+           AND epoch_us(departed_at) > epoch_us(recorded_at)
+           AND epoch_us(departed_at) <= epoch_us(recorded_at) + 7200000000 GROUP BY p.id),
+b AS (SELECT *, (predicted - made) // 60000000 AS lead, (predicted - arrived) / 60000000.0 AS error FROM a)
+SELECT data_type, CASE WHEN lead <= 1 THEN '0-1' WHEN lead <= 5 THEN '2-5' WHEN lead <= 10 THEN '6-10' ELSE 'over 10' END
+       AS lead_time, count(*) AS predictions, count(arrived) AS observed, avg(error) AS mean_error,
+       avg(abs(error)) AS mean_abs_error
+FROM b GROUP BY ALL
 """

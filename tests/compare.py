@@ -70,3 +70,18 @@ def assert_same(df, con, sql: str, digits: int = 6) -> None:
     assert not missing and not extra, (
         f"{len(got)} rows vs {len(expected)} expected; "
         f"missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}")
+
+
+def smallest_reachable(links) -> dict:
+    """Each linked item with the smallest one that it reaches, by plain union-find."""
+    root: dict = {}
+
+    def top(item):
+        while root.setdefault(item, item) != item:
+            item = root[item]
+        return item
+
+    for a, b in links:
+        low, high = sorted((top(a), top(b)))
+        root[high] = low
+    return {item: top(item) for item in root}

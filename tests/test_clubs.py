@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -79,3 +80,23 @@ def test_new_segments_and_other_shapes(spark):
     got = {tuple(row) for row in clubs.segment_table(clubs.usable_seasons(raw)).collect()}
     assert got == {("0", 2024, "goals_for", "121-135", 2, None), ("0", 2024, "goals_for", "unknown_time", None, "1%"),
                    ("1", 2024, "red", "0-15", 1, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quartile_styles_sum_up_the_profiles(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    groups: dict[tuple, list] = {}
+    for row in clubs.club_season_profile(spark, tables).collect():
+        groups.setdefault((row.season, row.win_quartile), []).append(row)
+    got = clubs.win_quartile_styles(spark, tables).collect()
+    assert len(got) == len(groups)
+    for row in got:
+        rows = groups[row.season, row.win_quartile]
+        late = [one.late_goal_pct for one in rows if one.late_goal_pct is not None]
+        scored = [one for one in rows if one.goals_for is not None]
+        played = Counter(one.main_formation for one in rows if one.main_formation is not None)
+        formation, number = min(played.items(), key=lambda kv: (-kv[1], kv[0]), default=(None, 0))
+        assert (row.clubs, row.main_formation, row.formation_clubs) == (len(rows), formation, number)
+        assert row.avg_late_goal_pct == (pytest.approx(sum(late) / len(late)) if late else None)
+        assert row.goals_per_game == (pytest.approx(sum(one.goals_for for one in scored) / sum(one.played for one in scored))
+                                      if scored else None)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from sluice.plans.threads import comment_reply_depth, reply_depths
+import pytest
+
+from compare import assert_same, duck_connection
+from sluice.plans.sports_sql import CHANNEL_AUDIENCE_OVERLAP_SQL
+from sluice.plans.threads import channel_audience_overlap, comment_reply_depth, reply_depths
 from sluice.sources.tables import read_table
 
 NO_END = None
@@ -40,3 +44,10 @@ def test_every_comment_counts_once(spark, odd):
     assert sum(r.comments for r in rows) == comments
     assert all(0 <= r.reply_share <= 1 for r in rows)
     assert len({(r.video_id, r.depth) for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_shared_audiences_match_reference_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(channel_audience_overlap(spark, tables), duck_connection(tables, ["videos", "video_comments"]),
+                CHANNEL_AUDIENCE_OVERLAP_SQL)

@@ -34,6 +34,7 @@ def con(sf001):
     (transit.nearest_position_for_prediction, transit_sql.NEAREST_POSITION_FOR_PREDICTION_SQL),
     (transit.station_headway, transit_sql.STATION_HEADWAY_SQL),
     (transit.vehicle_dwell, transit_sql.VEHICLE_DWELL_SQL),
+    (transit.prediction_accuracy, transit_sql.PREDICTION_ACCURACY_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_reference_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
@@ -53,6 +54,29 @@ def test_quartiles_within_rank_tolerance(spark, sf001, con):
             assert any(abs(r - frac * n) <= tol + 1 for r in ranks), (system, period, q, frac)
 
 
+def test_accuracy_of_odd_rows(spark, odd):
+    assert_same(transit.prediction_accuracy(spark, odd), duck_connection(odd, FEEDS), transit_sql.PREDICTION_ACCURACY_SQL)
+
+
+def test_stored_sketches_answer_for_weeks(spark, sf001, scratch_dir):
+    view = transit.transit_analysis_view(spark, sf001)
+    path = f"{scratch_dir}/waits"
+    transit.wait_sketches(view).write.parquet(path)
+    assert spark.read.parquet(path).count() == transit.wait_sketches(view).count()
+    waits: dict[tuple, list[int]] = {}
+    for r in transit._upcoming(view).select("transit_system", "time_period", "recorded_date", "predicted_wait_minutes").collect():
+        monday = r.recorded_date - dt.timedelta(days=r.recorded_date.weekday())
+        waits.setdefault((r.transit_system, r.time_period, monday), []).append(r.predicted_wait_minutes)
+    rows = transit.weekly_wait_quartiles(spark, sf001).collect()
+    assert {(r.transit_system, r.time_period, r.week): r.arrivals for r in rows} == {k: len(v) for k, v in waits.items()}
+    for r in rows:
+        values = waits[r.transit_system, r.time_period, r.week]
+        for value, part in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            below, up_to = sum(v < value for v in values), sum(v <= value for v in values)
+            slack = 1 + 0.005 * len(values)
+            assert value in values and below - slack <= part * len(values) <= up_to + slack
+
+
 def _ts(h, m=0, s=0, day=3):
     return dt.datetime(2025, 3, day, h, m, s, tzinfo=dt.timezone.utc)
 
