@@ -1,11 +1,10 @@
 """Streaming merges of catalogue deliveries into the bestseller, volume and
 edition tables.
 
-Each micro-batch of deliveries is decoded, exploded into keyed candidates
-and merged into the tables, which are partitioned by ingest date (part of
-every table's key): only the dates a batch touches are read, merged and
-replaced.  The merge keeps the latest-published candidate per key, so a
-replayed batch or a redelivered message leaves the tables as they were.
+Each micro-batch of deliveries is decoded and exploded into keyed candidates,
+and writes the latest-published one per key as its own changes.  The tables
+are these changes merged when they are read, and every so many batches once
+for all.  A replayed batch or a redelivered message leaves them as they were.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from sluice.plans.books import (
     quarantined, volume_candidates,
 )
 from sluice.session import use_utc
-from sluice.sources.sinks import upsert_partitions
+from sluice.sources.changes import compact_changes, read_merged, write_changes
 from sluice.sources.tables import feed_schema
 from sluice.streaming.envelopes import decode_envelopes
 
@@ -34,12 +33,13 @@ ORDER = ("publish_time", "message_id")
 
 
 def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
-                     tables: Sequence[str] = tuple(TABLES), quarantine: bool = True) -> None:
+                     tables: Sequence[str] = tuple(TABLES), quarantine: bool = True, compact_every: int = 100) -> None:
     """Merge one batch of deliveries into the named tables under ``root``, and
     with ``quarantine`` write what they can't take in to the table of that name.
 
-    Every delivery is decoded once for all tables.  The merges are idempotent,
-    and the quarantine has a partition for each batch, which a replay replaces.
+    Every delivery is decoded once for all tables.  Tables and quarantine have
+    a partition for each batch, which a replay replaces.  Every
+    ``compact_every`` batches the changes before this one are merged.
     """
     decoded = decode_envelopes(batch).persist()
     try:
@@ -49,8 +49,10 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id:
              .partitionBy("load_batch").parquet(f"{root.rstrip('/')}/quarantine"))
         for name in tables:
             candidates, keys = TABLES[name]
-            upsert_partitions(spark, candidates(decoded), f"{root.rstrip('/')}/{name}", keys, ORDER,
-                              "ingest_date", f"{root.rstrip('/')}/_staging")
+            path, rows = f"{root.rstrip('/')}/{name}", candidates(decoded)
+            if batch_id and batch_id % compact_every == 0:
+                compact_changes(spark, path, rows.schema, keys, ORDER, batch_id - 1, ["ingest_date"])
+            write_changes(rows, path, batch_id, keys, ORDER, ["ingest_date"])
     finally:
         decoded.unpersist()
 
@@ -73,10 +75,10 @@ def start_catalogue_merge(spark: SparkSession, source: str, root: str, checkpoin
 
 def read_catalogue(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A merged catalogue table without its bookkeeping columns."""
-    table = spark.read.parquet(f"{root.rstrip('/')}/{name}")
-    keys = TABLES[name][1]
-    values = [c for c in table.columns if c not in keys and c not in ORDER]
-    return table.withColumn("ingest_date", F.col("ingest_date").cast("date")).select(*keys, *values)
+    candidates, keys = TABLES[name]
+    schema = candidates(spark.createDataFrame([], feed_schema("book_messages"))).schema
+    table = read_merged(spark, f"{root.rstrip('/')}/{name}", schema, keys, ORDER)
+    return table.select(*keys, *(c for c in table.columns if c not in keys and c not in ORDER))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

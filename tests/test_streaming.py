@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from sluice.plans import books, sports, transit
+from sluice.sources.changes import compact_changes, read_merged, write_changes
 from sluice.sources.tables import feed_schema, read_table
 from sluice.streaming import board, comments
 from sluice.streaming import books as book_stream
@@ -133,6 +134,29 @@ def test_catalogue_stream_equals_batch_and_redelivery_is_harmless(spark, odd, sc
     _same(book_stream.read_catalogue(spark, root, "editions"), books.editions_table(raw))
 
 
+def test_changes_merge_in_any_order_and_once_compacted(spark, scratch_dir):
+    root, keys, order = os.path.join(scratch_dir, "t"), ("k", "day"), ("at",)
+    schema = spark.createDataFrame([], "k string, day date, at long, v string").schema
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    batches = [[("a", day, 5, "new"), ("b", None, 1, "b")], [("a", day, 3, "old"), (None, day, 1, "n"), (None, day, 2, "n2")],
+               [("a", other, 1, "x"), ("b", None, 2, "b2")], []]
+    want = {("a", day): "new", ("b", None): "b2", (None, day): "n2", ("a", other): "x"}
+    read = lambda through=None: {(r.k, r.day): r.v for r in read_merged(spark, root, schema, keys, order, through).collect()}
+    write = lambda k: write_changes(spark.createDataFrame(batches[k], schema), root, k, keys, order, ["day"])
+    assert read() == {}
+    for k in range(4):
+        write(k)
+    assert read() == want and read(0) == {("a", day): "new", ("b", None): "b"}
+    files = {f for f in spark.read.parquet(f"{root}/changes").inputFiles()}
+    compact_changes(spark, root, schema, keys, order, 1, ["day"])
+    write(1)  # a replay of what is merged
+    assert read() == want
+    compact_changes(spark, root, schema, keys, order, 3, ["day"])
+    assert read() == want and {r.v for r in spark.read.parquet(f"{root}/merged/v000003").collect()} == set(want.values())
+    kept = set(spark.read.parquet(f"{root}/changes").inputFiles())
+    assert {f for f in files if "load_batch=1/" not in f} <= kept  # others' rows were not written again
+
+
 def test_generic_incremental_ingest_processes_each_file_once(spark, odd, scratch_dir):
     from sluice.streaming.incremental import batch_partition_sink, ingest_incremental
 
