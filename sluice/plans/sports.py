@@ -21,7 +21,7 @@ from sluice.functions.text import (
 )
 from sluice.functions.time import date_at_clock, duration_seconds, utc_date
 from sluice.operators.joins import contains_join, explode_window
-from sluice.operators.windows import equal_buckets, latest, previous_value, snapshot_delta
+from sluice.operators.windows import equal_buckets, latest, previous_value, snapshot_delta, top_n_per_group
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
 
@@ -762,7 +762,9 @@ def team_form_table(spark: SparkSession, base_dir: str, last: int = 5) -> DataFr
     goal difference, and their sums over the team's last ``last`` fixtures up to
     and including this one (by timestamp, then date, then event id).
 
-    The window runs per team, whose fixtures number a few dozen per season.
+    Fixtures are put in order within each team and year.  The last few of the
+    years before are carried into each year, from a table of one row per team
+    and year, so no team's whole history is sorted in one place.
     """
     events = normalise_sport_events(spark, base_dir).where(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
@@ -770,14 +772,24 @@ def team_form_table(spark: SparkSession, base_dir: str, last: int = 5) -> DataFr
     sides = F.array(
         F.struct(F.col("home_team_id").alias("team_id"), h.alias("gf"), a.alias("ga")),
         F.struct(F.col("away_team_id").alias("team_id"), a.alias("gf"), h.alias("ga")))
-    per_team = events.select("event_id", "event_date", "event_timestamp", F.inline(sides))
     points = F.when(F.col("gf") > F.col("ga"), 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0)
-    w = (Window.partitionBy("team_id").orderBy("event_date", F.col("event_timestamp").asc_nulls_first(), "event_id")
-         .rowsBetween(-(last - 1), Window.currentRow))
-    return (per_team.withColumn("points", points.cast("bigint"))
-            .withColumn("goal_difference", (F.col("gf") - F.col("ga")).cast("bigint"))
+    game = ["event_date", "event_timestamp", "event_id", "points", "goal_difference"]  # sorts by time
+    games = (events.select("event_id", "event_date", "event_timestamp", F.inline(sides))
+             .withColumn("points", points.cast("bigint"))
+             .withColumn("goal_difference", (F.col("gf") - F.col("ga")).cast("bigint"))
+             .select("team_id", F.year("event_date").alias("year"), F.struct(*game).alias("game")))
+
+    before = max(last - 1, 1)
+    ends = (top_n_per_group(games, ["team_id", "year"], [F.desc("game")], before)
+            .groupBy("team_id", "year").agg(F.array_sort(F.collect_list("game")).alias("games")))
+    earlier = F.flatten(F.collect_list("games").over(Window.partitionBy("team_id").orderBy("year").rowsBetween(-before, -1)))
+    carried = ends.withColumn("earlier", earlier).select(
+        "team_id", "year", F.explode(F.slice(F.reverse("earlier"), 1, before)).alias("game"))
+    w = Window.partitionBy("team_id", "year").orderBy("game").rowsBetween(-(last - 1), Window.currentRow)
+    return (games.withColumn("carried", F.lit(False)).unionByName(carried.withColumn("carried", F.lit(True)))
+            .select("team_id", "year", "carried", "game", "game.*")
             .withColumn("form_points", F.sum("points").over(w))
             .withColumn("form_goal_difference", F.sum("goal_difference").over(w))
-            .withColumn("form_games", F.count(F.lit(1)).over(w))
+            .withColumn("form_games", F.count(F.lit(1)).over(w)).where("not carried")
             .select("team_id", "event_id", "event_date", "points", "goal_difference", "form_points",
                     "form_goal_difference", "form_games"))

@@ -52,7 +52,7 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id:
             path, rows = f"{root.rstrip('/')}/{name}", candidates(decoded)
             if batch_id and batch_id % compact_every == 0:
                 compact_changes(spark, path, rows.schema, keys, ORDER, batch_id - 1, ["ingest_date"])
-            write_changes(rows, path, batch_id, keys, ORDER, ["ingest_date"])
+            write_changes(rows, path, batch_id, keys, ORDER)
     finally:
         decoded.unpersist()
 
