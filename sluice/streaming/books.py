@@ -60,14 +60,15 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_id:
 def start_catalogue_merge(spark: SparkSession, source: str, root: str, checkpoint_path: str,
                           processing_time: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          tables: Sequence[str] = tuple(TABLES), quarantine: bool = True) -> StreamingQuery:
+                          tables: Sequence[str] = tuple(TABLES), quarantine: bool = True,
+                          compact_every: int = 100) -> StreamingQuery:
     """Stream landed delivery files (folder or glob) into the named catalogue tables."""
     use_utc(spark)
     reader = spark.readStream.schema(feed_schema("book_messages"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: merge_deliveries(spark, df, root, batch_id, tables, quarantine)))
+              .foreachBatch(lambda df, batch_id: merge_deliveries(spark, df, root, batch_id, tables, quarantine, compact_every)))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     return writer.start()

@@ -126,7 +126,8 @@ def test_catalogue_stream_equals_batch_and_redelivery_is_harmless(spark, odd, sc
     landing = os.path.join(scratch_dir, "landing")
     _land(raw, landing, 3)
     root, ck = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ck")
-    book_stream.start_catalogue_merge(spark, landing, root, ck, max_files_per_trigger=1).awaitTermination()
+    book_stream.start_catalogue_merge(spark, landing, root, ck, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert os.path.exists(os.path.join(root, "volumes", "merged", "v000001", "_SUCCESS"))
     _land(raw.limit(40), landing, 1)  # redelivered messages
     book_stream.start_catalogue_merge(spark, landing, root, ck).awaitTermination()
     _same(book_stream.read_catalogue(spark, root, "bestsellers"), books.bestsellers_table(raw))
