@@ -133,10 +133,11 @@ def videos_table(raw: DataFrame, events: DataFrame, teams: DataFrame) -> DataFra
              .select("video_id", "home", F.explode("names").alias("away")))
     fixture_keys = events.select("event_id", name_key("home_team_name").alias("home"),
                                  name_key("away_team_name").alias("away"))
-    event_ids = (pairs.join(fixture_keys, ["home", "away"])
+    # fixtures and videos grow with the feeds, so neither side is broadcast at any size
+    event_ids = (pairs.join(fixture_keys.hint("merge"), ["home", "away"])
                  .groupBy("video_id").agg(F.collect_set("event_id").alias("event_ids")))
 
-    return (base.join(team_ids, "video_id", "left").join(event_ids, "video_id", "left")
+    return (base.join(team_ids.hint("merge"), "video_id", "left").join(event_ids.hint("merge"), "video_id", "left")
             .select(*[c for c in base.columns],
                     _distinct_sorted_or_null(F.col("team_ids")).alias("related_team_ids"),
                     _distinct_sorted_or_null(F.col("event_ids")).alias("related_event_ids")))
@@ -242,20 +243,26 @@ def event_trends(events: DataFrame, trends: DataFrame, lo: int = -7, hi: int = 7
     Each event is repeated once per day of its window, so the match is an
     equi-join on (name, day) and a busy team name meets only the trend rows of
     the days around each of its fixtures.  A trend row joins an event at most
-    once because the event's names are made distinct first.
+    once because the event's names are made distinct first.  Both sides grow
+    with the feeds, and repeated or exploded rows take more room than Spark
+    expects of them, so neither is broadcast at any size.
     """
     windowed = explode_window(event_keys(events), "event_date", lo, hi)
     t = trends.select("request_id", "keyword_index", F.col("date").alias("match_day"),
                       name_key("keyword").alias("key"), "interest_score")
-    return windowed.join(t, ["key", "match_day"]).select(
+    return windowed.join(t.hint("merge"), ["key", "match_day"]).select(
         "event_id", "event_date", "day_offset", F.col("match_day").alias("trend_date"),
         "request_id", "keyword_index", "interest_score")
 
 
 def event_videos(videos: DataFrame) -> DataFrame:
-    """(event, video) pairs from each video's linked event ids."""
+    """(event, video) pairs from each video's linked event ids.
+
+    A join never broadcasts them, nor what they are joined with: there are more
+    of them than Spark expects of an exploded list.
+    """
     return videos.select("video_id", "published_at",
-                         F.explode("related_event_ids").alias("event_id"))
+                         F.explode("related_event_ids").alias("event_id")).hint("merge")
 
 
 def integrated_events(events: DataFrame, videos: DataFrame, metrics: DataFrame,
@@ -281,7 +288,8 @@ def integrated_events(events: DataFrame, videos: DataFrame, metrics: DataFrame,
         F.avg(F.when(F.col("day_offset") > 0, score)).alias("post"),
         F.max(score).alias("peak"),
         F.min(F.struct((-score).alias("neg"), F.col("trend_date").alias("d"))).alias("at_peak"))
-    out = events.join(video_side, "event_id", "left").join(trend_side, "event_id", "left")
+    out = (events.join(video_side.hint("merge"), "event_id", "left")
+           .join(trend_side.hint("merge"), "event_id", "left"))
     views = F.coalesce(F.col("total_video_views"), F.lit(0))
     count = F.coalesce(F.col("video_count"), F.lit(0))
     peak = F.coalesce(F.col("peak"), F.lit(0))

@@ -170,16 +170,17 @@ def impact_decay(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataF
     first = F.min("snapshot_date").over(Window.partitionBy("video_id"))
     gains = (t.metrics.select("video_id", "snapshot_date", "daily_views", first.alias("first_snapshot"))
              .where(F.col("snapshot_date") > F.col("first_snapshot")).drop("first_snapshot"))
+    # All sides grow with the feeds, so none is broadcast at any size.
     views = (event_videos(t.videos).select("event_id", "video_id")
-             .join(events, "event_id")
-             .join(gains, "video_id")
+             .join(events.hint("merge"), "event_id")
+             .join(gains.hint("merge"), "video_id")
              .withColumn("day_offset", F.datediff("snapshot_date", "event_date"))
              .where(F.col("day_offset").between(0, horizon))
              .groupBy("event_id", "day_offset").agg(F.sum("daily_views").alias("value")))
     interest = (event_trends(t.events, t.trends, 0, horizon)
                 .groupBy("event_id", "day_offset").agg(F.avg("interest_score").alias("value")))
-    return (events.join(_decay(views, "views"), "event_id", "left")
-            .join(_decay(interest, "interest"), "event_id", "left"))
+    return (events.join(_decay(views, "views").hint("merge"), "event_id", "left")
+            .join(_decay(interest, "interest").hint("merge"), "event_id", "left"))
 
 
 def audience_sentiment(spark: SparkSession, base_dir: str, min_comments: int = 100,
@@ -194,7 +195,7 @@ def audience_sentiment(spark: SparkSession, base_dir: str, min_comments: int = 1
     """
     t = SportsTables(spark, base_dir)
     events = t.events.select("event_id", "event_name", "event_date")
-    links = event_videos(t.videos).select("event_id", "video_id").join(events, "event_id")
+    links = event_videos(t.videos).select("event_id", "video_id").join(events, "event_id").hint("merge")
     rows = (t.comments.groupBy("video_id", utc_date("published_at").alias("day"), "sentiment_score")
             .agg(F.count(F.lit(1)).alias("n")).join(links, "video_id")
             .withColumn("day_offset", F.datediff("day", "event_date"))

@@ -23,6 +23,12 @@ def test_no_pairwise_joins_or_python(spark, sf001, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize("job", [sports_reports.impact_decay, sports.integrated_events_analysis], ids=lambda f: f.__name__)
+def test_only_names_are_broadcast(spark, sf001, job):
+    joined = [line for line in _plan(job(spark, sf001)).splitlines() if "BroadcastHashJoin" in line]
+    assert joined and all("[name#" in line for line in joined)
+
+
 def test_proximity_join_is_an_equi_join(spark):
     pts = spark.createDataFrame([(1, 41.0, -87.0)], "pid int, latitude double, longitude double")
     obs = spark.createDataFrame([(2, 41.05, -87.05)], "oid int, obs_latitude double, obs_longitude double")
