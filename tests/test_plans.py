@@ -29,6 +29,11 @@ def test_only_names_are_broadcast(spark, sf001, job):
     assert joined and all("[name#" in line for line in joined)
 
 
+def test_recalls_meet_counts_instead_of_reports(spark, sf001):
+    plan = _plan(drugs.recall_exposure(spark, sf001))
+    assert "Expand" not in plan and "count(distinct" not in plan and "safetyreportid" not in plan.split("Window")[0]
+
+
 def test_proximity_join_is_an_equi_join(spark):
     pts = spark.createDataFrame([(1, 41.0, -87.0)], "pid int, latitude double, longitude double")
     obs = spark.createDataFrame([(2, 41.05, -87.05)], "oid int, obs_latitude double, obs_longitude double")
