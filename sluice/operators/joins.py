@@ -115,10 +115,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return 2 * earth_km * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def sphere_cell(lat: Column, lon: Column, cell: float) -> list[Column]:
-    """The cube of width ``cell`` in which a place on the unit sphere lies, along three axes."""
+def sphere_cell(lat: Column, lon: Column, cell: float, moved: float = 0.0) -> list[Column]:
+    """The cube of width ``cell`` in which a place on the unit sphere lies, along
+    three axes, once it is ``moved`` by that many cubes along each."""
     phi, lam = F.radians(lat), F.radians(lon)
-    return [F.floor(axis / cell) for axis in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
+    return [F.floor(axis / cell + moved) for axis in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
 
 
 def within_radius(points: DataFrame, places: DataFrame, radius_km: float, lat: str, lon: str,
@@ -126,20 +127,21 @@ def within_radius(points: DataFrame, places: DataFrame, radius_km: float, lat: s
     """Every point with every place at most ``radius_km`` away, and ``distance_km``.
     Columns named in ``by`` must be equal as well.
 
-    Points and places lie on the unit sphere in cubes as wide as the radius,
-    so neighbours share a cube or touch it at every latitude and across the
-    180th meridian.  Places, the smaller side, are listed under all 27 cubes
-    around them.  Coordinates that are NULL or no place on earth match nothing.
+    Points and places lie on the unit sphere, which works at every latitude
+    and across the 180th meridian, in cubes twice as wide as the radius.
+    Places, the smaller side, are listed under the cubes that their radius
+    touches, two along each axis, and a point looks in its own cube only.
+    Coordinates that are NULL or no place on earth match nothing.
     """
-    cell = 2 * math.sin(min(radius_km / earth_km, math.pi) / 2) * (1 + 1e-9)
+    cell = 4 * math.sin(min(radius_km / earth_km, math.pi) / 2) * (1 + 1e-9)
     axes = ["__x", "__y", "__z"]
     on_earth = lambda y, x: F.col(y).between(-90, 90) & F.col(x).between(-180, 180)
     located = points.where(on_earth(lat, lon)).select(
         "*", *(c.alias(a) for a, c in zip(axes, sphere_cell(F.col(lat), F.col(lon), cell))))
-    listed = places.where(on_earth(place_lat, place_lon)).select(
-        "*", *(c.alias(a) for a, c in zip(axes, sphere_cell(F.col(place_lat), F.col(place_lon), cell))))
-    for axis in axes:
-        listed = listed.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    lowest, highest = (sphere_cell(F.col(place_lat), F.col(place_lon), cell, moved) for moved in (-0.5, 0.5))
+    listed = places.where(on_earth(place_lat, place_lon))
+    for axis, low, high in zip(axes, lowest, highest):
+        listed = listed.withColumn(axis, F.explode(F.sequence(low, high)))
     distance = haversine_km(F.col(lat), F.col(lon), F.col(place_lat), F.col(place_lon), earth_km)
     return (located.join(listed, [*axes, *by]).withColumn("distance_km", distance)
             .where(F.col("distance_km") <= radius_km).drop(*axes))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.graphs import joined_groups
@@ -78,27 +78,37 @@ def hazard_groups(reports: DataFrame, radius_km: float = 50, hours: float = 24)
     the stretch: two stretches of events with gaps of at most ``hours`` are
     linked when the later starts at most that long after the earlier ends.
     """
-    events = latest(reports, ["event_id"], "reported_at").select(
-        "event_id", F.coalesce("event_type", F.lit("UNKNOWN")).alias("event_type"), "occurred_at", "latitude", "longitude")
     reach = int(hours * 3_600_000_000)
     width = 2 * math.sin(min(radius_km / EARTH_KM, math.pi) / 2) / math.sqrt(3) * (1 - 1e-9)
-    stretch = F.floor(F.unix_micros("occurred_at") / (reach + 1))
-    cell = F.struct("event_type", "stretch", *(axis.alias(name) for name, axis in zip(
-        "xyz", sphere_cell(F.col("latitude"), F.col("longitude"), width))))
-    placed = (events.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-              .withColumn("stretch", stretch).withColumn("cell", F.to_json(cell)))
-    sites = placed.groupBy("event_type", "stretch", "cell", "latitude", "longitude").agg(
+
+    def cell(stretch: str, lat: str, lon: str) -> Column:
+        """The cell as text: whole numbers, then the type."""
+        return F.concat_ws(" ", stretch, *sphere_cell(F.col(lat), F.col(lon), width), "event_type")
+
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    events = (latest(reports.select("event_id", "event_type", "occurred_at", "latitude", "longitude", "reported_at"),
+                     ["event_id"], "reported_at")
+              .withColumn("event_type", F.coalesce("event_type", F.lit("UNKNOWN")))
+              .withColumn("stretch", F.floor(F.unix_micros("occurred_at") / (reach + 1))))
+    sites = events.where(on_earth).groupBy("event_type", "stretch", "latitude", "longitude").agg(
         F.min(F.unix_micros("occurred_at")).alias("first"), F.max(F.unix_micros("occurred_at")).alias("last"))
+    # Sites are repeated for the comparison, so they carry no more than it needs.
     others = sites.select("event_type", F.explode(F.array(F.col("stretch"), F.col("stretch") + 1)).alias("stretch"),
-                          *(F.col(name).alias(f"other_{name}") for name in ("cell", "latitude", "longitude", "first", "last")))
+                          F.col("stretch").alias("other_stretch"),
+                          *(F.col(name).alias(f"other_{name}") for name in ("latitude", "longitude", "first", "last")))
     near = within_radius(sites, others, radius_km, "latitude", "longitude", "other_latitude", "other_longitude", EARTH_KM,
                          by=("event_type", "stretch"))
-    links = near.where((F.col("cell") != F.col("other_cell")) & (F.col("first") - F.col("other_last") <= reach)
-                       & (F.col("other_first") - F.col("last") <= reach)).select("cell", "other_cell").distinct()
-    link = F.to_json(F.struct("cell", "other_cell"))
-    cells = joined_groups(links.select(F.explode(F.array("cell", "other_cell")).alias("cell"), link.alias("link")), "cell", "link")
-    grouped = events.join(placed.select("event_id", "cell"), "event_id", "left").join(cells, "cell", "left").withColumn(
-        "disaster", F.coalesce("root", "cell", "event_id"))
+    near = (near.withColumn("cell", cell("stretch", "latitude", "longitude"))
+            .withColumn("other_cell", cell("other_stretch", "other_latitude", "other_longitude")))
+    # Within a stretch each link is found from both its ends; one of them is enough.
+    links = near.where((F.col("first") - F.col("other_last") <= reach) & (F.col("other_first") - F.col("last") <= reach)
+                       & ((F.col("cell") < F.col("other_cell")) | (F.col("stretch") != F.col("other_stretch"))))
+    cells = joined_groups(links.select(F.explode(F.array("cell", "other_cell")).alias("cell"), F.col("cell").alias("linked")),
+                          "cell", "linked")
+    placed = events.withColumn("cell", F.when(on_earth, cell("stretch", "latitude", "longitude")))
+    grouped = placed.join(cells, "cell", "left").select(
+        "event_id", "event_type", "occurred_at",
+        F.coalesce("root", "cell", F.concat(F.lit("event "), "event_id")).alias("disaster"))
     episodes = grouped.groupBy("disaster").agg(
         F.min("event_id").alias("episode_id"), F.count("*").alias("episode_events"),
         F.min("occurred_at").alias("started_at"), F.max("occurred_at").alias("ended_at"))

@@ -144,3 +144,23 @@ def test_user_scorer_may_skip_rows(spark):
     df = spark.createDataFrame([(i,) for i in range(-5, 6)], "x long").repartition(3)
     got = sorted(spark_rows(apply_transform(df, "double_positive")))
     assert got == [(i, 2 * i) for i in range(1, 6)]
+
+
+def exploded_rows(plan) -> int:
+    """The most rows that any explode of an executed plan gave."""
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
+    return max([own, *(exploded_rows(plan.children().apply(i)) for i in range(plan.children().size()))])
+
+
+def test_places_are_listed_under_few_cubes(spark):
+    rng = random.Random(3)
+    spots = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(500)]
+    points = spark.createDataFrame(spots, "latitude double, longitude double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        near = joins.within_radius(points, points.toDF("lat", "lon"), 50, "latitude", "longitude", "lat", "lon")
+        assert len(near.collect()) >= 500
+        assert 0 < exploded_rows(near._jdf.queryExecution().executedPlan()) <= 8 * 500
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
