@@ -3,7 +3,8 @@
 1. One ``CountVectorizer`` fit finds the kept terms of every language: each
    term carries its document's language in front, so the frequencies and the
    vocabulary are those of one fit per language.
-2. The documents' sparse count vectors are summed per language and source.
+2. Terms that a language and source hold equally often in a slice of documents
+   are turned into one sparse vector, and these are summed, each as often.
 3. Shares of terms are whole billionths, so all sums are exact.  Sources are
    compared in blocks of terms: a block holds the shares of the terms that
    occur in a source, and one row per source for all others.
@@ -12,22 +13,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.pieces import byte_slices
 from sluice.llm.staging import shared_path, stage
+from sluice.llm.words import any_byte, word_places
+
+if TYPE_CHECKING:
+    from pyspark.ml.feature import CountVectorizerModel
 
 #: What stands between terms: ASCII characters other than letters.
-NO_LETTERS = "".join(c for c in map(chr, range(128)) if not c.isalpha())
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Characters beyond ASCII that lower-casing might change.
-MAYBE_UPPER = r"[^\x00-\x7F\p{javaLowerCase}\p{Lo}\p{P}\p{Zs}]"
+NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
+#: Bytes of text whose terms are counted at a time.
+COUNTED_BYTES = 2 << 20
 #: Added to every count, so that no share is 0.
 ADDED = 5
 #: Shares are given in these parts of one.
@@ -37,14 +41,63 @@ TERMS_PER_BLOCK = 512
 ALL_TERMS = 2**31 - 1
 
 
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of all texts, the number of each term in turn, and the
+    row of its text."""
+    data, starts, bounds = word_places(texts, NO_LETTERS)
+    letter, first = ~any_byte(NO_LETTERS)[data], np.zeros(len(data), bool)
+    first[starts] = True
+    letters = data[letter].tobytes().lower()
+    offsets = np.append(np.flatnonzero(first[letter]), len(letters)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(bounds))
+
+
+def marked(words: pa.Array, lang: pa.Array) -> pa.Array:
+    """Each word behind its language and a blank."""
+    return pc.binary_join_element_wise(lang, words, " ")
+
+
+def distinct_terms(texts: pa.Array, lang: pa.Array, most: int) -> pa.Array:
+    """The distinct terms of each text, each behind its language and a blank,
+    without those that ``most`` texts before it have, of texts in the order of
+    their languages."""
+    words, word, row = split_terms(texts)
+    cells = np.sort(word << 32 | row)
+    cells = cells[np.diff(cells, prepend=-1) != 0]
+    word, row = cells >> 32, cells & 0xFFFFFFFF
+    spoken = lang.dictionary_encode().indices.to_numpy()[row]
+    wanted = np.ones(len(cells), bool)
+    wanted[most:] = (word[most:] != word[:-most]) | (spoken[most:] != spoken[:-most])
+    cells = np.sort(row[wanted] << 32 | word[wanted])
+    row, word = cells >> 32, pa.array(cells & 0xFFFFFFFF)
+    ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), marked(words.take(word), lang.take(pa.array(row))))
+
+
 def terms(text: Column, lang: Column) -> Column:
-    """The terms of a text, each behind its language and a blank.  A language
-    that isn't written in plain letters stands as 0 and hexadecimal digits."""
-    lower = F.when(F.rlike(text, F.lit(MAYBE_UPPER)), F.translate(text, UPPER, LOWER)).otherwise(F.lower(text))
-    trimmed, mark = F.btrim(lower, F.lit(NO_LETTERS)), F.concat(F.when(
-        F.rlike(lang, F.lit("^[A-Za-z]+$")), lang).otherwise(F.concat(F.lit("0"), F.hex(lang))), F.lit(" "))
-    marked = F.concat(mark, F.regexp_replace(trimmed, F.lit(NO_TERM), F.concat(F.lit("\n"), mark)))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(marked, "\n"))
+    """The distinct terms of a text, each behind its language and a blank."""
+    return F.arrow_udf(lambda texts, lang: distinct_terms(texts, lang, len(texts) + 1), "array<string>")(text, lang)
+
+
+def _slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    row = 0
+    for texts in byte_slices(batch["text"], max_bytes):
+        yield batch.slice(row, len(texts))
+        row += len(texts)
+
+
+def document_terms(docs: DataFrame, most: int) -> DataFrame:
+    """``terms`` of every document, without those that ``most`` others of its
+    language and slice have already: more don't matter to whether ``most``
+    documents hold a term."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch, COUNTED_BYTES):
+                part = part.sort_by("lang")
+                yield pa.record_batch({"terms": distinct_terms(part["text"], part["lang"], most)})
+
+    return docs.select("text", "lang").mapInArrow(split, "terms array<string>")
 
 
 def fit_vocabulary(docs: DataFrame, min_documents: int) -> CountVectorizerModel:
@@ -53,25 +106,60 @@ def fit_vocabulary(docs: DataFrame, min_documents: int) -> CountVectorizerModel:
     A blank alone, which is no term, is added as often, since an empty
     vocabulary can't be fitted.
     """
+    from pyspark.ml.feature import CountVectorizer  # not in every worker's memory
+
     no_term = docs.sparkSession.range(min_documents).select(F.array(F.lit(" ")).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_documents, vocabSize=ALL_TERMS)
     return vectorizer.fit(docs.select("terms").union(no_term))
 
 
+def _groups(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A row of each language and source, and the number of every row's group."""
+    lang, source = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
+    codes = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    _, first, group = np.unique(codes, return_index=True, return_inverse=True)
+    return first, group
+
+
+def group_terms(docs: DataFrame) -> DataFrame:
+    """``lang``, ``source``, ``times`` and the ``terms`` that a group's texts in
+    one slice of documents hold so many times.  Every group of a slice also has
+    a row without terms."""
+    schema = "lang string, source string, times long, terms array<string>"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch, COUNTED_BYTES):
+                first, group = _groups(part)
+                words, word, row = split_terms(part["text"])
+                cells, times = np.unique(group[row] << 32 | word, return_counts=True)
+                key = cells >> 32 << 32 | times
+                order = np.argsort(key)
+                rows = np.unique(np.concatenate([np.arange(len(first)) << 32, key]))
+                ends = np.append(np.searchsorted(key[order], rows), len(key)).astype(np.int32)
+                lang, source = (part[name].take(pa.array(first)) for name in ("lang", "source"))
+                cells, owner = cells[order], pa.array(rows >> 32)
+                found = marked(words.take(pa.array(cells & 0xFFFFFFFF)), lang.take(pa.array(cells >> 32)))
+                yield pa.record_batch({"lang": lang.take(owner), "source": source.take(owner),
+                                       "times": pa.array(rows & 0xFFFFFFFF),
+                                       "terms": pa.ListArray.from_arrays(pa.array(ends), found)})
+
+    return docs.select("text", "lang", "source").mapInArrow(count, schema)
+
+
 def group_sums(vectors: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term`` (its index) and ``n`` over all vectors;
-    a group without terms has one row with a null term."""
+    """``lang``, ``source``, ``term`` (its index) and ``n``, the sum of all
+    vectors, each taken ``times`` times; every group has a row without a term."""
     schema = "lang string, source string, term int, n long"
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, source = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-            codes = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-            _, first, group = np.unique(codes, return_index=True, return_inverse=True)
+            first, group = _groups(batch)
             indices, values = (pc.struct_field(batch["counts"], name) for name in ("indices", "values"))
-            owner = np.repeat(group, pc.list_value_length(indices).to_numpy(zero_copy_only=False))
-            cells, cell = np.unique(owner << 32 | indices.flatten().to_numpy(), return_inverse=True)
-            sums = np.bincount(cell, values.flatten().to_numpy(), len(cells)).astype(np.int64)
+            row = np.repeat(np.arange(len(group)), pc.list_value_length(indices).to_numpy(zero_copy_only=False))
+            cells, cell = np.unique(group[row] << 32 | indices.flatten().to_numpy(), return_inverse=True)
+            n = values.flatten().to_numpy() * batch["times"].to_numpy()[row]
+            sums = np.bincount(cell, n, len(cells)).astype(np.int64)
             rows = pa.array(np.concatenate([first[cells >> 32], first]))
             term = pa.concat_arrays([pa.array((cells & 0xFFFFFFFF).astype(np.int32)), pa.nulls(len(first), pa.int32())])
             yield pa.record_batch({"lang": batch["lang"].take(rows), "source": batch["source"].take(rows), "term": term,
@@ -122,19 +210,17 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top_terms: int =
     The kept terms pass through the driver, as ``CountVectorizer`` holds them.
     """
     text, lang, source = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("text", "lang", "source"))
-    docs = stage(docs.select(text, lang, source)
-                 .select("lang", "source", terms(F.col("text"), F.col("lang")).alias("terms")), "terms")
-    model = fit_vocabulary(docs, min_documents)
-    sums = stage(group_sums(model.transform(docs).select("lang", "source", "counts")), "term-counts")
+    docs = docs.select(text, lang, source)
+    model = fit_vocabulary(document_terms(docs, max(1, min_documents)), min_documents)
+    sums = stage(group_sums(model.transform(group_terms(docs)).drop("terms")), "term-counts")
 
     path = shared_path(docs.sparkSession, "vocabulary")
     model.save(path)
     vocabulary = (docs.sparkSession.read.parquet(f"{path}/data")
                   .select(F.posexplode("vocabulary").alias("term", "word")))
-    prefix = F.substring_index("word", " ", 1)
+    item = F.substring_index("word", " ", -1)
     vocabulary = stage(vocabulary.where("word != ' '").select(
-        "term", F.when(prefix.startswith("0"), F.unhex(F.substr(prefix, F.lit(2))).cast("string")).otherwise(prefix).alias("lang"),
-        F.substring_index("word", " ", -1).alias("item")), "kept-terms")
+        "term", F.left("word", F.length("word") - F.length(item) - 1).alias("lang"), item.alias("item")), "kept-terms")
     kept = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"))
     with_kept = lambda totals: (totals.join(kept, "lang", "left").withColumn("kept", F.coalesce("kept", F.lit(0))))
     groups = with_kept(sums.groupBy("lang", "source").agg(F.sum("n").alias("total")))

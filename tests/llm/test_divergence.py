@@ -63,3 +63,29 @@ def test_only_ascii_letters_are_lower_cased(spark):
     docs = spark.createDataFrame([(f"A{c} B", "xx", "s") for c in letters], "text string, lang string, source string")
     found = docs.select(F.explode(terms(F.col("text"), F.col("lang"))).alias("t")).distinct().collect()
     assert {row.t for row in found} == {f"xx a{c}" for c in letters} | {"xx b"}
+
+
+def test_a_common_term_is_counted_no_further_than_needed(spark, monkeypatch):
+    from sluice.llm import divergence
+    counted, fit = [], divergence.fit_vocabulary
+
+    def watched(docs, min_documents):
+        counted.extend(docs.select(F.explode("terms")).groupBy("col").count().collect())
+        return fit(docs, min_documents)
+
+    monkeypatch.setattr(divergence, "fit_vocabulary", watched)
+    rows = [("the same The", lang, source) for lang in ("en", "de") for source in ("a", "b") for _ in range(50)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string").coalesce(1)
+    got = {tuple(row) for row in source_divergence(docs, 7).collect()}
+    assert got == expected(rows, 7, 50)
+    assert {row["count"] for row in counted} == {7} and len(counted) == 4
+
+
+def test_slices_of_documents_add_up(spark, monkeypatch):
+    from sluice.llm import divergence
+    monkeypatch.setattr(divergence, "COUNTED_BYTES", 40)
+    rng = random.Random(6)
+    rows = [(" ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randrange(30))), rng.choice(["en", "de"]),
+             rng.choice(["web", "books"])) for _ in range(120)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    assert {tuple(row) for row in source_divergence(docs, 20).collect()} == expected(rows, 20, 50)
